@@ -92,3 +92,24 @@ DAY_NAMES = ["Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday",
 def day_name(ts) -> Column:
     """Full English name of the UTC weekday."""
     return F.element_at(F.array(*[F.lit(d) for d in DAY_NAMES]), utc_weekday(ts) + 1)
+
+
+def parse_flexible_utc_instant(text) -> Column:
+    """Calendar time text to a timestamp, null where it holds no date.
+
+    Accepts a date alone (midnight), a date with hours and minutes, or a full
+    ISO-8601 time with optional fraction; an offset or 'Z' is applied and no
+    offset means UTC.  The text is rebuilt in one canonical form before casting.
+    """
+    t = _col(text)
+    valid = t.rlike(ISO_DATE_OPTIONAL_TIME)
+    date = F.regexp_extract(t, r"^(\d{4}-\d{2}-\d{2})", 1)
+    clock = F.regexp_extract(t, r"^\d{4}-\d{2}-\d{2}[ T](\d{2}:\d{2}(:\d{2}(\.\d{1,6})?)?)", 1)
+    clock = (
+        F.when(F.length(clock) == 0, F.lit("00:00:00"))
+        .when(F.length(clock) == 5, F.concat(clock, F.lit(":00")))
+        .otherwise(clock)
+    )
+    offset = F.regexp_extract(t, r"([+-]\d{2}:\d{2})$", 1)
+    offset = F.when(F.length(offset) == 0, F.lit("+00:00")).otherwise(offset)
+    return F.when(valid, F.try_to_timestamp(F.concat(date, F.lit(" "), clock, offset)))

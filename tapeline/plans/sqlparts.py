@@ -53,3 +53,77 @@ FROM bb GROUP BY account, simulation_id, strategy_permutation, direction, burst
 CLEAN_TRADES = (
     "SELECT * FROM (" + CLEAN_BURSTS.replace("{gap_us}", "500000") + ") WHERE price IS NOT NULL"
 )
+
+
+def parse_calendar_time(column: str) -> str:
+    """Calendar time text (date alone, date with minutes, or full time) to an instant."""
+    c = column
+    clock = f"regexp_extract({c}, '^\\d{{4}}-\\d{{2}}-\\d{{2}}[ T](\\d{{2}}:\\d{{2}}(:\\d{{2}}(\\.\\d{{1,6}})?)?)', 1)"
+    offset = f"regexp_extract({c}, '([+-]\\d{{2}}:\\d{{2}})$', 1)"
+    return (
+        f"CASE WHEN regexp_full_match({c}, "
+        "'\\d{4}-\\d{2}-\\d{2}([ T]\\d{2}:\\d{2}(:\\d{2}(\\.\\d{1,6})?)?)?(Z|[+-]\\d{2}:\\d{2})?') "
+        f"THEN CAST(regexp_extract({c}, '^(\\d{{4}}-\\d{{2}}-\\d{{2}})', 1) || ' ' || "
+        f"CASE WHEN length({clock}) = 0 THEN '00:00:00' WHEN length({clock}) = 5 THEN {clock} || ':00' "
+        f"ELSE {clock} END || CASE WHEN length({offset}) = 0 THEN '+00:00' ELSE {offset} END "
+        "AS TIMESTAMPTZ) END"
+    )
+
+
+def plain_number(column: str) -> str:
+    """Text to a double where it is a plain number, else null; NaN never matches."""
+    return (
+        f"CASE WHEN regexp_full_match({column}, '\\s*[+-]?(\\d+\\.?\\d*|\\.\\d+)([eE][+-]?\\d+)?\\s*') "
+        f"THEN CAST(regexp_replace({column}, '^\\s+|\\s+$', '', 'g') AS DOUBLE) END"
+    )
+
+
+# Keywords of the targeted release families, as a DuckDB condition on `nm`.
+_KEYWORDS = [
+    "cpi", "consumer price index", "consumer prices", "fomc", "fed minutes", "monetary policy",
+    "non-farm payrolls", "unemployment rate", "employment", "jobless claims",
+    "interest rate decision", "fed rate", "rate decision", "gdp", "gross domestic product",
+]
+TARGETED = "(" + " OR ".join(f"contains(lower(nm), '{k}')" for k in _KEYWORDS) + ")"
+
+# Normalised feed records, with fetched_at kept for ordering.
+NORMALIZED_FEED = f"""
+SELECT record_id, fetched_at, ts AS timestamp, regexp_replace(nm, '^\\s+|\\s+$', '', 'g') AS event_name,
+       coalesce(country, '') AS country, {plain_number('forecast')} AS forecast,
+       {plain_number('actual')} AS actual, {plain_number('previous')} AS previous,
+       coalesce(importance, 'low') AS importance, coalesce(timezone, 'UTC') AS timezone
+FROM (
+  SELECT *, {parse_calendar_time('tt')} AS ts FROM (
+    SELECT *, CASE WHEN timestamp IS NOT NULL AND timestamp <> '' THEN timestamp
+                   WHEN date IS NOT NULL AND date <> '' THEN date
+                   WHEN time IS NOT NULL AND time <> '' THEN time END AS tt,
+              coalesce(event_name, title, '') AS nm
+    FROM calendar_feed))
+WHERE ts IS NOT NULL AND {TARGETED}
+"""
+
+# Feed records the store does not hold yet: first per (timestamp, event_name).
+INSERTED_FEED = f"""
+SELECT n.* FROM (
+  SELECT * FROM ({NORMALIZED_FEED})
+  QUALIFY row_number() OVER (PARTITION BY timestamp, event_name ORDER BY fetched_at, record_id) = 1) n
+WHERE NOT EXISTS (SELECT 1 FROM calendar_store s
+                  WHERE s.timestamp = n.timestamp AND s.event_name = n.event_name)
+"""
+
+# The clean calendar of a table named `store_rows`.
+CLEAN_STORE = """
+SELECT id, timestamp, event_name, country, forecast, actual, previous, importance, 'UTC' AS timezone
+FROM store_rows WHERE timestamp IS NOT NULL AND event_name IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY timestamp, event_name, country ORDER BY id) = 1
+"""
+
+# The store after the feed's new events are appended with ids above the stored ones.
+REFRESHED_STORE = f"""
+SELECT id, timestamp, event_name, country, forecast, actual, previous, importance, timezone
+FROM calendar_store
+UNION ALL
+SELECT (SELECT max(id) FROM calendar_store) + row_number() OVER (ORDER BY fetched_at, record_id) AS id,
+       timestamp, event_name, country, forecast, actual, previous, importance, timezone
+FROM ({INSERTED_FEED})
+"""
