@@ -127,3 +127,12 @@ SELECT (SELECT max(id) FROM calendar_store) + row_number() OVER (ORDER BY fetche
        timestamp, event_name, country, forecast, actual, previous, importance, timezone
 FROM ({INSERTED_FEED})
 """
+
+# Stored trades with the latest stored event at or before each (ties: highest id).
+MATCHED_TRADES = """
+SELECT t.*, e.timestamp AS macro_timestamp, e.event_name, e.country, e.forecast, e.actual,
+       e.previous, e.importance, e.timezone AS timezone_event
+FROM trade_store t ASOF LEFT JOIN (
+  SELECT * FROM calendar_store QUALIFY row_number() OVER (PARTITION BY timestamp ORDER BY id DESC) = 1
+) e ON t.timestamp >= e.timestamp
+"""
