@@ -136,3 +136,26 @@ FROM trade_store t ASOF LEFT JOIN (
   SELECT * FROM calendar_store QUALIFY row_number() OVER (PARTITION BY timestamp ORDER BY id DESC) = 1
 ) e ON t.timestamp >= e.timestamp
 """
+
+
+def fold_rows(train_days: int = 30, test_days: int = 7, expanding: bool = False, source: str = "trade_store") -> str:
+    """(fold, role, id, timestamp) rows of walk-forward folds over ``source``."""
+    day = 86_400_000_000
+    tr, te = train_days * day, test_days * day
+    train_lo = "b.t0" if expanding else f"c.s - {tr}"
+    return f"""
+WITH b AS (SELECT min(epoch_us(timestamp)) AS t0, max(epoch_us(timestamp)) AS tl FROM {source}),
+c AS (SELECT r.k, b.t0 + {tr} + r.k * {te} AS s FROM b, range(0, 100000) r(k)
+      WHERE b.t0 + {tr} + r.k * {te} <= b.tl),
+cand AS (
+  SELECT c.k, 'train' AS role, t.id, t.timestamp FROM b, c JOIN {source} t
+    ON epoch_us(t.timestamp) >= {train_lo} AND epoch_us(t.timestamp) < c.s
+  UNION ALL
+  SELECT c.k, 'test' AS role, t.id, t.timestamp FROM c JOIN {source} t
+    ON epoch_us(t.timestamp) >= c.s AND epoch_us(t.timestamp) < c.s + {te}),
+num AS (SELECT k, row_number() OVER (ORDER BY k) - 1 AS fold FROM (
+          SELECT k FROM cand GROUP BY k
+          HAVING count(*) FILTER (WHERE role = 'train') > 0 AND count(*) FILTER (WHERE role = 'test') > 0))
+SELECT CAST(num.fold AS INTEGER) AS fold, cand.role, cand.id, cand.timestamp
+FROM cand JOIN num USING (k)
+"""

@@ -22,6 +22,12 @@ def _hadoop_fs(spark: SparkSession, path: str):
     return fs, jpath, jvm
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on any file system Spark can reach."""
+    fs, jpath, _ = _hadoop_fs(spark, path)
+    return bool(fs.exists(jpath))
+
+
 def committed_batches(spark: SparkSession, batches_dir: str) -> list[str]:
     """Batch folders under ``batches_dir`` whose write has committed, oldest name first."""
     fs, root, jvm = _hadoop_fs(spark, batches_dir)
