@@ -28,6 +28,7 @@ from tapeline.operators.ordered import (
     block_window,
     count_in_lookback,
     global_position,
+    group_rank,
     next_distinct_value,
     with_neighbors,
 )
@@ -98,47 +99,86 @@ def add_event_features(df: DataFrame, time_col: str = "timestamp") -> DataFrame:
     ).withColumn("macro_surprise", F.col("actual") - F.col("forecast"))
 
 
-def add_time_until_next_event(df: DataFrame, time_col: str = "timestamp", out: str = "time_until_next_macro_event") -> DataFrame:
-    """Seconds to the next distinct attached event time found among the rows.
+def add_time_until_next_event(
+    df: DataFrame, time_col: str = "timestamp", out: str = "time_until_next_macro_event", by: Sequence[str] = ()
+) -> DataFrame:
+    """Seconds to the next distinct attached event time found among the rows (of the group).
 
     Only event times that some row was matched to count; null after the last.
     """
-    nexts = next_distinct_value(df, "macro_timestamp", "_next_macro")
-    joined = df.join(nexts, "macro_timestamp", "left")
+    nexts = next_distinct_value(df, "macro_timestamp", "_next_macro", by)
+    joined = df.join(nexts, [*by, "macro_timestamp"], "left")
     return joined.withColumn(out, seconds_between("_next_macro", time_col)).drop("_next_macro")
 
 
-def add_rolling_pnl(
+def add_timeline_features(
     df: DataFrame,
     order: Sequence[str] = ("timestamp", "id"),
+    time_col: str = "timestamp",
     value: str = "pnl",
     windows: Sequence[int] = ROLLING_WINDOWS,
+    by: Sequence[str] = (),
+    rolling: bool = True,
+    hourly: bool = True,
     block_rows: int = DEFAULT_BLOCK_ROWS,
     divide_by_seen: bool = False,
+    shift_hourly: bool = True,
 ) -> DataFrame:
-    """Mean, sample deviation and win rate of ``value`` over the previous w rows.
-
-    The frame excludes the row itself.  The win rate divides the wins in the
-    frame by min(i + 1, w), as the feature was defined; ``divide_by_seen``
-    divides by the rows actually in the frame instead.
+    """Rolling PnL statistics and the hourly count in one pass over the timeline of each group.
+
+    Rolling: mean, sample deviation and win rate of ``value`` over the previous
+    w rows, the row itself excluded; the win rate divides wins by
+    min(i + 1, w) as the feature was defined (``divide_by_seen`` divides by the
+    rows in the frame).  Hourly: the previous row's zero-based position within
+    its own UTC clock hour, 0 for a group's first row (``shift_hourly=False``
+    gives the row's own position).
     """
-    ranked = global_position(df, list(order), "_rpos")
-    nb = with_neighbors(ranked, "_rpos", before=max(windows), block_rows=block_rows)
-    w0 = block_window("_rpos")
-    win = F.when(F.col(value) > 0, F.lit(1.0)).otherwise(F.lit(0.0))
+    ranked = global_position(df, [*by, *order], "_tpos")
+    starts = ranked.groupBy(*by).agg(F.min("_tpos").alias("_gstart"))
+    ranked = ranked.join(F.broadcast(starts), list(by)) if by else ranked.withColumn("_gstart", F.lit(0))
+    if hourly:
+        hour = F.floor(F.unix_micros(F.col(time_col)) / F.lit(MICROS_PER_HOUR))
+        ranked = ranked.withColumn("_hour", hour)
+        firsts = ranked.groupBy(*by, "_hour").agg(F.min("_tpos").alias("_hfirst"))
+        ranked = ranked.join(firsts, [*by, "_hour"], "left").withColumn("_c", F.col("_tpos") - F.col("_hfirst"))
+    lookback = max(windows) if rolling else 1
+    nb = with_neighbors(ranked, "_tpos", before=lookback, block_rows=block_rows)
+    w0 = block_window("_tpos", by)
+    i = F.col("_tpos") - F.col("_gstart")
     out = nb
-    for w in windows:
-        frame = w0.rowsBetween(-w, -1)
-        wins = F.sum(win).over(frame)
-        seen = F.count(F.col(value)).over(frame)
-        divisor = seen if divide_by_seen else F.least(F.col("_rpos") + 1, F.lit(w))
-        out = out.withColumn(f"rolling_avg_{value}_{w}", F.avg(value).over(frame))
-        out = out.withColumn(f"rolling_volatility_{w}", F.stddev_samp(value).over(frame))
-        out = out.withColumn(
-            f"rolling_win_rate_{w}",
-            F.when(F.col("_rpos") > 0, wins / divisor.cast("double")),
-        )
-    return out.where("_home").drop("_home", "_blk", "_rpos")
+    if rolling:
+        win = F.when(F.col(value) > 0, F.lit(1.0)).otherwise(F.lit(0.0))
+        for w in windows:
+            frame = w0.rowsBetween(-w, -1)
+            wins = F.sum(win).over(frame)
+            seen = F.count(F.col(value)).over(frame)
+            divisor = seen if divide_by_seen else F.least(i + 1, F.lit(w))
+            out = out.withColumn(f"rolling_avg_{value}_{w}", F.avg(value).over(frame))
+            out = out.withColumn(f"rolling_volatility_{w}", F.stddev_samp(value).over(frame))
+            out = out.withColumn(f"rolling_win_rate_{w}", F.when(i > 0, wins / divisor.cast("double")))
+    if hourly:
+        if shift_hourly:
+            prev = F.lag("_c", 1).over(w0)
+            out = out.withColumn("hourly_trade_count", F.coalesce(prev, F.lit(0)).cast("long"))
+        else:
+            out = out.withColumn("hourly_trade_count", F.col("_c").cast("long"))
+    return out.where("_home").drop("_home", "_blk", "_tpos", "_gstart", "_hour", "_hfirst", "_c")
+
+
+def add_rolling_pnl(
+    df: DataFrame,
+    order: Sequence[str] = ("timestamp", "id"),
+    value: str = "pnl",
+    windows: Sequence[int] = ROLLING_WINDOWS,
+    block_rows: int = DEFAULT_BLOCK_ROWS,
+    divide_by_seen: bool = False,
+    by: Sequence[str] = (),
+) -> DataFrame:
+    """Rolling mean, deviation and win rate over the previous w rows (see add_timeline_features)."""
+    return add_timeline_features(
+        df, order, order[0], value, windows, by, rolling=True, hourly=False,
+        block_rows=block_rows, divide_by_seen=divide_by_seen,
+    )
 
 
 def add_trade_frequency(
@@ -154,8 +194,8 @@ def add_trade_frequency(
     Same-instant earlier rows count, the row itself does not, the bound is inclusive.
     """
     narrow = df.select(id_col, *by, F.unix_micros(F.col(time_col)).alias("_us"))
-    counts = count_in_lookback(narrow, list(by), "_us", [id_col], span_us, out).select(id_col, out)
-    return df.join(counts, id_col, "left")
+    counts = count_in_lookback(narrow, list(by), "_us", [id_col], span_us, out).select(*by, id_col, out)
+    return df.join(counts, [*by, id_col], "left")
 
 
 def add_strategy_frequency(
@@ -165,9 +205,10 @@ def add_strategy_frequency(
     strategy: str = "strategy_permutation",
     span_us: int = 24 * MICROS_PER_HOUR,
     out: str = "strategy_frequency",
+    by: Sequence[str] = (),
 ) -> DataFrame:
     """Earlier trades of the same strategy within 24 hours; 0 for a null strategy."""
-    counted = add_trade_frequency(df, time_col, id_col, span_us, out, by=[strategy])
+    counted = add_trade_frequency(df, time_col, id_col, span_us, out, by=[*by, strategy])
     return counted.withColumn(
         out, F.when(F.col(strategy).isNull(), F.lit(0)).otherwise(F.col(out)).cast("long")
     )
@@ -180,35 +221,23 @@ def add_hourly_trade_count(
     out: str = "hourly_trade_count",
     block_rows: int = DEFAULT_BLOCK_ROWS,
     shift: bool = True,
+    by: Sequence[str] = (),
 ) -> DataFrame:
-    """The previous row's zero-based position within its own UTC clock hour; 0 for the first row.
-
-    The shift runs over the whole timeline, as the feature was defined; with
-    ``shift=False`` the row's own position in its hour is returned instead.
-    """
-    ranked = global_position(df, list(order), "_hpos").withColumn(
-        "_hour", F.floor(F.unix_micros(F.col(time_col)) / F.lit(MICROS_PER_HOUR))
-    )
-    firsts = ranked.groupBy("_hour").agg(F.min("_hpos").alias("_hfirst"))
-    placed = ranked.join(firsts, "_hour", "left").withColumn("_c", F.col("_hpos") - F.col("_hfirst"))
-    if not shift:
-        return placed.withColumn(out, F.col("_c")).drop("_hour", "_hpos", "_hfirst", "_c")
-    nb = with_neighbors(placed, "_hpos", before=1, block_rows=block_rows)
-    prev = F.lag("_c", 1).over(block_window("_hpos"))
-    return (
-        nb.withColumn(out, F.coalesce(prev, F.lit(0)).cast("long"))
-        .where("_home")
-        .drop("_home", "_blk", "_hour", "_hpos", "_hfirst", "_c")
+    """The previous row's zero-based position within its own UTC clock hour (see add_timeline_features)."""
+    added = add_timeline_features(
+        df, order, time_col, by=by, rolling=False, hourly=True, block_rows=block_rows, shift_hourly=shift
     )
+    return added.withColumnRenamed("hourly_trade_count", out) if out != "hourly_trade_count" else added
 
 
-def add_event_type_code(df: DataFrame, name_col: str = "event_name", out: str = "event_type_code") -> DataFrame:
-    """Zero-based rank of the attached name among the distinct names present; -1 for none."""
+def add_event_type_code(
+    df: DataFrame, name_col: str = "event_name", out: str = "event_type_code", by: Sequence[str] = ()
+) -> DataFrame:
+    """Zero-based rank of the attached name among the distinct names present (per group); -1 for none."""
     if name_col not in df.columns:
         return df.withColumn(out, F.lit(-1))
-    names = df.where(F.col(name_col).isNotNull()).select(name_col).distinct()
-    coded = global_position(names, [name_col], "_code")
-    joined = df.join(coded, name_col, "left")
+    coded = group_rank(df, name_col, "_code", by)
+    joined = df.join(coded, [*by, name_col], "left")
     return joined.withColumn(out, F.coalesce(F.col("_code"), F.lit(-1)).cast("int")).drop("_code")
 
 

@@ -251,14 +251,26 @@ def count_in_lookback(
     )
 
 
-def next_distinct_value(df: DataFrame, column: str, out: str, partitions: int | None = None) -> DataFrame:
-    """Distinct non-null values of ``column`` with the next greater value beside each (null for the last)."""
-    distinct = df.where(F.col(column).isNotNull()).select(column).distinct()
-    ranked = global_position(distinct, [column], "_p", partitions)
+def next_distinct_value(
+    df: DataFrame, column: str, out: str, by: Sequence[str] = (), partitions: int | None = None
+) -> DataFrame:
+    """Distinct non-null (by, value) pairs with the next greater value of the same group (null for the last)."""
+    distinct = df.where(F.col(column).isNotNull()).select(*by, column).distinct()
+    ranked = global_position(distinct, [*by, column], "_p", partitions)
     nb = with_neighbors(ranked, "_p", after=1, block_rows=DEFAULT_BLOCK_ROWS)
-    w = block_window("_p")
+    w = block_window("_p", by)
     return (
         nb.withColumn(out, F.lead(column, 1).over(w))
         .where("_home")
-        .select(column, out)
+        .select(*by, column, out)
     )
+
+
+def group_rank(df: DataFrame, column: str, out: str, by: Sequence[str] = (), partitions: int | None = None) -> DataFrame:
+    """Zero-based rank of each distinct non-null value of ``column`` within its group."""
+    distinct = df.where(F.col(column).isNotNull()).select(*by, column).distinct()
+    ranked = global_position(distinct, [*by, column], "_p", partitions)
+    if not by:
+        return ranked.withColumnRenamed("_p", out)
+    starts = ranked.groupBy(*by).agg(F.min("_p").alias("_start"))
+    return ranked.join(starts, list(by)).select(*by, column, (F.col("_p") - F.col("_start")).alias(out))
