@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapeline.functions.times import MICROS_PER_HOUR
-from tapeline.session import checkpoint_root
+from tapeline.session import materialize
 from tapeline.operators.ordered import block_window, global_position, with_neighbors
 
 # Interval tables up to this many rows are broadcast to the left side.
@@ -104,8 +104,7 @@ def asof_backward(
         "_bucket", F.explode(F.sequence(lo_b.cast("long"), F.greatest(lo_b, hi_b).cast("long")))
     )
     # Materialise the small interval table once: it is counted, then joined.
-    checkpoint_root(expanded.sparkSession)
-    expanded = expanded.checkpoint(eager=True)
+    expanded = materialize(expanded, "asof-intervals")
     rows = expanded.count()
     if rows <= broadcast_rows:
         expanded = F.broadcast(expanded)

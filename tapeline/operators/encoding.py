@@ -99,6 +99,21 @@ def fit_levels(df: DataFrame, columns: Sequence[str], max_levels: int = 1000) ->
     return out
 
 
+def indicator_names(column: str, levels: Sequence[str]) -> list[str]:
+    """``<column>_<level>`` per level; levels that differ only in case get a numbered
+    suffix, because Spark resolves column names without regard to case."""
+    seen: dict[str, int] = {}
+    names = []
+    for i, v in enumerate(levels):
+        name = f"{column}_{v}"
+        key = name.lower()
+        if key in seen:
+            name = f"{name}__{i}"
+        seen[key] = i
+        names.append(name)
+    return names
+
+
 def one_hot(df: DataFrame, levels: dict[str, list[str]], drop_first: bool = True) -> DataFrame:
     """0/1 columns ``<column>_<level>`` per fitted level; the first sorted level is dropped.
 
@@ -106,10 +121,11 @@ def one_hot(df: DataFrame, levels: dict[str, list[str]], drop_first: bool = True
     """
     out = df
     for c, lv in levels.items():
-        used = lv[1:] if drop_first else lv
+        names = indicator_names(c, lv)
+        pairs = list(zip(lv, names))[1:] if drop_first else list(zip(lv, names))
         out = out.select(
             "*",
-            *[F.when(F.col(c) == F.lit(v), F.lit(1)).otherwise(F.lit(0)).alias(f"{c}_{v}") for v in used],
+            *[F.when(F.col(c) == F.lit(v), F.lit(1)).otherwise(F.lit(0)).alias(n) for v, n in pairs],
         )
     return out
 
@@ -121,5 +137,5 @@ def align_features(df: DataFrame, fitted_columns: Sequence[str] | None, keep: Se
     present = set(df.columns)
     return df.select(
         *keep,
-        *[(F.col(c).cast("double") if c in present else F.lit(0.0)).alias(c) for c in fitted_columns],
+        *[(F.col(f"`{c}`").cast("double") if c in present else F.lit(0.0)).alias(c) for c in fitted_columns],
     )

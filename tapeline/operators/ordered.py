@@ -24,7 +24,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tapeline.session import checkpoint_root, shuffle_partitions
+from tapeline.session import materialize, shuffle_partitions
 
 # Rows per block for block-wise frames and scans.  A block is one unit of
 # work; the carry table has one row per block.
@@ -64,10 +64,9 @@ def global_position(
     )
     # The partition counts and the rows must come from one range exchange:
     # two exchanges would sample their bounds separately, and after a shuffle
-    # the input order (and so the sample) is not deterministic.  A reliable
-    # checkpoint fixes each row's partition and index once and cuts the lineage.
-    checkpoint_root(spark)
-    ranged = ranged.checkpoint(eager=True)
+    # the input order (and so the sample) is not deterministic.  Writing the
+    # rows once fixes each row's partition and index and cuts the lineage.
+    ranged = materialize(ranged, "ordered")
     counts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(

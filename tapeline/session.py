@@ -43,3 +43,14 @@ def shuffle_partitions(spark: SparkSession) -> int:
         return max(1, int(value))
     except ValueError:
         return 200
+
+
+def materialize(df, name: str):
+    """Writes ``df`` once as Parquet in a new folder of the shared checkpoint area and reads it back.
+
+    This cuts the lineage like a checkpoint, in one job, and later readers
+    scan only the columns they need.
+    """
+    path = new_run_dir(df.sparkSession, name)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
