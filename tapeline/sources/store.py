@@ -83,11 +83,25 @@ class StoredTable:
             out = out.unionByName(p)
         return out
 
-    def append(self, rows: DataFrame) -> str:
-        """Write ``rows`` as one new batch; returns its folder.  Failure leaves no visible batch."""
-        target = f"{self.batches_dir}/batch-{uuid.uuid4().hex}"
+    def append(self, rows: DataFrame, batch_name: str | None = None) -> str:
+        """Write ``rows`` as one new batch; returns its folder.  Failure leaves no visible batch.
+
+        With ``batch_name`` the append is idempotent: a batch of that name that
+        has already committed is not written again (a replayed stream batch).
+        """
+        name = batch_name or f"batch-{uuid.uuid4().hex}"
+        target = f"{self.batches_dir}/{name}"
+        if batch_name and path_exists(self.spark, f"{target}/_SUCCESS"):
+            return target
+        if batch_name and path_exists(self.spark, target):
+            # An earlier attempt died before committing; write beside it.
+            target = f"{target}-retry-{uuid.uuid4().hex[:8]}"
         self._conform(rows).write.mode("errorifexists").parquet(target)
         return target
 
+    def has_batch(self, batch_name: str) -> bool:
+        prefix = f"{self.batches_dir}/{batch_name}"
+        return any(b == prefix or b.startswith(prefix + "-retry-") for b in committed_batches(self.spark, self.batches_dir))
+
     def row_count(self) -> int:
         return self.read().count()
