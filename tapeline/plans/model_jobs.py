@@ -82,6 +82,8 @@ def walk_forward_backtest(
     tune_first_fold: bool = True,
     reuse_tuned: bool = False,
     parallelism: int = 8,
+    params: model.GbtParams = model.GbtParams(),
+    grid: dict | None = None,
 ) -> DataFrame:
     """Per fold: features of each side built separately, a model trained on the
     training side only, predictions for the test side; writes the prediction
@@ -95,11 +97,12 @@ def walk_forward_backtest(
     folded = fold_ops.assign_folds(enriched, plan)
     table = encoding.feature_matrix(folded, id_col="id", by=["fold", "role"]).checkpoint(eager=True)
     cols, labelled = encoding.feature_target_split(table)
-    tuned = model.GbtParams()
+    tuned = params
     if tune_first_fold:
         first_train = labelled.where((F.col("fold") == 0) & (F.col("role") == "train")).drop("fold", "role")
-        results = model.grid_search(tuning_splits(first_train), cols, model.grid_points(), parallelism=parallelism)
-        tuned = model.best_params(results)
+        points = model.grid_points(grid or model.GRID, params.seed)
+        results = model.grid_search(tuning_splits(first_train), cols, points, parallelism=parallelism)
+        tuned = model.best_params(results, params.seed)
 
     def run_fold(f: int) -> DataFrame:
         train = labelled.where((F.col("fold") == f) & (F.col("role") == "train"))
@@ -107,8 +110,8 @@ def walk_forward_backtest(
         bounds = train.agg(F.max("timestamp")).first()[0], test.agg(F.min("timestamp")).first()[0]
         if bounds[0] is not None and bounds[1] is not None and bounds[0] >= bounds[1]:
             raise ValueError(f"fold {f} would train on a row of its test window")
-        params = tuned if (f == 0 or reuse_tuned) else model.GbtParams()
-        fitted = model.train_model(train, cols, params)
+        chosen = tuned if (f == 0 or reuse_tuned) else params
+        fitted = model.train_model(train, cols, chosen)
         fitted.write().save(f"{run_dir}/models/fold={f}")
         return model.predict(fitted, test).checkpoint(eager=True)
 
