@@ -43,10 +43,12 @@ def parse_utc_instant(text, pattern: str = ISO_DATE_OPTIONAL_TIME) -> Column:
 def parse_utc_instant_or_fail(text, pattern: str = ISO_DATE_TIME, what: str = "time") -> Column:
     """As parse_utc_instant, but a non-null text that does not parse raises an error."""
     t = _col(text)
-    parsed = F.when(t.rlike(pattern), F.try_to_timestamp(_with_utc_offset(t)))
-    return F.when(t.isNull(), F.lit(None).cast("timestamp")).when(
-        parsed.isNull(), F.raise_error(F.concat(F.lit(f"cannot parse {what}: "), t)).cast("timestamp")
-    ).otherwise(parsed)
+    parsed = F.when(t.rlike(pattern), _with_utc_offset(t).try_cast("timestamp"))
+    # The parse is evaluated once; the error branch runs only where it gave null.
+    failure = F.when(
+        t.isNotNull(), F.raise_error(F.concat(F.lit(f"cannot parse {what}: "), t)).cast("timestamp")
+    )
+    return F.coalesce(parsed, failure)
 
 
 def _micros(ts) -> Column:

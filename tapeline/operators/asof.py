@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tapeline.functions.times import MICROS_PER_HOUR
 from tapeline.session import materialize
-from tapeline.operators.ordered import block_window, global_position, with_neighbors
+from tapeline.operators.ordered import auto_block_rows, block_window, positions, with_neighbors
 
 # Interval tables up to this many rows are broadcast to the left side.
 BROADCAST_INTERVAL_ROWS = 2_000_000
@@ -43,8 +43,8 @@ def release_intervals(right: DataFrame, time_col: str, id_col: str, fields: Sequ
     instants = latest_per_instant(right, time_col, id_col, fields).withColumn(
         "_us", F.unix_micros(F.col(time_col))
     )
-    ranked = global_position(instants, ["_us"], "_p")
-    nb = with_neighbors(ranked, "_p", after=1)
+    ranked, n = positions(instants, ["_us"], "_p")
+    nb = with_neighbors(ranked, "_p", after=1, block_rows=auto_block_rows(right.sparkSession, n, 1))
     w = block_window("_p")
     return (
         nb.withColumn("_end_us", F.lead("_us", 1).over(w))

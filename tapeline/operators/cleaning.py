@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 from tapeline.functions.numbers import nan_to_null
 from tapeline.functions.times import MICROS_PER_SECOND, parse_utc_instant_or_fail
 from tapeline.operators.ordered import (
-    DEFAULT_BLOCK_ROWS,
+    auto_block_rows,
     block_window,
-    global_position,
+    positions,
     running_totals,
     with_neighbors,
 )
@@ -87,7 +87,7 @@ def assign_bursts(
     gap_us: int,
     out: str = "burst",
     partitions: int | None = None,
-    block_rows: int = DEFAULT_BLOCK_ROWS,
+    block_rows: int | None = None,
 ) -> DataFrame:
     """Numbers gap sessions: per key, in time order, a row more than ``gap_us``
     after the previous row of its key starts a new burst; chains are unlimited.
@@ -98,7 +98,8 @@ def assign_bursts(
     busy key is spread over many range partitions instead of one task.
     """
     keyed = rows.withColumn("_t_us", F.unix_micros(F.col(time_col)))
-    ranked = global_position(keyed, [*keys, "_t_us", *tie], "_bpos", partitions)
+    ranked, n = positions(keyed, [*keys, "_t_us", *tie], "_bpos", partitions)
+    block_rows = block_rows or auto_block_rows(rows.sparkSession, n, 1)
     nb = with_neighbors(ranked, "_bpos", before=1, block_rows=block_rows)
     w = block_window("_bpos")
     key_struct = F.struct(*[F.col(k) for k in keys])
@@ -123,7 +124,7 @@ def merge_bursts(
     lines: DataFrame,
     gap_ms: int = 30 * 60 * 1000,
     partitions: int | None = None,
-    block_rows: int = DEFAULT_BLOCK_ROWS,
+    block_rows: int | None = None,
 ) -> DataFrame:
     """Merges follow-on fills of one (account, simulation, strategy, side) into bursts.
 
@@ -158,7 +159,7 @@ def clean_trade_lines(
     lines: DataFrame,
     gap_ms: int = DEFAULT_BURST_GAP_MS,
     partitions: int | None = None,
-    block_rows: int = DEFAULT_BLOCK_ROWS,
+    block_rows: int | None = None,
 ) -> DataFrame:
     """Deduplicated, parsed lines that can join a burst, each with its burst number.
 
@@ -211,7 +212,7 @@ def clean_trades(
     gap_ms: int = DEFAULT_BURST_GAP_MS,
     account: str | None = None,
     partitions: int | None = None,
-    block_rows: int = DEFAULT_BLOCK_ROWS,
+    block_rows: int | None = None,
 ) -> DataFrame:
     """Raw trade lines to one clean UTC row per burst, without repeats or incomplete trades.
 
@@ -232,7 +233,7 @@ def cleaning_rejects(
     lines: DataFrame,
     gap_ms: int = DEFAULT_BURST_GAP_MS,
     partitions: int | None = None,
-    block_rows: int = DEFAULT_BLOCK_ROWS,
+    block_rows: int | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """What cleaning removes: (counts per reason, rejected lines with their reason).
 

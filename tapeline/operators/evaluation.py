@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tapeline.functions.times import DAY_NAMES, day_name, utc_hour
 from tapeline.operators import metrics
-from tapeline.operators.ordered import DEFAULT_BLOCK_ROWS, global_position, running_totals
+from tapeline.operators.ordered import auto_block_rows, positions, running_totals
 
 FOLD_METRICS = [
     "rmse",
@@ -38,10 +38,11 @@ def equity_curve(
     order: Sequence[str] = ("timestamp", "id"),
     actual: str = "actual_pnl",
     gated: str = "gated_pnl",
-    block_rows: int = DEFAULT_BLOCK_ROWS,
+    block_rows: int | None = None,
 ) -> DataFrame:
     """Running totals of actual and gated PnL on the global timeline."""
-    ranked = global_position(df, list(order), "_epos")
+    ranked, n = positions(df, list(order), "_epos")
+    block_rows = block_rows or auto_block_rows(df.sparkSession, n)
     summed = running_totals(
         ranked, "_epos", {"cumulative_pnl": F.col(actual), "cumulative_gated_pnl": F.col(gated)}, block_rows=block_rows
     )

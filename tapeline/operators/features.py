@@ -24,12 +24,12 @@ from tapeline.functions.times import (
 )
 from tapeline.operators.asof import asof_backward
 from tapeline.operators.ordered import (
-    DEFAULT_BLOCK_ROWS,
+    auto_block_rows,
     block_window,
     count_in_lookback,
-    global_position,
     group_rank,
     next_distinct_value,
+    positions,
     with_neighbors,
 )
 
@@ -120,7 +120,7 @@ def add_timeline_features(
     by: Sequence[str] = (),
     rolling: bool = True,
     hourly: bool = True,
-    block_rows: int = DEFAULT_BLOCK_ROWS,
+    block_rows: int | None = None,
     divide_by_seen: bool = False,
     shift_hourly: bool = True,
 ) -> DataFrame:
@@ -133,7 +133,7 @@ def add_timeline_features(
     its own UTC clock hour, 0 for a group's first row (``shift_hourly=False``
     gives the row's own position).
     """
-    ranked = global_position(df, [*by, *order], "_tpos")
+    ranked, n = positions(df, [*by, *order], "_tpos")
     starts = ranked.groupBy(*by).agg(F.min("_tpos").alias("_gstart"))
     ranked = ranked.join(F.broadcast(starts), list(by)) if by else ranked.withColumn("_gstart", F.lit(0))
     if hourly:
@@ -142,6 +142,7 @@ def add_timeline_features(
         firsts = ranked.groupBy(*by, "_hour").agg(F.min("_tpos").alias("_hfirst"))
         ranked = ranked.join(firsts, [*by, "_hour"], "left").withColumn("_c", F.col("_tpos") - F.col("_hfirst"))
     lookback = max(windows) if rolling else 1
+    block_rows = block_rows or auto_block_rows(df.sparkSession, n, lookback)
     nb = with_neighbors(ranked, "_tpos", before=lookback, block_rows=block_rows)
     w0 = block_window("_tpos", by)
     i = F.col("_tpos") - F.col("_gstart")
@@ -170,7 +171,7 @@ def add_rolling_pnl(
     order: Sequence[str] = ("timestamp", "id"),
     value: str = "pnl",
     windows: Sequence[int] = ROLLING_WINDOWS,
-    block_rows: int = DEFAULT_BLOCK_ROWS,
+    block_rows: int | None = None,
     divide_by_seen: bool = False,
     by: Sequence[str] = (),
 ) -> DataFrame:
@@ -219,7 +220,7 @@ def add_hourly_trade_count(
     order: Sequence[str] = ("timestamp", "id"),
     time_col: str = "timestamp",
     out: str = "hourly_trade_count",
-    block_rows: int = DEFAULT_BLOCK_ROWS,
+    block_rows: int | None = None,
     shift: bool = True,
     by: Sequence[str] = (),
 ) -> DataFrame:

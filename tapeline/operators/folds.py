@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapeline.functions.times import MICROS_PER_DAY
-from tapeline.operators.ordered import global_position
+from tapeline.operators.ordered import positions
 
 
 @dataclass(frozen=True)
@@ -122,8 +122,7 @@ def time_series_split(
 ) -> DataFrame:
     """Expanding splits by row count: with m = n // (splits + 1), split j tests the m rows
     from n - (splits - j) * m and trains on every earlier row."""
-    ranked = global_position(df, order, position)
-    n = ranked.count()
+    ranked, n = positions(df, order, position)
     m = n // (splits + 1)
     entries = []
     for j in range(splits):

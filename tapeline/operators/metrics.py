@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from tapeline.functions.times import utc_date
 from tapeline.operators.ordered import (
-    DEFAULT_BLOCK_ROWS,
+    auto_block_rows,
     global_position,
+    positions,
     running_sum_with_peak,
 )
 
@@ -100,7 +101,7 @@ def max_drawdown(
     by: Sequence[str] = (),
     order: Sequence[str] = ("timestamp", "id"),
     pnl: str = "pnl",
-    block_rows: int = DEFAULT_BLOCK_ROWS,
+    block_rows: int | None = None,
     absolute: bool = False,
 ) -> DataFrame:
     """Minimum of (cum - peak) / peak per group, in ``order``.
@@ -111,7 +112,8 @@ def max_drawdown(
     minimum of cum - peak instead.  A group spanning many blocks carries its
     running sum and peak from block to block.
     """
-    ranked = global_position(df.select(*by, *order, pnl), [*by, *order], "_dpos")
+    ranked, n = positions(df.select(*by, *order, pnl), [*by, *order], "_dpos")
+    block_rows = block_rows or auto_block_rows(df.sparkSession, n)
     scanned = running_sum_with_peak(ranked, "_dpos", F.col(pnl), "_cum", "_peak", by, block_rows)
     if absolute:
         dd = F.col("_cum") - F.col("_peak")

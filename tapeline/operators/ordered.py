@@ -21,6 +21,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,7 +29,7 @@ from tapeline.session import materialize, shuffle_partitions
 
 # Rows per block for block-wise frames and scans.  A block is one unit of
 # work; the carry table has one row per block.
-DEFAULT_BLOCK_ROWS = 200_000
+DEFAULT_BLOCK_ROWS = 1_000_000
 
 # monotonically_increasing_id keeps the partition index above bit 33 and the
 # row's index within the partition below it.
@@ -39,21 +40,25 @@ def _cols(order: Sequence) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in order]
 
 
-def global_position(
+def positions(
     df: DataFrame, order: Sequence, out: str = "position", partitions: int | None = None
-) -> DataFrame:
-    """Adds the zero-based position of each row in ``order``, which must be a total order.
+) -> tuple[DataFrame, int]:
+    """Adds the zero-based position of each row in ``order`` (a total order); also returns the row count.
 
     The rows are range-partitioned on the order and sorted in each partition.
-    A row's position is the number of rows in earlier partitions, from a small
-    table with one row per partition, plus its index inside its partition.
-    The result does not depend on the partition count.
+    A row's position is the number of rows in earlier partitions plus its
+    index inside its partition.  The result does not depend on the partition
+    count.
     """
     spark = df.sparkSession
     n = partitions or shuffle_partitions(spark)
     order_cols = _cols(order)
+    # The range sampler and the shuffle both read the input; keep it for the
+    # second read instead of computing it twice.
+    cached_before = df.storageLevel.useMemory or df.storageLevel.useDisk
+    kept = df if cached_before else df.persist(StorageLevel.MEMORY_AND_DISK)
     ranged = (
-        df.repartitionByRange(n, *order_cols)
+        kept.repartitionByRange(n, *order_cols)
         .sortWithinPartitions(*order_cols)
         .withColumn("_part", F.spark_partition_id())
         .withColumn(
@@ -67,14 +72,30 @@ def global_position(
     # the input order (and so the sample) is not deterministic.  Writing the
     # rows once fixes each row's partition and index and cuts the lineage.
     ranged = materialize(ranged, "ordered")
-    counts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(
-        "_part", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset")
-    )
-    # One row per partition: a size bound we chose ourselves.
-    joined = ranged.join(F.broadcast(offsets), "_part")
-    return joined.select(*df.columns, (F.col("_offset") + F.col("_local")).alias(out))
+    if not cached_before:
+        kept.unpersist()
+    # One count per range partition: a bounded list.
+    counts = dict(ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("c")).collect())
+    offsets, total = [], 0
+    for part in range(n):
+        offsets.append(total)
+        total += counts.get(part, 0)
+    offset = F.element_at(F.array(*[F.lit(o) for o in offsets]), F.col("_part") + 1)
+    return ranged.select(*df.columns, (offset + F.col("_local")).alias(out)), total
+
+
+def global_position(
+    df: DataFrame, order: Sequence, out: str = "position", partitions: int | None = None
+) -> DataFrame:
+    """Adds the zero-based position of each row in ``order`` (see ``positions``)."""
+    return positions(df, order, out, partitions)[0]
+
+
+def auto_block_rows(spark, rows: int, lookback: int = 1) -> int:
+    """Rows per block for ``rows`` rows: about two blocks per shuffle partition,
+    never more than DEFAULT_BLOCK_ROWS and never fewer than the frame needs."""
+    per = -(-rows // (2 * shuffle_partitions(spark))) if rows else 1
+    return max(lookback, 1, min(DEFAULT_BLOCK_ROWS, per))
 
 
 def block_of(position: str, block_rows: int) -> Column:
@@ -116,7 +137,7 @@ def with_neighbors(
         placed.withColumn("_blk", F.col("_nb.b"))
         .withColumn("_home", F.col("_nb.h"))
         .drop("_nb")
-        .repartition("_blk")
+        .repartition(shuffle_partitions(df.sparkSession), "_blk")
     )
 
 
@@ -124,10 +145,20 @@ def block_window(position: str, by: Sequence[str] = ()) -> Window:
     return Window.partitionBy(*by, "_blk").orderBy(position)
 
 
+def _rows_of(df: DataFrame, position: str) -> int:
+    """Block size for a positioned frame that has no blocks yet, from its largest position."""
+    if "_blk" in df.columns:
+        return DEFAULT_BLOCK_ROWS
+    top = df.agg(F.max(position)).first()[0]
+    return auto_block_rows(df.sparkSession, 0 if top is None else top + 1)
+
+
 def _blocked(df: DataFrame, position: str, block_rows: int) -> DataFrame:
     if "_blk" in df.columns:
         return df
-    return df.withColumn("_blk", block_of(position, block_rows)).repartition("_blk")
+    return df.withColumn("_blk", block_of(position, block_rows)).repartition(
+        shuffle_partitions(df.sparkSession), "_blk"
+    )
 
 
 def running_totals(
@@ -135,7 +166,7 @@ def running_totals(
     position: str,
     values: dict[str, Column],
     by: Sequence[str] = (),
-    block_rows: int = DEFAULT_BLOCK_ROWS,
+    block_rows: int | None = None,
 ) -> DataFrame:
     """Adds inclusive running sums of ``values`` in position order, restarting per ``by``.
 
@@ -143,7 +174,7 @@ def running_totals(
     position order.  Each block is summed locally, then block totals are carried
     forward through a table with one row per (group, block).
     """
-    staged = _blocked(df, position, block_rows)
+    staged = _blocked(df, position, block_rows or _rows_of(df, position))
     local = Window.partitionBy(*by, "_blk").orderBy(position).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
@@ -175,10 +206,10 @@ def running_sum_with_peak(
     sum_out: str,
     peak_out: str,
     by: Sequence[str] = (),
-    block_rows: int = DEFAULT_BLOCK_ROWS,
+    block_rows: int | None = None,
 ) -> DataFrame:
     """Adds the running sum of ``value`` and the running maximum of that sum, per ``by``."""
-    staged = _blocked(df, position, block_rows)
+    staged = _blocked(df, position, block_rows or _rows_of(df, position))
     local = Window.partitionBy(*by, "_blk").orderBy(position).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
@@ -255,8 +286,8 @@ def next_distinct_value(
 ) -> DataFrame:
     """Distinct non-null (by, value) pairs with the next greater value of the same group (null for the last)."""
     distinct = df.where(F.col(column).isNotNull()).select(*by, column).distinct()
-    ranked = global_position(distinct, [*by, column], "_p", partitions)
-    nb = with_neighbors(ranked, "_p", after=1, block_rows=DEFAULT_BLOCK_ROWS)
+    ranked, n = positions(distinct, [*by, column], "_p", partitions)
+    nb = with_neighbors(ranked, "_p", after=1, block_rows=auto_block_rows(df.sparkSession, n, 1))
     w = block_window("_p", by)
     return (
         nb.withColumn(out, F.lead(column, 1).over(w))

@@ -419,3 +419,30 @@ SELECT fold, role, id,
        CASE WHEN nq > 2 AND sq > 0 THEN (quantity - mq) / sq ELSE quantity END AS quantity_scaled
 FROM f JOIN s USING (fold)
 """
+
+
+def strategy_equity_curves(trades: DataFrame, block_rows: int | None = None) -> DataFrame:
+    """Running PnL of each strategy on its own (time, id) timeline."""
+    from tapeline.operators.ordered import global_position, running_totals
+
+    ranked = global_position(
+        trades.select("id", "timestamp", "strategy_permutation", "pnl"), ["strategy_permutation", "timestamp", "id"], "_spos"
+    )
+    summed = running_totals(
+        ranked, "_spos", {"cumulative_pnl": F.col("pnl")}, by=["strategy_permutation"],
+        block_rows=block_rows,
+    )
+    return summed.select("strategy_permutation", "id", "timestamp", "cumulative_pnl")
+
+
+def strategy_equity_curves_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stored trade with the running PnL of its strategy up to and including it."""
+    return strategy_equity_curves(read_trade_store(spark, data_dir))
+
+
+STRATEGY_EQUITY_CURVES_SQL = """
+SELECT strategy_permutation, id, timestamp,
+       sum(pnl) OVER (PARTITION BY strategy_permutation ORDER BY timestamp, id ROWS UNBOUNDED PRECEDING)
+         AS cumulative_pnl
+FROM trade_store
+"""

@@ -23,6 +23,10 @@ DEFAULT_ACCOUNT = "acct-000001"
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Writes ``df`` as Parquet at a new ``path`` and returns it read back."""
+    if partition_by:
+        # Adaptive rebalancing sizes the write tasks by the partition values:
+        # small days are packed together and a very busy day is split.
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -174,3 +178,34 @@ UNION ALL SELECT 'null_key', (SELECT count(*) FROM tt WHERE t IS NOT NULL AND (a
     OR simulation_id IS NULL OR strategy_permutation IS NULL OR direction IS NULL))
 UNION ALL SELECT 'no_price', (SELECT count(*) FROM bursts WHERE price IS NULL)
 """
+
+
+def burst_size_profile(burst_lines: DataFrame) -> DataFrame:
+    """Per account: bursts, fills per burst (mean and max) and the longest burst in seconds."""
+    per_burst = burst_lines.groupBy("account", "burst").agg(
+        F.count(F.lit(1)).alias("fills"),
+        ((F.unix_micros(F.max("time")) - F.unix_micros(F.min("time"))) / F.lit(1e6)).alias("seconds"),
+    )
+    return per_burst.groupBy("account").agg(
+        F.count(F.lit(1)).alias("bursts"),
+        F.avg("fills").alias("mean_fills"),
+        F.max("fills").cast("long").alias("max_fills"),
+        F.max("seconds").alias("max_seconds"),
+    )
+
+
+def burst_size_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many unique fills make up the 500 ms bursts of each account, to judge the burst gap."""
+    return burst_size_profile(cleaning.clean_trade_lines(read_trade_fills(spark, data_dir)))
+
+
+BURST_SIZE_PROFILE_SQL = (
+    CLEAN_BURSTS.replace("{gap_us}", "500000")
+    .split("SELECT min(t) AS timestamp")[0]
+    + """
+SELECT account, count(*) AS bursts, avg(fills) AS mean_fills, max(fills) AS max_fills, max(seconds) AS max_seconds
+FROM (SELECT account, burst, count(*) AS fills, (epoch_us(max(t)) - epoch_us(min(t))) / 1e6 AS seconds
+      FROM bb GROUP BY account, simulation_id, strategy_permutation, direction, burst)
+GROUP BY account
+"""
+)
