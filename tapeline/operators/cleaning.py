@@ -229,31 +229,32 @@ def clean_trades(
     return trades
 
 
-def cleaning_rejects(
+def rejected_lines(
     lines: DataFrame,
     gap_ms: int = DEFAULT_BURST_GAP_MS,
     partitions: int | None = None,
     block_rows: int | None = None,
-) -> tuple[DataFrame, DataFrame]:
-    """What cleaning removes: (counts per reason, rejected lines with their reason).
+) -> DataFrame:
+    """Every line cleaning removes, as (line_id, reason, burst).
 
     Reasons in order: ``duplicate`` (exact repeats), ``null_time``, ``null_key``
-    (a null account, simulation, strategy or side) and ``no_price`` (bursts
-    without a known price; counted in bursts, quarantined as their lines).
+    (a null account, simulation, strategy or side) and ``no_price`` (the lines of
+    bursts without a known price).  ``burst`` numbers the burst of a
+    ``no_price`` line and is null for the other reasons.
     """
-    spark = lines.sparkSession
     prepared = nan_as_null(lines)
     deduped = dedup_exact_lines(prepared)
     timed = parse_trade_times(deduped, "time")
     kept_ids = deduped.select(F.col("keep_line_id").alias("line_id"))
+    no_burst = F.lit(None).cast("long").alias("burst")
     dup_lines = prepared.join(kept_ids, "line_id", "left_anti").select(
-        "line_id", F.lit("duplicate").alias("reason")
+        "line_id", F.lit("duplicate").alias("reason"), no_burst
     )
     null_time = timed.where(F.col("time").isNull()).select(
-        F.col("keep_line_id").alias("line_id"), F.lit("null_time").alias("reason")
+        F.col("keep_line_id").alias("line_id"), F.lit("null_time").alias("reason"), no_burst
     )
     null_key = timed.where(F.col("time").isNotNull() & ~has_order_key()).select(
-        F.col("keep_line_id").alias("line_id"), F.lit("null_key").alias("reason")
+        F.col("keep_line_id").alias("line_id"), F.lit("null_key").alias("reason"), no_burst
     )
     usable = timed.where(F.col("time").isNotNull() & has_order_key())
     bursts = assign_bursts(
@@ -262,24 +263,46 @@ def cleaning_rejects(
     priced = bursts.groupBy("burst").agg(F.count("price").alias("_priced"))
     no_price_bursts = priced.where(F.col("_priced") == 0).select("burst")
     no_price_lines = bursts.join(no_price_bursts, "burst", "left_semi").select(
-        F.col("keep_line_id").alias("line_id"), F.lit("no_price").alias("reason")
+        F.col("keep_line_id").alias("line_id"), F.lit("no_price").alias("reason"), F.col("burst")
     )
-    rejected = dup_lines.unionByName(null_time).unionByName(null_key).unionByName(no_price_lines)
+    return dup_lines.unionByName(null_time).unionByName(null_key).unionByName(no_price_lines)
 
-    reasons = spark.createDataFrame(
-        [("duplicate", 0), ("null_time", 1), ("null_key", 2), ("no_price", 3)],
-        "reason string, _order int",
-    )
-    line_counts = rejected.where(F.col("reason") != "no_price").groupBy("reason").agg(
-        F.count(F.lit(1)).alias("count")
+
+# Reject reasons in the order cleaning applies them.
+REJECT_REASONS = ["duplicate", "null_time", "null_key", "no_price"]
+
+
+def reject_counts(rejected: DataFrame) -> DataFrame:
+    """Counts per reason of a ``rejected_lines`` table: lines, but bursts for ``no_price``.
+
+    All four reasons appear, in order, with 0 where nothing was rejected.
+    """
+    spark = rejected.sparkSession
+    per_reason = rejected.groupBy("reason").agg(
+        F.count(F.lit(1)).alias("_lines"), F.count_distinct("burst").alias("_bursts")
     )
-    burst_count = no_price_bursts.agg(F.count(F.lit(1)).alias("count")).select(
-        F.lit("no_price").alias("reason"), "count"
+    reasons = spark.createDataFrame(
+        list(zip(REJECT_REASONS, range(len(REJECT_REASONS)))), "reason string, _order int"
     )
-    counts = (
-        reasons.join(line_counts.unionByName(burst_count), "reason", "left")
-        .select("reason", F.coalesce("count", F.lit(0)).cast("long").alias("count"), "_order")
+    count = F.when(F.col("reason") == "no_price", F.col("_bursts")).otherwise(F.col("_lines"))
+    return (
+        reasons.join(F.broadcast(per_reason), "reason", "left")
+        .select("reason", F.coalesce(count, F.lit(0)).cast("long").alias("count"), "_order")
         .orderBy("_order")
         .drop("_order")
     )
-    return counts, rejected
+
+
+def cleaning_rejects(
+    lines: DataFrame,
+    gap_ms: int = DEFAULT_BURST_GAP_MS,
+    partitions: int | None = None,
+    block_rows: int | None = None,
+) -> tuple[DataFrame, DataFrame]:
+    """What cleaning removes: (counts per reason, rejected lines with their reason and burst).
+
+    The counts are computed from the rejected lines; a job that keeps the lines
+    should write them once and count the written table (see ``reject_counts``).
+    """
+    rejected = rejected_lines(lines, gap_ms, partitions, block_rows)
+    return reject_counts(rejected), rejected

@@ -44,6 +44,7 @@ def feature_matrix(
     time_col: str = "timestamp",
     keep: Sequence[str] = ("strategy_permutation", "account"),
     by: Sequence[str] = (),
+    id_is_position: bool = False,
 ) -> DataFrame:
     """The 27 features and the PnL label of each merged trade.
 
@@ -52,7 +53,11 @@ def feature_matrix(
     Windows and event codes are computed over the rows given, separately per
     ``by`` group; grouping by (fold, role) builds every walk-forward side at
     once, with windows restarting on each side as the walk-forward job requires.
+    ``id_is_position`` says the id is already the zero-based position in
+    (time, id) order (no ``by``), so the timeline passes reuse it.
     """
+    if id_is_position and by:
+        raise ValueError("an id can be the position only without groups")
     df = merged
     for name, dtype in OPTIONAL_INPUTS.items():
         if name not in df.columns:
@@ -60,8 +65,10 @@ def feature_matrix(
     df = feat.add_time_features(df, time_col)
     df = feat.add_event_features(df, time_col)
     df = feat.add_time_until_next_event(df, time_col, by=by)
-    df = feat.add_timeline_features(df, order=(time_col, id_col), time_col=time_col, by=by)
-    df = feat.add_trade_frequency(df, time_col, id_col, by=by)
+    df = feat.add_timeline_features(
+        df, order=(time_col, id_col), time_col=time_col, by=by, position=id_col if id_is_position else None
+    )
+    df = feat.add_trade_frequency(df, time_col, id_col, by=by, id_is_position=id_is_position)
     df = feat.add_strategy_frequency(df, time_col, id_col, by=by)
     df = feat.add_event_type_code(df, by=by)
     kept = [c for c in keep if c in df.columns and c not in (id_col, time_col)]

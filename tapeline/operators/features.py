@@ -123,6 +123,7 @@ def add_timeline_features(
     block_rows: int | None = None,
     divide_by_seen: bool = False,
     shift_hourly: bool = True,
+    position: str | None = None,
 ) -> DataFrame:
     """Rolling PnL statistics and the hourly count in one pass over the timeline of each group.
 
@@ -131,9 +132,14 @@ def add_timeline_features(
     min(i + 1, w) as the feature was defined (``divide_by_seen`` divides by the
     rows in the frame).  Hourly: the previous row's zero-based position within
     its own UTC clock hour, 0 for a group's first row (``shift_hourly=False``
-    gives the row's own position).
+    gives the row's own position).  ``position`` names a column that already
+    holds the zero-based position in (by, order) order, saving one ordering pass.
     """
-    ranked, n = positions(df, [*by, *order], "_tpos")
+    if position is not None:
+        ranked = df.withColumn("_tpos", F.col(position).cast("long"))
+        n = ranked.count()
+    else:
+        ranked, n = positions(df, [*by, *order], "_tpos")
     starts = ranked.groupBy(*by).agg(F.min("_tpos").alias("_gstart"))
     ranked = ranked.join(F.broadcast(starts), list(by)) if by else ranked.withColumn("_gstart", F.lit(0))
     if hourly:
@@ -189,13 +195,18 @@ def add_trade_frequency(
     span_us: int = MICROS_PER_HOUR,
     out: str = "trade_frequency",
     by: Sequence[str] = (),
+    id_is_position: bool = False,
 ) -> DataFrame:
     """Number of earlier rows (in (time, id) order, per ``by``) within ``span_us`` before each row.
 
     Same-instant earlier rows count, the row itself does not, the bound is inclusive.
+    ``id_is_position`` says the id already is the zero-based position in
+    (by, time, id) order, which saves one ordering pass.
     """
     narrow = df.select(id_col, *by, F.unix_micros(F.col(time_col)).alias("_us"))
-    counts = count_in_lookback(narrow, list(by), "_us", [id_col], span_us, out).select(*by, id_col, out)
+    counts = count_in_lookback(
+        narrow, list(by), "_us", [id_col], span_us, out, position=id_col if id_is_position else None
+    ).select(*by, id_col, out)
     return df.join(counts, [*by, id_col], "left")
 
 

@@ -250,17 +250,24 @@ def count_in_lookback(
     span_us: int,
     out: str,
     partitions: int | None = None,
+    position: str | None = None,
 ) -> DataFrame:
     """Adds, per row, the number of rows of its group that come before it in
     (time, tie) order and whose time is at least its time minus ``span_us``.
 
+    ``position`` names a column that already holds each row's zero-based
+    position in (group, time, tie) order; it saves one ordering pass.
+
     With positions in (group, time, tie) order, a probe row placed at
     ``time - span`` just before the real rows of that instant has as many
     probes before it as its row has rows before it.  The count is therefore
     ``2 * position(row) - position(probe)`` over the union, and never depends
     on how many rows the span holds.
     """
-    ranked = global_position(df, [*group, time_us, *tie], "_pos_r", partitions)
+    if position is not None:
+        ranked = df.withColumn("_pos_r", F.col(position).cast("long"))
+    else:
+        ranked = global_position(df, [*group, time_us, *tie], "_pos_r", partitions)
     payload = [c for c in ranked.columns if c not in ("_pos_r",)]
     probes = ranked.select(
         *payload,

@@ -158,10 +158,11 @@ CLEAN_ACCOUNT_TRADES_SQL = (
 
 def clean_trades_rejects_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts of what cleaning removes, per reason; rejected lines go to a quarantine table."""
-    counts, rejected = cleaning.cleaning_rejects(read_trade_fills(spark, data_dir))
+    rejected = cleaning.rejected_lines(read_trade_fills(spark, data_dir))
     run = new_run_dir(spark, "clean_trades_rejects")
-    rejected.write.mode("errorifexists").partitionBy("reason").parquet(f"{run}/quarantine")
-    return counts
+    # The cleaning plan runs once: the counts come from the written quarantine.
+    quarantine = write_table(rejected, f"{run}/quarantine", ["reason"])
+    return cleaning.reject_counts(quarantine)
 
 
 CLEAN_TRADES_REJECTS_SQL = f"""
