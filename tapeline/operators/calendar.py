@@ -169,3 +169,52 @@ def clean_calendar(stored: DataFrame) -> DataFrame:
         "importance",
         F.lit("UTC").alias("timezone"),
     )
+
+
+def revision_audit(normalized: DataFrame, stored: DataFrame) -> DataFrame:
+    """How each release's readings changed between fetches, and whether the store is stale.
+
+    ``normalized`` holds typed feed records with ``fetched_at`` (see
+    ``normalize_calendar_feed(keep_fetch_order=True)``); ``stored`` the calendar
+    store.  One row per release (timestamp, event_name, country): the fetch
+    count and span, forecast and actual at the first and the last fetch (in
+    (fetched_at, record_id) order), whether either took more than one known
+    value, and the stored actual of the release's (timestamp, event_name) key
+    (lowest id).  ``stale`` is true where the store holds the key with another
+    actual than the last fetch, false where it agrees and null where the key
+    is not stored.  Every step aggregates partially before shuffling, so a
+    release fetched very often costs no more than others.
+    """
+    order = F.struct(F.col("fetched_at"), F.col("record_id"))
+    readings = F.struct(F.col("forecast"), F.col("actual"))
+    per_release = normalized.groupBy("timestamp", "event_name", "country").agg(
+        F.count(F.lit(1)).alias("fetches"),
+        F.min("fetched_at").alias("first_fetched_at"),
+        F.max("fetched_at").alias("last_fetched_at"),
+        F.min_by(readings, order).alias("_first"),
+        F.max_by(readings, order).alias("_last"),
+        (F.min("forecast") < F.max("forecast")).alias("forecast_revised"),
+        (F.min("actual") < F.max("actual")).alias("actual_revised"),
+    )
+    complete = stored.where(F.col("timestamp").isNotNull() & F.col("event_name").isNotNull())
+    stored_actual = first_per_key(complete, ["timestamp", "event_name"], ["id"]).select(
+        "timestamp", "event_name", F.col("actual").alias("stored_actual"), F.lit(True).alias("_stored")
+    )
+    joined = per_release.join(stored_actual, ["timestamp", "event_name"], "left")
+    final_actual = F.col("_last.actual")
+    return joined.select(
+        "timestamp",
+        "event_name",
+        "country",
+        F.col("fetches").cast("long").alias("fetches"),
+        "first_fetched_at",
+        "last_fetched_at",
+        F.col("_first.forecast").alias("first_forecast"),
+        F.col("_last.forecast").alias("final_forecast"),
+        F.coalesce("forecast_revised", F.lit(False)).alias("forecast_revised"),
+        F.col("_first.actual").alias("first_actual"),
+        final_actual.alias("final_actual"),
+        F.coalesce("actual_revised", F.lit(False)).alias("actual_revised"),
+        "stored_actual",
+        F.when(F.col("_stored"), ~F.col("stored_actual").eqNullSafe(final_actual)).alias("stale"),
+    )

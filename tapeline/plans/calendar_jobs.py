@@ -158,3 +158,42 @@ def refresh_calendar_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 REFRESH_CALENDAR_SQL = f"WITH store_rows AS ({REFRESHED_STORE}) " + CLEAN_STORE
+
+
+def calendar_revision_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per targeted release: fetches, first and final readings, revisions and a stale-store flag.
+
+    Shows how often a release's actual arrives or changes after the first
+    fetch, and which stored events still carry an outdated actual, since the
+    store only inserts keys it does not hold yet.
+    """
+    normalized = calendar.normalize_calendar_feed(read_calendar_feed(spark, data_dir), keep_fetch_order=True)
+    return calendar.revision_audit(normalized, read_calendar_store(spark, data_dir))
+
+
+CALENDAR_REVISION_AUDIT_SQL = f"""
+WITH n AS ({NORMALIZED_FEED}),
+ordered AS (
+  SELECT *, row_number() OVER (PARTITION BY timestamp, event_name, country ORDER BY fetched_at, record_id) AS rn_first,
+            row_number() OVER (PARTITION BY timestamp, event_name, country
+                               ORDER BY fetched_at DESC, record_id DESC) AS rn_last
+  FROM n),
+agg AS (
+  SELECT timestamp, event_name, country, count(*) AS fetches, min(fetched_at) AS first_fetched_at,
+         max(fetched_at) AS last_fetched_at,
+         coalesce(count(DISTINCT forecast) > 1, false) AS forecast_revised,
+         coalesce(count(DISTINCT actual) > 1, false) AS actual_revised
+  FROM n GROUP BY timestamp, event_name, country),
+st AS (
+  SELECT timestamp, event_name, actual AS stored_actual FROM calendar_store
+  WHERE timestamp IS NOT NULL AND event_name IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY timestamp, event_name ORDER BY id) = 1)
+SELECT a.timestamp, a.event_name, a.country, a.fetches, a.first_fetched_at, a.last_fetched_at,
+       f.forecast AS first_forecast, l.forecast AS final_forecast, a.forecast_revised,
+       f.actual AS first_actual, l.actual AS final_actual, a.actual_revised, st.stored_actual,
+       CASE WHEN st.timestamp IS NULL THEN NULL ELSE st.stored_actual IS DISTINCT FROM l.actual END AS stale
+FROM agg a
+JOIN ordered f ON f.rn_first = 1 AND f.timestamp = a.timestamp AND f.event_name = a.event_name AND f.country = a.country
+JOIN ordered l ON l.rn_last = 1 AND l.timestamp = a.timestamp AND l.event_name = a.event_name AND l.country = a.country
+LEFT JOIN st ON st.timestamp = a.timestamp AND st.event_name = a.event_name
+"""

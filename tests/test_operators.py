@@ -273,3 +273,53 @@ def test_equity_curve_peaks(spark):
     curve = evaluation.equity_curve(evaluation.gate_signal(df), block_rows=8).orderBy("id").collect()
     assert max(r["cumulative_pnl"] for r in curve) == 25.0
     assert curve[-1]["cumulative_pnl"] == 12.5 and curve[-1]["cumulative_gated_pnl"] == 12.5
+
+
+def test_revision_audit_cases(spark):
+    from tapeline.operators.calendar import revision_audit
+
+    schema = (
+        "record_id long, fetched_at timestamp, timestamp timestamp, event_name string, country string, "
+        "forecast double, actual double, previous double, importance string, timezone string"
+    )
+    cpi, gdp, nfp = ts(), ts(minutes=60), ts(minutes=120)
+    feed = spark.createDataFrame(
+        [
+            # CPI fetched three times: no actual, then 0.3, then revised to 0.4; the
+            # last two fetches share an instant and record_id decides the order.
+            (3, ts(-5), cpi, "CPI", "US", 0.2, None, 0.1, "high", "UTC"),
+            (1, ts(1), cpi, "CPI", "US", 0.2, 0.3, 0.1, "high", "UTC"),
+            (2, ts(1), cpi, "CPI", "US", 0.25, 0.4, 0.1, "high", "UTC"),
+            # The same name and instant in a second country shares the stored key.
+            (4, ts(2), cpi, "CPI", "EU", None, 0.3, None, "high", "UTC"),
+            # GDP stored with the actual of its only fetch.
+            (5, ts(61), gdp, "GDP", "", 1.0, 2.0, 1.5, "low", "UTC"),
+            # Payrolls never stored, actual unknown.
+            (6, ts(100), nfp, "Nonfarm Payrolls", "US", 150.0, None, None, "high", "UTC"),
+        ],
+        schema,
+    )
+    stored = spark.createDataFrame(
+        [
+            (10, cpi, "CPI", "US", 0.2, 0.3, 0.1, "high", "UTC", ts(2)),
+            (11, gdp, "GDP", "", 1.0, 2.0, 1.5, "low", "UTC", ts(62)),
+            # A repeated key: the lowest id is the stored row.
+            (12, gdp, "GDP", "", 1.0, 9.0, 1.5, "low", "UTC", ts(63)),
+        ],
+        "id long, timestamp timestamp, event_name string, country string, forecast double, actual double, "
+        "previous double, importance string, timezone string, created_at timestamp",
+    )
+    got = {(r["event_name"], r["country"]): r.asDict() for r in revision_audit(feed, stored).collect()}
+    assert len(got) == 4
+    us = got[("CPI", "US")]
+    assert us["fetches"] == 3 and us["first_fetched_at"] == ts(-5) and us["last_fetched_at"] == ts(1)
+    assert (us["first_actual"], us["final_actual"], us["actual_revised"]) == (None, 0.4, True)
+    assert (us["first_forecast"], us["final_forecast"], us["forecast_revised"]) == (0.2, 0.25, True)
+    assert (us["stored_actual"], us["stale"]) == (0.3, True)
+    eu = got[("CPI", "EU")]
+    assert (eu["fetches"], eu["actual_revised"], eu["forecast_revised"]) == (1, False, False)
+    assert (eu["stored_actual"], eu["stale"]) == (0.3, False)
+    g = got[("GDP", "")]
+    assert (g["final_actual"], g["stored_actual"], g["stale"]) == (2.0, 2.0, False)
+    n = got[("Nonfarm Payrolls", "US")]
+    assert (n["final_actual"], n["stored_actual"], n["stale"]) == (None, None, None)
