@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapeline.functions.numbers import nan_to_null
-from tapeline.functions.times import MICROS_PER_SECOND, parse_utc_instant_or_fail
+from tapeline.functions.times import MICROS_PER_SECOND, parse_utc_instant_or_fail, utc_date
 from tapeline.operators.ordered import (
     auto_block_rows,
     block_window,
@@ -306,3 +306,41 @@ def cleaning_rejects(
     """
     rejected = rejected_lines(lines, gap_ms, partitions, block_rows)
     return reject_counts(rejected), rejected
+
+
+# Upper bounds, in seconds and inclusive, of the arrival-delay bands: one
+# second, one minute, one hour and one day.
+ARRIVAL_BANDS = [("within_1s", 1), ("within_1m", 60), ("within_1h", 3600), ("within_1d", 86400)]
+
+
+def arrival_delay_profile(lines: DataFrame) -> DataFrame:
+    """How long after their fill time raw lines arrive, per UTC fill date.
+
+    The delay is ``ingested_at`` minus the parsed fill time.  Each line falls
+    in one band: ``early`` (arrived before its fill time), the inclusive bands
+    of ``ARRIVAL_BANDS`` (each above the previous bound), ``later`` (over a
+    day) or ``unknown`` (no fill time or no arrival time; these lines have a
+    null date unless only the arrival time is missing).  Also the date's line
+    count and largest delay in seconds.  One partial aggregation per date.
+    """
+    timed = parse_trade_times(lines, "_time")
+    delay = F.unix_micros("ingested_at") - F.unix_micros("_time")
+    known = F.col("_time").isNotNull() & F.col("ingested_at").isNotNull()
+    band_counts = [F.count_if(known & (delay < 0)).alias("early")]
+    lower = 0
+    for name, seconds in ARRIVAL_BANDS:
+        upper = seconds * MICROS_PER_SECOND
+        low_ok = (delay >= 0) if lower == 0 else (delay > lower)
+        band_counts.append(F.count_if(known & low_ok & (delay <= upper)).alias(name))
+        lower = upper
+    band_counts.append(F.count_if(known & (delay > lower)).alias("later"))
+    band_counts.append(F.count_if(~known).alias("unknown"))
+    return (
+        timed.withColumn("fill_date", F.when(F.col("_time").isNotNull(), utc_date("_time")))
+        .groupBy("fill_date")
+        .agg(
+            F.count(F.lit(1)).alias("lines"),
+            *band_counts,
+            (F.max(F.when(known, delay)) / F.lit(float(MICROS_PER_SECOND))).alias("max_delay_seconds"),
+        )
+    )

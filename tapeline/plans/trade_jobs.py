@@ -210,3 +210,24 @@ FROM (SELECT account, burst, count(*) AS fills, (epoch_us(max(t)) - epoch_us(min
 GROUP BY account
 """
 )
+
+
+def arrival_delay_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines per UTC fill date by how late they arrived, to choose the stream's allowed lateness."""
+    return cleaning.arrival_delay_profile(read_trade_fills(spark, data_dir))
+
+
+_DELAY = f"(epoch_us(ingested_at) - epoch_us({parse_time('timestamp')}))"
+_KNOWN = f"({parse_time('timestamp')} IS NOT NULL AND ingested_at IS NOT NULL)"
+ARRIVAL_DELAY_PROFILE_SQL = f"""
+SELECT CAST(({parse_time('timestamp')}) AT TIME ZONE 'UTC' AS DATE) AS fill_date, count(*) AS lines,
+       count(*) FILTER (WHERE {_KNOWN} AND {_DELAY} < 0) AS early,
+       count(*) FILTER (WHERE {_KNOWN} AND {_DELAY} BETWEEN 0 AND 1000000) AS within_1s,
+       count(*) FILTER (WHERE {_KNOWN} AND {_DELAY} > 1000000 AND {_DELAY} <= 60000000) AS within_1m,
+       count(*) FILTER (WHERE {_KNOWN} AND {_DELAY} > 60000000 AND {_DELAY} <= 3600000000) AS within_1h,
+       count(*) FILTER (WHERE {_KNOWN} AND {_DELAY} > 3600000000 AND {_DELAY} <= 86400000000) AS within_1d,
+       count(*) FILTER (WHERE {_KNOWN} AND {_DELAY} > 86400000000) AS later,
+       count(*) FILTER (WHERE NOT {_KNOWN}) AS unknown,
+       max(CASE WHEN {_KNOWN} THEN {_DELAY} END) / 1e6 AS max_delay_seconds
+FROM trade_fills GROUP BY 1
+"""

@@ -323,3 +323,32 @@ def test_revision_audit_cases(spark):
     assert (g["final_actual"], g["stored_actual"], g["stale"]) == (2.0, 2.0, False)
     n = got[("Nonfarm Payrolls", "US")]
     assert (n["final_actual"], n["stored_actual"], n["stale"]) == (None, None, None)
+
+
+def test_arrival_delay_bands_and_edges(spark):
+    schema = (
+        "line_id long, timestamp string, direction string, price double, quantity double, pnl double, "
+        "strategy_permutation string, simulation_id string, account string, ingested_at timestamp"
+    )
+    fill = "2024-01-15T10:00:00Z"
+    def line(i, text, arrived):
+        return (i, text, "buy", 1.0, 1.0, 0.0, "s", "sim", "a", arrived)
+    rows = [
+        line(1, fill, ts(ms=-1)),                                  # arrived before its fill time
+        line(2, fill, ts(ms=1000)),                                # exactly one second
+        line(3, fill, ts(ms=1000) + dt.timedelta(microseconds=1)),  # just over a second
+        line(4, fill, ts(minutes=60)),                             # exactly one hour
+        line(5, fill, ts(minutes=24 * 60)),                        # exactly one day
+        line(6, fill, ts(minutes=24 * 60 + 1)),                    # over a day
+        line(7, "2024-01-15 11:00:00+01:00", ts()),                # the same instant with an offset
+        line(8, None, ts()),                                       # no fill time
+        line(9, fill, None),                                       # no arrival time
+    ]
+    got = {r["fill_date"]: r.asDict() for r in cleaning.arrival_delay_profile(spark.createDataFrame(rows, schema)).collect()}
+    day = got[dt.date(2024, 1, 15)]
+    assert day["lines"] == 8
+    assert [day[k] for k in ["early", "within_1s", "within_1m", "within_1h", "within_1d", "later", "unknown"]] == [
+        1, 2, 1, 1, 1, 1, 1
+    ]
+    assert day["max_delay_seconds"] == 24 * 3600 + 60
+    assert got[None]["lines"] == 1 and got[None]["unknown"] == 1
