@@ -46,6 +46,10 @@ EVENT_FIELDS = {
 TIME_FEATURES = ["hour", "minute", "weekday", "month", "week_number", "is_weekend"]
 
 
+# Per-group tables (one row per group) up to this many rows are broadcast.
+BROADCAST_GROUP_ROWS = 200_000
+
+
 def attach_latest_event(
     trades: DataFrame,
     events: DataFrame,
@@ -140,8 +144,15 @@ def add_timeline_features(
         n = ranked.count()
     else:
         ranked, n = positions(df, [*by, *order], "_tpos")
-    starts = ranked.groupBy(*by).agg(F.min("_tpos").alias("_gstart"))
-    ranked = ranked.join(F.broadcast(starts), list(by)) if by else ranked.withColumn("_gstart", F.lit(0))
+    if by:
+        # One row per group: broadcast only below a checked row count, since
+        # groups such as accounts grow with the data; otherwise a plain join.
+        starts = ranked.groupBy(*by).agg(F.min("_tpos").alias("_gstart"))
+        if starts.count() <= BROADCAST_GROUP_ROWS:
+            starts = F.broadcast(starts)
+        ranked = ranked.join(starts, list(by))
+    else:
+        ranked = ranked.withColumn("_gstart", F.lit(0))
     if hourly:
         hour = F.floor(F.unix_micros(F.col(time_col)) / F.lit(MICROS_PER_HOUR))
         ranked = ranked.withColumn("_hour", hour)

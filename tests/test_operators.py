@@ -352,3 +352,17 @@ def test_arrival_delay_bands_and_edges(spark):
     ]
     assert day["max_delay_seconds"] == 24 * 3600 + 60
     assert got[None]["lines"] == 1 and got[None]["unknown"] == 1
+
+
+@pytest.mark.parametrize("group_bound", [0, 200_000])
+def test_grouped_rolling_restarts_per_group_with_or_without_broadcast(spark, monkeypatch, group_bound):
+    monkeypatch.setattr(features, "BROADCAST_GROUP_ROWS", group_bound)
+    rows = [(i, ts(i), float(i % 4 - 1), "ab"[i % 2]) for i in range(30)]
+    df = trades_df(spark, rows)
+    got = {r["id"]: r for r in features.add_rolling_pnl(df, by=["strategy_permutation"]).collect()}
+    for g in "ab":
+        seq = [(i, p) for i, _, p, s in rows if s == g]
+        for k, (i, _) in enumerate(seq):
+            frame = [p for _, p in seq[max(0, k - 5):k]]
+            want = sum(frame) / len(frame) if frame else None
+            assert got[i]["rolling_avg_pnl_5"] == (pytest.approx(want) if frame else None)
