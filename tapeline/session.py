@@ -54,3 +54,24 @@ def materialize(df, name: str):
     path = new_run_dir(df.sparkSession, name)
     df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+# Folders that this process has written as intermediate tables.
+_own_tables: set[str] = set()
+
+
+def write_table(df, name: str) -> str:
+    """Writes ``df`` once as Parquet in a new folder of the shared checkpoint area; returns its path."""
+    path = new_run_dir(df.sparkSession, name)
+    df.write.mode("errorifexists").parquet(path)
+    _own_tables.add(path)
+    return path
+
+
+def drop_table(spark: SparkSession, path: str) -> None:
+    """Removes an intermediate table that ``write_table`` wrote in this process; any other path is an error."""
+    if path not in _own_tables:
+        raise ValueError(f"{path} was not written by this process")
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(jpath, True)
+    _own_tables.discard(path)
