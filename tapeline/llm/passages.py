@@ -105,7 +105,7 @@ def without_sentences(text: str, spans: list[int]) -> str:
     return "".join(text[starts[i] : starts[i + 1]] for i in np.flatnonzero(~gone)).rstrip()
 
 
-def remove_repeated_passages(documents: DataFrame, sentences: int = 2, words: int = 16) -> DataFrame:
+def remove_repeated_passages(documents: DataFrame, sentences: int = 2, words: int = 24) -> DataFrame:
     """``documents`` with repeated passages cut from ``text``, and the number of cut sentences in ``cut_sentences``.
 
     Every run of several consecutive sentences with enough words is hashed and
