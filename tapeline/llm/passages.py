@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -16,20 +17,24 @@ from tapeline.session import drop_table, write_table
 # A sentence ends at a line end, or at white space behind a stop that follows a
 # word; long sentences are told apart at their commas too, so that a passage
 # pasted into the middle of a sentence still has whole parts of its own.
-SENTENCE_END = re.compile(r"(?<=[\w)\]\"'»”][.!?…,;:])\s+|(?<=[。！？；，])|[\r\n]+\s*")
+SENTENCE_END = re.compile(
+    r"""[.!?…,;:\r\n。！？；，](?:(?<=[\r\n。！？；，])\s*|(?<=[\w)\]"'»”].)\s+)"""
+)
 # A sentence of more characters is cut behind every word whose hash is a multiple of 8,
 # so that lists and lines without stops fall into the same parts wherever they stand.
 LONG_SENTENCE = 200
 WORD = re.compile(r"\S+\s*")
 FILTER_BITS = 1 << 27
+BASE = 0x9E3779B97F4A7C15
 
 
 def sentence_bounds(text: str) -> list[tuple[int, int]]:
     """Start and end of each non-empty sentence part of a text, without the space behind it."""
     bounds, start = [], 0
     for gap in SENTENCE_END.finditer(text):
-        if gap.start() > start:
-            bounds.append((start, gap.start()))
+        end = gap.start() + (text[gap.start()] not in "\r\n")
+        if end > start:
+            bounds.append((start, end))
         start = gap.end()
     if start < len(text):
         bounds.append((start, len(text)))
@@ -47,38 +52,56 @@ def _parts_of_sentence(text: str, start: int, end: int) -> Iterator[tuple[int, i
     yield start, end
 
 
-def sentence_spans(text: str, sentences: int, words: int) -> Iterator[tuple[int, int, int]]:
+@cache
+def _powers(base: int, count: int) -> np.ndarray:
+    factors = np.full(count, base, dtype=np.uint64)
+    factors[0] = 1
+    return np.cumprod(factors)
+
+
+def sentence_spans(text: str, sentences: int, words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hash, first and last sentence of each run of several consecutive sentences.
 
     From each sentence the shortest run of at least ``sentences`` sentences and
     ``words`` words is taken forwards, and likewise backwards, so each sentence
     of a long enough repeated stretch lies in a run that is inside the stretch.
+    A run's hash is a polynomial in its sentences' hashes, read off running sums.
     """
-    parts = [text[a:b].split() for a, b in sentence_bounds(text)]
-    total = np.concatenate([[0], np.cumsum([len(p) for p in parts])]).astype(np.int64)
-    digests = [xxhash.xxh64_digest(" ".join(p)) for p in parts]
+    parts = [text[a:b] for a, b in sentence_bounds(text)]
     count = len(parts)
-    first = np.arange(count)
-    last = np.maximum(np.searchsorted(total, total[:-1] + words) - 1, first + sentences - 1)
-    runs = set(zip(first[last < count].tolist(), last[last < count].tolist()))
-    start = np.minimum(np.searchsorted(total, total[1:] - words, side="right") - 1, first - sentences + 1)
-    runs.update(zip(start[start >= 0].tolist(), first[start >= 0].tolist()))
-    for a, b in runs:
-        yield xxhash.xxh64_intdigest(b"".join(digests[a : b + 1])) - (1 << 63), a, b
+    if count < sentences:
+        return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.int64)
+    total = np.zeros(count + 1, dtype=np.int64)
+    np.cumsum([p.count(" ") + 1 for p in parts], out=total[1:])
+    place = np.arange(count)
+    last = np.maximum(np.searchsorted(total, total[:-1] + words) - 1, place + sentences - 1)
+    start = np.minimum(np.searchsorted(total, total[1:] - words, side="right") - 1, place - sentences + 1)
+    ahead, behind = last < count, start >= 0
+    runs = np.unique(np.concatenate([place[ahead] * count + last[ahead], start[behind] * count + place[behind]]))
+    first, last = runs // count, runs % count
+    size = 1 << count.bit_length()
+    sums = np.zeros(count + 1, dtype=np.uint64)
+    np.cumsum(np.fromiter(map(xxhash.xxh64_intdigest, parts), np.uint64, count) * _powers(BASE, size)[:count], out=sums[1:])
+    spans = (sums[last + 1] - sums[first]) * _powers(pow(BASE, -1, 1 << 64), size)[first]
+    spans ^= spans >> np.uint64(31)
+    return spans.view(np.int64), first, last
 
 
 def _spans_of(sentences: int, words: int, wanted: np.ndarray | None = None):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for start in range(0, len(batch), 500):
-                found = []
-                for row in batch.iloc[start : start + 500].itertuples(index=False):
-                    found += [(h, row.doc, row.copy, a, b) for h, a, b in sentence_spans(row.text, sentences, words)]
-                out = pd.DataFrame(found, columns=["span", "doc", "copy", "first", "last"])
-                if wanted is not None and len(out):
-                    bit = out["span"].to_numpy() & (FILTER_BITS - 1)
-                    out = out[(wanted[bit >> 3] >> (bit & 7)) & 1 == 1]
-                yield out
+                part = batch.iloc[start : start + 500]
+                found = [sentence_spans(text, sentences, words) for text in part["text"]]
+                sizes = [len(spans) for spans, _, _ in found]
+                span, first, last = (np.concatenate(c) for c in zip(*found))
+                doc, copy = np.repeat(part["doc"].to_numpy(), sizes), np.repeat(part["copy"].to_numpy(), sizes)
+                out = {"span": span, "doc": doc, "copy": copy, "first": first, "last": last}
+                if wanted is not None:
+                    bit = span & (FILTER_BITS - 1)
+                    keep = (wanted[bit >> 3] >> (bit & 7)) & 1 == 1
+                    out = {name: values[keep] for name, values in out.items()}
+                yield pd.DataFrame(out)
 
     return run
 
