@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import hashlib
 import logging
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,7 +53,9 @@ def top_features_job(spark: SparkSession, data_dir: str, n: int = 20) -> DataFra
 
 
 def batch_score_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scores every stored trade with the saved model of this data; fails when none is saved."""
+    """Scores every stored trade with the saved model of this data (trained first if none is saved)."""
+    if model.latest_model_path(spark, model_name(data_dir)) is None:
+        train_pnl_model_job(spark, data_dir)
     fitted, _ = model.load_model(spark, model_name(data_dir))
     table = stored_feature_table(spark, data_dir)
     strategies = read_trade_store(spark, data_dir).select("id", "strategy_permutation")
@@ -81,7 +82,6 @@ def walk_forward_backtest(
     test_days: float = 7,
     tune_first_fold: bool = True,
     reuse_tuned: bool = False,
-    parallelism: int = 8,
     params: model.GbtParams = model.GbtParams(),
     grid: dict | None = None,
 ) -> DataFrame:
@@ -101,25 +101,18 @@ def walk_forward_backtest(
     if tune_first_fold:
         first_train = labelled.where((F.col("fold") == 0) & (F.col("role") == "train")).drop("fold", "role")
         points = model.grid_points(grid or model.GRID, params.seed)
-        results = model.grid_search(tuning_splits(first_train), cols, points, parallelism=parallelism)
+        results = model.grid_search(tuning_splits(first_train), cols, points)
         tuned = model.best_params(results, params.seed)
 
-    def run_fold(f: int) -> DataFrame:
-        train = labelled.where((F.col("fold") == f) & (F.col("role") == "train"))
-        test = labelled.where((F.col("fold") == f) & (F.col("role") == "test"))
-        bounds = train.agg(F.max("timestamp")).first()[0], test.agg(F.min("timestamp")).first()[0]
-        if bounds[0] is not None and bounds[1] is not None and bounds[0] >= bounds[1]:
-            raise ValueError(f"fold {f} would train on a row of its test window")
-        chosen = tuned if (f == 0 or reuse_tuned) else params
-        fitted = model.train_model(train, cols, chosen)
-        fitted.write().save(f"{run_dir}/models/fold={f}")
-        return model.predict(fitted, test).checkpoint(eager=True)
-
-    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        scored = list(pool.map(run_fold, range(plan.folds)))
-    union = scored[0]
-    for s in scored[1:]:
-        union = union.unionByName(s)
+    train, test = (labelled.where(F.col("role") == role) for role in ("train", "test"))
+    ends, starts = train.groupBy("fold").agg(F.max("timestamp").alias("end")), test.groupBy("fold").agg(F.min("timestamp").alias("start"))
+    if not ends.join(starts, "fold").where("end >= start").isEmpty():
+        raise ValueError("a fold would train on a row of its test window")
+    chosen = {f: tuned if f == 0 or reuse_tuned else params for f in range(plan.folds)}
+    models = model.train_models(train, cols, chosen, "fold")
+    saved = [(f, bytearray(m.to_bytes())) for f, m in sorted(models.items())]
+    spark.createDataFrame(saved, "fold int, model binary").write.parquet(f"{run_dir}/models")
+    union = model.predict(models, test.where(F.col("fold").isin(list(models))), key="fold")
     predictions = write_table(evaluation.prediction_table(union), f"{run_dir}/prediction_table")
     summary = evaluation.fold_summary(evaluation.fold_metric_suite(predictions))
     summary.write.parquet(f"{run_dir}/fold_metrics")

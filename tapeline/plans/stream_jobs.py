@@ -26,8 +26,8 @@ from tapeline.sources.tables import (
 from tapeline.streaming import incremental, loads, trades
 from tapeline.streaming.sources import BatchLog, table_stream
 
-TRADE_FILES = "trade_fills*.parquet"
-FEED_FILES = "calendar_feed*.parquet"
+TRADE_FILES = "trade_fills"
+FEED_FILES = "calendar_feed"
 
 
 def fill_stream(spark: SparkSession, data_dir: str) -> DataFrame:

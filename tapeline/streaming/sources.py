@@ -7,22 +7,25 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from tapeline.sources.store import committed_batches, path_exists
+from tapeline.sources.store import _hadoop_fs, committed_batches, path_exists
 
 
 def table_stream(
-    spark: SparkSession, folder: str, pattern: str, schema: T.StructType, files_per_trigger: int = 1
+    spark: SparkSession, folder: str, name: str, schema: T.StructType, files_per_trigger: int = 64
 ) -> DataFrame:
-    """A file stream of the Parquet files in ``folder`` whose names match ``pattern``.
+    """A file stream of the Parquet table ``name`` of a data folder, stored as one file or as a folder of part files.
 
-    Files are taken in arrival order, ``files_per_trigger`` per micro-batch.
+    Files are taken in arrival order, ``files_per_trigger`` per micro-batch.  A
+    folder without the table is an error; files that arrive later under names
+    that start with the table's name are read where the table is a single file.
     """
-    return (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", pattern)
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .parquet(folder)
-    )
+    fs, path, _ = _hadoop_fs(spark, f"{folder.rstrip('/')}/{name}.parquet")
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
+    if fs.exists(path) and fs.getFileStatus(path).isDirectory():
+        return reader.parquet(path.toString())
+    if not fs.globStatus(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder, f"{name}*.parquet")):
+        raise FileNotFoundError(f"{folder} has no table {name}")
+    return reader.option("pathGlobFilter", f"{name}*.parquet").parquet(folder)
 
 
 class BatchLog:

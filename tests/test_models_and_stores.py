@@ -5,7 +5,6 @@ import os
 import tempfile
 
 import pytest
-from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from tapeline.operators import model
@@ -30,9 +29,8 @@ def test_model_learns_a_planted_signal_and_reloads(spark):
     scored = model.predict(fitted, df)
     err = scored.where(F.col("x").isNotNull()).select(F.avg(F.abs(F.col("label") - F.col("predicted_pnl")))).first()[0]
     assert err < 1.5
-    path = tempfile.mkdtemp(prefix="tapeline-model-") + "/m"
-    fitted.write().save(path)
-    again = model.predict(PipelineModel.load(path), df)
+    model.save_model(fitted, spark, "planted")
+    again = model.predict(model.load_model(spark, "planted")[0], df)
     a = {r["id"]: r["predicted_pnl"] for r in scored.collect()}
     b = {r["id"]: r["predicted_pnl"] for r in again.collect()}
     assert a == b
@@ -40,22 +38,35 @@ def test_model_learns_a_planted_signal_and_reloads(spark):
     assert imp[0]["feature"] == "x"
 
 
+def test_a_missing_model_is_an_error(spark):
+    with pytest.raises(FileNotFoundError):
+        model.load_model(spark, "never-saved")
+
+
+def test_each_fold_learns_only_from_its_own_rows(spark):
+    rows = [(fold, float(i % 5), 100.0 * fold + i % 5) for fold in (0, 1) for i in range(200)]
+    df = spark.createDataFrame(rows, "fold int, x double, label double")
+    models = model.train_models(df, ["x"], {0: SMALL, 1: SMALL}, "fold")
+    means = {r["fold"]: r["m"] for r in model.predict(models, df, key="fold").groupBy("fold").agg(F.avg("predicted_pnl").alias("m")).collect()}
+    assert means[0] == pytest.approx(2, abs=0.5) and means[1] == pytest.approx(102, abs=0.5)
+
+
 def test_grid_search_shares_fits_across_tree_counts(spark):
     rows = [(i, i // 4, "train" if i % 4 else "test", float(i % 7), float(i % 3)) for i in range(240)]
     df = spark.createDataFrame(rows, "id long, split int, role string, x double, label double")
     df = df.withColumn("split", F.col("split") % 3)
     pts = model.grid_points({"trees": [2, 4], "depth": [2], "learning_rate": [0.1], "row_sampling": [1.0], "column_sampling": [1.0]})
-    res = {r["trees"]: r for r in model.grid_search(df, ["x"], pts, parallelism=2).collect()}
+    res = {r["trees"]: r for r in model.grid_search(df, ["x"], pts).collect()}
     assert sum(r["is_best"] for r in res.values()) == 1
     # The 2-tree score read from a 4-tree fit equals a separate 2-tree fit.
-    alone = model.grid_search(df, ["x"], pts[:1], parallelism=1).first()
+    alone = model.grid_search(df, ["x"], pts[:1]).first()
     assert alone["mean_mse"] == pytest.approx(res[2]["mean_mse"])
 
 
 def test_walk_forward_trains_only_on_the_past(spark):
     run = new_run_dir(spark, "test-walk-forward")
     grid = {"trees": [2, 3], "depth": [2], "learning_rate": [0.1], "row_sampling": [1.0], "column_sampling": [1.0]}
-    preds = model_jobs.walk_forward_backtest(spark, _data(), run, params=SMALL, grid=grid, parallelism=4)
+    preds = model_jobs.walk_forward_backtest(spark, _data(), run, params=SMALL, grid=grid)
     rows = preds.collect()
     assert rows and all(r["Predicted_PnL"] is not None for r in rows)
     assert preds.columns == ["id", "Timestamp", "Actual_PnL", "Predicted_PnL", "Strategy", "Hour", "Day", "Fold"]
@@ -63,12 +74,6 @@ def test_walk_forward_trains_only_on_the_past(spark):
     assert "MEAN" in {r["fold"] for r in summary.collect()}
 
 
-def test_batch_score_needs_a_saved_model(spark):
-    missing = _data("odd") + "/no-such-folder"
-    with pytest.raises(FileNotFoundError):
-        model_jobs.batch_score_job(spark, missing)
-
-
 def test_calendar_ingest_twice_inserts_nothing(spark):
     data = _data()
     run = new_run_dir(spark, "test-calendar")
@@ -102,3 +107,17 @@ def test_stream_restart_adds_nothing(spark):
     lines2 = table_stream(spark, data, stream_jobs.TRADE_FILES, read_trade_fills(spark, data).schema)
     trade_stream.run_clean_trade_stream(spark, lines2, out)
     assert trade_stream.emitted_bursts(spark, out).count() == n1
+
+
+def test_streams_read_tables_stored_as_folders_of_part_files(spark):
+    folder = tempfile.mkdtemp(prefix="tapeline-parts-")
+    for name in ("trade_fills", "trade_store", "calendar_feed", "calendar_store"):
+        spark.read.parquet(f"{_data()}/{name}.parquet").repartition(3).write.parquet(f"{folder}/{name}.parquet")
+    for job in (stream_jobs.stream_hourly_fill_counts_job, stream_jobs.stream_calendar_ingest_job):
+        want, got = ([tuple(r) for r in job(spark, data).drop("id", "created_at").collect()] for data in (_data(), folder))
+        assert len(got) == len(want) > 0
+    emitted, closed = stream_jobs.cleaned_stream_result(spark, folder, new_run_dir(spark, "test-parts"))
+    # The stream itself must give the bursts; closing adds only those still open.
+    assert emitted.count() > 10 * closed.count() > 0
+    with pytest.raises(FileNotFoundError):
+        table_stream(spark, folder, "no_such_table", read_trade_fills(spark, folder).schema)
