@@ -116,14 +116,11 @@ def span_filter(spans: DataFrame) -> np.ndarray:
     return out
 
 
-def without_sentences(text: str, spans: list[int]) -> str:
-    """The text without the sentences of the spans, given as first and last sentence in turn."""
+def without_sentences(text: str, numbers: np.ndarray) -> str:
+    """The text without the sentences of the given numbers."""
     bounds = sentence_bounds(text)
     gone = np.zeros(len(bounds), dtype=bool)
-    for a, b in zip(spans[::2], spans[1::2]):
-        gone[a : b + 1] = True
-    if not gone.any():
-        return text
+    gone[numbers] = True
     starts = [start for start, _ in bounds] + [len(text)]
     return "".join(text[starts[i] : starts[i + 1]] for i in np.flatnonzero(~gone)).rstrip()
 
@@ -157,20 +154,18 @@ def remove_repeated_passages(documents: DataFrame, sentences: int = 2, words: in
 
     again = texts.mapInPandas(_spans_of(sentences, words, wanted), schema)
     extra = again.join(repeated, "span").where(place != F.col("origin"))
-    cuts = extra.groupBy("doc", "copy").agg(F.flatten(F.collect_set(F.array("first", "last"))).alias("spans"))
+    cuts = extra.groupBy("doc", "copy").agg(F.array_distinct(F.flatten(F.collect_set(F.sequence("first", "last")))).alias("numbers"))
     cuts = spark.read.parquet(write_table(cuts, "repeated-passages"))
     drop_table(spark, repeated_path)
 
+    # Not taken as deterministic, so that a filter on the result doesn't cut every text again.
     cut = F.pandas_udf(
-        lambda texts, spans: pd.Series([t if s is None else without_sentences(t, s) for t, s in zip(texts, spans)]), "string"
-    )
-    size = F.pandas_udf(
-        lambda spans: pd.Series([len({n for a, b in zip(s[::2], s[1::2]) for n in range(a, b + 1)}) for s in spans]), "int"
-    )
-    cuts = cuts.select(F.col("doc").alias("__doc"), F.col("copy").alias("__copy"), F.col("spans").alias("__spans"), size("spans").alias("__size"))
+        lambda texts, numbers: pd.Series([t if n is None else without_sentences(t, n) for t, n in zip(texts, numbers)], dtype=object),
+        "string",
+    ).asNondeterministic()
+    cuts = cuts.select(F.col("doc").alias("__doc"), F.col("copy").alias("__copy"), F.col("numbers").alias("__numbers"))
     joined = documents.join(cuts, (doc == F.col("__doc")) & (F.xxhash64("text") == F.col("__copy")), "left")
-    text = F.when(F.col("__spans").isNotNull(), cut("text", "__spans")).otherwise(F.col("text"))
     return joined.select(
-        *[text.alias("text") if c == "text" else F.col(f"`{c}`") for c in documents.columns],
-        F.coalesce("__size", F.lit(0)).alias("cut_sentences"),
+        *[cut("text", "__numbers").alias("text") if c == "text" else F.col(f"`{c}`") for c in documents.columns],
+        F.coalesce(F.size("__numbers"), F.lit(0)).alias("cut_sentences"),
     )

@@ -20,7 +20,7 @@ GAPS = re.compile(r"[ \n\t\r]+")
 # Stands between words that are encoded in one call; it has a single id.
 SEPARATOR = "~"
 PART_CHARS = 65_536
-REMEMBERED = 1_500_000
+REMEMBERED = 150_000
 
 Part = tuple[np.ndarray, np.ndarray, np.ndarray]
 
@@ -57,8 +57,6 @@ class Encoder:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
         split = [GAPS.split(self._fold(t)) for t in texts]
         fresh = [w for w in set(chain.from_iterable(split)) if w not in self.known]
         plain = [w for w in fresh if SEPARATOR not in w]
@@ -74,7 +72,12 @@ class Encoder:
             if SEPARATOR in word:
                 ids = self.tokenizer.encode(word, add_special_tokens=False).ids
                 self.known[word] = np.array(ids, dtype="<u4").tobytes()
-        return [b"".join(map(self.known.__getitem__, words)) for words in split]
+        packed = [b"".join(map(self.known.__getitem__, words)) for words in split]
+        if len(self.known) > REMEMBERED:
+            # Common words came early and stay; later ones are mostly rare.
+            for word in fresh:
+                del self.known[word]
+        return packed
 
     def _fold(self, text: str) -> str:
         """The text with A-Z lower-cased if the ids don't depend on it, so that fewer words need remembering."""
