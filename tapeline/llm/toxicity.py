@@ -54,10 +54,10 @@ def _count_terms(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for text, label in zip(batch["text"], batch["label"]):
             terms = {t for w in set(LETTERS.findall(text.lower())) for t in word_terms(w)}
             (toxic if label else clean).update(terms)
-    terms = list(toxic)
-    yield pd.DataFrame({"term": terms, "toxic": [toxic[t] for t in terms], "clean": [clean[t] for t in terms]})
-    rest = [t for t in clean if t not in toxic and clean[t] > 1]
-    yield pd.DataFrame({"term": rest, "toxic": [0] * len(rest), "clean": [clean[t] for t in rest]})
+    terms = [*toxic, *(t for t in clean if t not in toxic)]
+    for start in range(0, len(terms), 100_000):
+        part = terms[start : start + 100_000]
+        yield pd.DataFrame({"term": part, "toxic": [toxic[t] for t in part], "clean": [clean[t] for t in part]})
 
 
 def learn_lexicon(sample: DataFrame, max_terms: int = 5_000) -> dict[str, float]:
