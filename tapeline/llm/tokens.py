@@ -20,7 +20,7 @@ GAPS = re.compile(r"[ \n\t\r]+")
 # Stands between words that are encoded in one call; it has a single id.
 SEPARATOR = "~"
 PART_CHARS = 65_536
-REMEMBERED = 150_000
+REMEMBERED = 300_000
 
 Part = tuple[np.ndarray, np.ndarray, np.ndarray]
 
