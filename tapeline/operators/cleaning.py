@@ -45,17 +45,19 @@ def nan_as_null(df: DataFrame, columns: Sequence[str] = ("price", "quantity", "p
     return df.select(*[nan_to_null(c).alias(c) if c in columns else F.col(c) for c in df.columns])
 
 
-def dedup_exact_lines(lines: DataFrame) -> DataFrame:
+def dedup_exact_lines(lines: DataFrame, *also: F.Column) -> DataFrame:
     """One row per group of lines equal in all eight trade fields.
 
     Nulls equal nulls and NaN equals NaN; text compares exactly.  Keeps the
-    smallest ``line_id`` as ``keep_line_id`` and the group size as ``copies``.
+    smallest ``line_id`` as ``keep_line_id`` and the group size as ``copies``,
+    followed by any further aggregates given.
     The grouping aggregates partially before the shuffle, so a line repeated
     very many times costs no more than any other.
     """
-    return lines.groupBy(*TRADE_FIELDS).agg(
-        F.min("line_id").alias("keep_line_id"), F.count(F.lit(1)).alias("copies")
-    ).select("keep_line_id", *TRADE_FIELDS, "copies")
+    unique = lines.groupBy(*TRADE_FIELDS).agg(
+        F.min("line_id").alias("keep_line_id"), F.count(F.lit(1)).alias("copies"), *also
+    )
+    return unique.select("keep_line_id", *[c for c in unique.columns if c != "keep_line_id"])
 
 
 def removed_copies(deduped: DataFrame) -> F.Column:
@@ -160,15 +162,17 @@ def clean_trade_lines(
     gap_ms: int = DEFAULT_BURST_GAP_MS,
     partitions: int | None = None,
     block_rows: int | None = None,
+    also: Sequence[F.Column] = (),
 ) -> DataFrame:
     """Deduplicated, parsed lines that can join a burst, each with its burst number.
 
-    Columns: keep_line_id, the eight trade fields, copies, ``time`` (UTC) and
-    ``burst``.  Lines with null time or a null order key are not included.
+    Columns: keep_line_id, the eight trade fields, copies, the aggregates over
+    repeats given in ``also``, ``time`` (UTC) and ``burst``.  Lines with null
+    time or a null order key are not included.
     """
     if gap_ms <= 0:
         raise ValueError("the burst gap must be positive")
-    deduped = dedup_exact_lines(nan_as_null(lines))
+    deduped = dedup_exact_lines(nan_as_null(lines), *also)
     timed = parse_trade_times(deduped, "time")
     usable = timed.where(F.col("time").isNotNull() & has_order_key())
     return assign_bursts(
@@ -176,9 +180,11 @@ def clean_trade_lines(
     )
 
 
-def bursts_to_trades(burst_lines: DataFrame) -> DataFrame:
+def bursts_to_trades(burst_lines: DataFrame, **also: F.Column) -> DataFrame:
     """One trade per burst: earliest time, mean known price, summed quantity and PnL.
 
+    Further aggregates over a burst's lines may be given by name.
+
     Bursts without a known price are kept here with a null price; use
     ``complete_trades`` to drop them.
     """
@@ -187,6 +193,7 @@ def bursts_to_trades(burst_lines: DataFrame) -> DataFrame:
         F.avg("price").alias("price"),
         F.coalesce(F.sum("quantity"), F.lit(0.0)).alias("quantity"),
         F.coalesce(F.sum("pnl"), F.lit(0.0)).alias("pnl"),
+        *[value.alias(name) for name, value in also.items()],
     ).select(
         "timestamp",
         "direction",
@@ -197,6 +204,7 @@ def bursts_to_trades(burst_lines: DataFrame) -> DataFrame:
         "simulation_id",
         "account",
         F.lit("UTC").alias("timezone"),
+        *also,
     )
 
 
@@ -216,17 +224,12 @@ def clean_trades(
 ) -> DataFrame:
     """Raw trade lines to one clean UTC row per burst, without repeats or incomplete trades.
 
-    ``account`` keeps only that account's trades; bursts are formed first over
-    the whole log, so the result equals filtering the full clean table.  (The
-    account is part of the burst key, so Catalyst may filter earlier with the
-    same result.)
+    ``account`` keeps only that account's trades.  Repeats and bursts never span
+    accounts, so only its lines are read and cleaned.
     """
-    trades = complete_trades(
-        bursts_to_trades(clean_trade_lines(lines, gap_ms, partitions, block_rows))
-    )
     if account is not None:
-        trades = trades.where(F.col("account") == F.lit(account))
-    return trades
+        lines = lines.where(F.col("account") == F.lit(account))
+    return complete_trades(bursts_to_trades(clean_trade_lines(lines, gap_ms, partitions, block_rows)))
 
 
 def rejected_lines(
@@ -235,7 +238,7 @@ def rejected_lines(
     partitions: int | None = None,
     block_rows: int | None = None,
 ) -> DataFrame:
-    """Every line cleaning removes, as (line_id, reason, burst).
+    """Every line cleaning removes: ``line_id``, the eight trade fields, ``reason`` and ``burst``.
 
     Reasons in order: ``duplicate`` (exact repeats), ``null_time``, ``null_key``
     (a null account, simulation, strategy or side) and ``no_price`` (the lines of
@@ -247,23 +250,21 @@ def rejected_lines(
     timed = parse_trade_times(deduped, "time")
     kept_ids = deduped.select(F.col("keep_line_id").alias("line_id"))
     no_burst = F.lit(None).cast("long").alias("burst")
-    dup_lines = prepared.join(kept_ids, "line_id", "left_anti").select(
-        "line_id", F.lit("duplicate").alias("reason"), no_burst
-    )
-    null_time = timed.where(F.col("time").isNull()).select(
-        F.col("keep_line_id").alias("line_id"), F.lit("null_time").alias("reason"), no_burst
-    )
-    null_key = timed.where(F.col("time").isNotNull() & ~has_order_key()).select(
-        F.col("keep_line_id").alias("line_id"), F.lit("null_key").alias("reason"), no_burst
-    )
+
+    def removed(rows: DataFrame, line_id: str, reason: str, burst: F.Column = no_burst) -> DataFrame:
+        return rows.select(F.col(line_id).alias("line_id"), *TRADE_FIELDS, F.lit(reason).alias("reason"), burst)
+
+    dup_lines = removed(prepared.join(kept_ids, "line_id", "left_anti"), "line_id", "duplicate")
+    null_time = removed(timed.where(F.col("time").isNull()), "keep_line_id", "null_time")
+    null_key = removed(timed.where(F.col("time").isNotNull() & ~has_order_key()), "keep_line_id", "null_key")
     usable = timed.where(F.col("time").isNotNull() & has_order_key())
     bursts = assign_bursts(
         usable, BURST_KEYS, "time", ["keep_line_id"], gap_ms * 1000, "burst", partitions, block_rows
     )
     priced = bursts.groupBy("burst").agg(F.count("price").alias("_priced"))
     no_price_bursts = priced.where(F.col("_priced") == 0).select("burst")
-    no_price_lines = bursts.join(no_price_bursts, "burst", "left_semi").select(
-        F.col("keep_line_id").alias("line_id"), F.lit("no_price").alias("reason"), F.col("burst")
+    no_price_lines = removed(
+        bursts.join(no_price_bursts, "burst", "left_semi"), "keep_line_id", "no_price", F.col("burst")
     )
     return dup_lines.unionByName(null_time).unionByName(null_key).unionByName(no_price_lines)
 

@@ -133,6 +133,7 @@ def incremental_trade_load_job(spark: SparkSession, data_dir: str, window_days:
     """Loads the trade log into the store in weekly arrival-time batches; returns what was appended."""
     out = new_run_dir(spark, "incremental_trade_load")
     store = trade_store(spark, data_dir, f"{out}/trade_store")
-    incremental.incremental_trade_load(read_trade_fills(spark, data_dir), store, window_days)
+    held = read_trade_store(spark, data_dir).select(*loads.TRADE_STORE_KEY).distinct()
+    incremental.incremental_trade_load(read_trade_fills(spark, data_dir), store, held, window_days)
     appended = BatchLog(spark, store.batches_dir).read(store.schema)
     return appended.select("id", *NEW_TRADE_COLUMNS, "created_at")

@@ -100,8 +100,10 @@ class StoredTable:
         return target
 
     def has_batch(self, batch_name: str) -> bool:
-        prefix = f"{self.batches_dir}/{batch_name}"
-        return any(b == prefix or b.startswith(prefix + "-retry-") for b in committed_batches(self.spark, self.batches_dir))
+        """Whether a batch of that name has committed, at its first attempt or a later one."""
+        # Listed paths carry the file system's scheme, so only the folder names are compared.
+        names = [b.rsplit("/", 1)[-1] for b in committed_batches(self.spark, self.batches_dir)]
+        return any(n == batch_name or n.startswith(f"{batch_name}-retry-") for n in names)
 
     def row_count(self) -> int:
         return self.read().count()

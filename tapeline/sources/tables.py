@@ -137,7 +137,8 @@ def read_trade_csv(spark: SparkSession, path: str) -> DataFrame:
 
     Everything is read as text and bound by header name, so column order is
     free and extra columns are ignored; the eight trade fields are required.
-    Usual null words become null before numbers are cast.
+    Usual null words become null before numbers are cast.  Lines of files
+    without a ``line_id`` are numbered, so that they can be cleaned like others.
     """
     raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
     missing = [c for c in TRADE_FIELDS if c not in raw.columns]
@@ -155,7 +156,7 @@ def read_trade_csv(spark: SparkSession, path: str) -> DataFrame:
             (F.col(c).try_cast("double") if c in numeric else F.col(c)).alias(c)
             for c in TRADE_FIELDS
         ],
-        *([F.col("line_id").cast("long")] if "line_id" in cleaned.columns else []),
+        F.col("line_id").cast("long") if "line_id" in cleaned.columns else F.monotonically_increasing_id().alias("line_id"),
     )
     return out
 

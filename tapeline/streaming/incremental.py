@@ -1,10 +1,12 @@
 """Incremental loading of the trade log in arrival-time batches.
 
-The log is cut into windows of arrival time.  Each window's lines are
-cleaned and the trades the store lacks are appended as one batch named after
-the window.  A window whose batch has committed is skipped, so a stopped load
-resumes at the first window that did not commit.  Fills of one burst that
-arrive in two windows are cleaned in the window each arrives in.
+The log is cut into windows of arrival time, and the trades of each window are
+appended to the store as one batch named after it.  A trade belongs to the
+window in which the first of its fills arrived.  Fills and re-sent lines may
+arrive months later, so trades are formed from the whole log, once per run;
+later arrivals then complete a trade instead of making a second one.  A window
+whose batch has committed is skipped, so a stopped load resumes at the first
+window that did not commit.
 """
 
 from __future__ import annotations
@@ -12,46 +14,60 @@ from __future__ import annotations
 import datetime as dt
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapeline.functions.times import MICROS_PER_DAY
 from tapeline.operators import cleaning
-from tapeline.operators.calendar import with_new_ids
+from tapeline.session import drop_table, write_table
 from tapeline.sources.store import StoredTable
+from tapeline.streaming.loads import load_trades_batch
 
 log = logging.getLogger(__name__)
-TRADE_STORE_KEY = ["timestamp", "account", "simulation_id", "strategy_permutation"]
 
 
-def arrival_windows(lines: DataFrame, window_days: int) -> list[int]:
-    """Window numbers (arrival micros // window) that hold lines, in order; one per window."""
-    width = window_days * MICROS_PER_DAY
-    rows = lines.select(F.floor(F.unix_micros("ingested_at") / F.lit(width)).alias("w")).distinct().collect()
-    return sorted(int(r["w"]) for r in rows)
+def arrival_window(arrived: str, window_days: int) -> Column:
+    """Number of the window an arrival time falls in; lines without one count as the earliest."""
+    micros = F.coalesce(F.unix_micros(arrived), F.lit(0))
+    return F.floor(micros / F.lit(window_days * MICROS_PER_DAY)).cast("long")
+
+
+def batch_name(window: int, window_days: int) -> str:
+    start = dt.datetime.fromtimestamp(window * window_days * MICROS_PER_DAY / 1e6, dt.timezone.utc)
+    return f"arrival-{start:%Y%m%d}"
 
 
 def incremental_trade_load(
-    lines: DataFrame, store: StoredTable, window_days: int = 7, gap_ms: int = cleaning.DEFAULT_BURST_GAP_MS
+    lines: DataFrame,
+    store: StoredTable,
+    held_keys: DataFrame,
+    window_days: int = 7,
+    gap_ms: int = cleaning.DEFAULT_BURST_GAP_MS,
+    newest_is_complete: bool = True,
 ) -> list[str]:
-    """Loads every arrival window not yet committed; returns the batch names written."""
-    width = window_days * MICROS_PER_DAY
-    written = []
-    for w in arrival_windows(lines, window_days):
-        start = dt.datetime.fromtimestamp(w * width / 1e6, dt.timezone.utc)
-        name = f"arrival-{start:%Y%m%d}"
-        if store.has_batch(name):
-            continue
-        arrived = lines.where(F.floor(F.unix_micros("ingested_at") / F.lit(width)) == F.lit(w))
-        trades = cleaning.clean_trades(arrived, gap_ms)
-        stored = store.read()
-        held = stored.select(*TRADE_STORE_KEY).distinct()
-        fresh = trades.join(held, TRADE_STORE_KEY, "left_anti")
-        max_id = stored.agg(F.max("id")).first()[0] or 0
-        rows = with_new_ids(
-            fresh, max_id, ["timestamp", "account", "simulation_id", "strategy_permutation", "direction"]
-        ).withColumn("created_at", F.current_timestamp())
-        store.append(rows, name)
-        written.append(name)
+    """Loads every arrival window not yet committed; returns the batch names written.
+
+    ``held_keys`` are the keys of trades that the store got from elsewhere; they
+    are not loaded again.  While the log still grows, pass
+    ``newest_is_complete=False``: the newest window then waits for a later run,
+    when its lines have all arrived.  A fill that arrives after its trade's
+    window was loaded leaves the stored trade as it is.
+    """
+    found = lines.select(arrival_window("ingested_at", window_days).alias("w")).distinct().collect()
+    windows = sorted(r["w"] for r in found)
+    if not newest_is_complete:
+        windows = windows[:-1]
+    pending = [w for w in windows if not store.has_batch(batch_name(w, window_days))]
+    if not pending:
+        return []
+    fills = cleaning.clean_trade_lines(lines, gap_ms, also=[F.min("ingested_at").alias("arrived")])
+    trades = cleaning.complete_trades(cleaning.bursts_to_trades(fills, arrived=F.min("arrived")))
+    trades = trades.withColumn("window", arrival_window("arrived", window_days)).drop("arrived")
+    path = write_table(trades.where(F.col("window").isin(pending)), "arrived-trades")
+    for window in pending:
+        name = batch_name(window, window_days)
+        arrived = lines.sparkSession.read.parquet(path).where(F.col("window") == window).drop("window")
+        load_trades_batch(arrived, store, held_keys, name)
         log.info("loaded arrival window %s", name)
-    return written
+    drop_table(lines.sparkSession, path)
+    return [batch_name(w, window_days) for w in pending]

@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 
 from tapeline.operators import asof, cleaning, evaluation, features, folds, metrics, ordered
 from tapeline.operators.encoding import align_features, indicator_names, one_hot
+from tapeline.sources.store import StoredTable
+from tapeline.sources.tables import TRADE_STORE_SCHEMA, read_trade_csv
+from tapeline.streaming.incremental import incremental_trade_load
+from tapeline.streaming.loads import TRADE_STORE_KEY
 
 T0 = dt.datetime(2024, 1, 15, 10, 0, 0)
 
@@ -86,6 +90,47 @@ def test_clean_trades_cases(spark):
     ]
     counts = {r["reason"]: r["count"] for r in cleaning.cleaning_rejects(lines)[0].collect()}
     assert counts == {"duplicate": 1, "null_time": 1, "null_key": 1, "no_price": 1}
+    rejected = {r["reason"]: (r["line_id"], r["quantity"], r["account"]) for r in cleaning.rejected_lines(lines).collect()}
+    assert rejected == {
+        "duplicate": (3, 10.0, "acc"), "null_time": (6, 1.0, "acc"), "null_key": (5, 1.0, None), "no_price": (7, 1.0, "acc"),
+    }
+    assert cleaning.clean_trades(lines, account="acc").count() == 3
+    assert cleaning.clean_trades(lines, account="other").count() == 0
+
+
+def test_trade_files_without_line_numbers_can_be_cleaned(spark, tmp_path):
+    fill = "2024-01-15T10:00:00{}+00:00,buy,{},1,2,s1,sim,acc"
+    lines = [fill.format("", 100), fill.format("", 100), fill.format(".400", 102), fill.format(".950", 90)]
+    header = "timestamp,direction,price,quantity,pnl,strategy_permutation,simulation_id,account"
+    (tmp_path / "fills.csv").write_text("\n".join([header, *lines]))
+    got = cleaning.clean_trades(read_trade_csv(spark, str(tmp_path))).collect()
+    assert sorted((r["price"], r["quantity"], r["pnl"]) for r in got) == [(90.0, 1.0, 2.0), (101.0, 2.0, 4.0)]
+
+
+def test_trades_split_over_arrival_windows_load_once(spark, tmp_path):
+    fill = ("buy", 100.0, 1.0, 5.0, "s1", "sim", "acc")
+    later = [T0 + dt.timedelta(days=7 * n) for n in range(4)]
+    rows = [
+        # One burst whose second fill arrives a week later, and a repeat of that fill two weeks later.
+        ("2024-01-15 10:00:00.000+00:00", *fill, later[0]),
+        ("2024-01-15 10:00:00.300+00:00", *fill, later[1]),
+        ("2024-01-15 10:00:00.300+00:00", *fill, later[2]),
+        ("2024-01-15 12:00:00+00:00", *fill, later[1]),
+        ("2024-01-15 13:00:00+00:00", *fill, None),
+        ("2024-01-15 14:00:00+00:00", *fill, later[3]),
+    ]
+    schema = _fill_lines(spark, []).schema
+    lines = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], schema)
+    store = StoredTable(spark, TRADE_STORE_SCHEMA, None, str(tmp_path / "batches"))
+    held = store.read().select(*TRADE_STORE_KEY)
+    first = incremental_trade_load(lines, store, held, newest_is_complete=False)
+    assert len(first) == 4 and store.row_count() == 3
+    assert len(incremental_trade_load(lines, store, held)) == 1
+    assert incremental_trade_load(lines, store, held) == []
+    columns = ["timestamp", "price", "quantity", "pnl"]
+    want = cleaning.clean_trades(lines).select(*columns).collect()
+    assert sorted(store.read().select(*columns).collect()) == sorted(want) and len(want) == 4
+    assert store.read().select("id").distinct().count() == 4
 
 
 def _events(spark, rows):
