@@ -12,21 +12,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapeline.functions.numbers import nan_to_null
 from tapeline.functions.times import MICROS_PER_SECOND, parse_utc_instant_or_fail, utc_date
-from tapeline.operators.ordered import (
-    auto_block_rows,
-    block_window,
-    positions,
-    running_totals,
-    with_neighbors,
-)
 from tapeline.sources.tables import BURST_KEYS, TRADE_FIELDS
 
 DEFAULT_BURST_GAP_MS = 500
+# Bursts are formed within stretches of this length, then joined across their edges.
+SLOT_MICROS = 3600 * MICROS_PER_SECOND
 CLEAN_TRADE_COLUMNS = [
     "timestamp",
     "direction",
@@ -81,73 +76,63 @@ def drop_incomplete_trades(lines: DataFrame) -> DataFrame:
     )
 
 
-def assign_bursts(
-    rows: DataFrame,
-    keys: Sequence[str],
-    time_col: str,
-    tie: Sequence[str],
-    gap_us: int,
-    out: str = "burst",
-    partitions: int | None = None,
-    block_rows: int | None = None,
-) -> DataFrame:
-    """Numbers gap sessions: per key, in time order, a row more than ``gap_us``
-    after the previous row of its key starts a new burst; chains are unlimited.
-
-    Rows are ordered by (keys, time, tie) on one distributed timeline.  A row
-    starts a burst when the previous row has another key or lies more than the
-    gap before it; the burst number is the running count of starts.  A very
-    busy key is spread over many range partitions instead of one task.
+def _merge_stretches(rows: DataFrame, start: str, end: str, gap_us: int, aggregates: Sequence[F.Column]) -> DataFrame:
+    """Rows of one key and slot, aggregated over each stretch without a gap of more than ``gap_us``."""
+    order = Window.partitionBy(*BURST_KEYS, "_slot").orderBy(start)
+    quiet = F.unix_micros(start) - F.unix_micros(F.lag(end).over(order))
+    flagged = rows.withColumn("_new", F.when(quiet <= gap_us, 0).otherwise(1))
+    numbered = flagged.withColumn("_burst", F.sum("_new").over(order))
+    return numbered.groupBy(*BURST_KEYS, "_slot", "_burst").agg(*aggregates).drop("_burst")
+
+
+def merge_fills(fills: DataFrame, gap_ms: int, smallest: Sequence[str] = ()) -> DataFrame:
+    """One row per burst: per key, in time order, a fill more than the gap after the one before starts a new burst.
+
+    ``fills`` has the burst keys and ``time``, none of them null.  Returns the
+    keys, ``start``, ``last`` (times of the first and last fill), ``lines``, the
+    mean known ``price``, the sums of known ``quantity`` and ``pnl`` (0 if none)
+    and the smallest value of each column in ``smallest``.
+
+    Fills are merged within each clock hour first, so a busy key is spread over
+    many tasks.  Only the first and last burst of an hour can continue into
+    another one; these alone meet in one group per key.
     """
-    keyed = rows.withColumn("_t_us", F.unix_micros(F.col(time_col)))
-    ranked, n = positions(keyed, [*keys, "_t_us", *tie], "_bpos", partitions)
-    block_rows = block_rows or auto_block_rows(rows.sparkSession, n, 1)
-    nb = with_neighbors(ranked, "_bpos", before=1, block_rows=block_rows)
-    w = block_window("_bpos")
-    key_struct = F.struct(*[F.col(k) for k in keys])
-    prev_key = F.lag(key_struct, 1).over(w)
-    prev_t = F.lag("_t_us", 1).over(w)
-    starts = (
-        nb.withColumn(
-            "_start",
-            F.when(
-                prev_t.isNull() | ~key_struct.eqNullSafe(prev_key) | ((F.col("_t_us") - prev_t) > gap_us),
-                F.lit(1),
-            ).otherwise(F.lit(0)),
-        )
-        .where("_home")
-        .drop("_home")
+    if gap_ms <= 0:
+        raise ValueError("the burst gap must be positive")
+    gap_us = gap_ms * 1000
+    sums = ["lines", "price_sum", "prices", "quantity", "pnl"]
+    timed = fills.withColumn("_slot", F.floor(F.unix_micros("time") / F.lit(SLOT_MICROS)))
+    parts = _merge_stretches(
+        timed, "time", "time", gap_us,
+        [F.min("time").alias("start"), F.max("time").alias("last"), F.count(F.lit(1)).alias("lines"),
+         F.sum("price").alias("price_sum"), F.count("price").alias("prices"), F.sum("quantity").alias("quantity"),
+         F.sum("pnl").alias("pnl"), *[F.min(c).alias(c) for c in smallest]],
+    )
+    hour = Window.partitionBy(*BURST_KEYS, "_slot")
+    at_edge = (F.col("start") == F.min("start").over(hour)) | (F.col("start") == F.max("start").over(hour))
+    parts = parts.withColumn("_edge", at_edge).withColumn("_slot", F.when(~F.col("_edge"), F.col("_slot"))).drop("_edge")
+    bursts = _merge_stretches(
+        parts, "start", "last", gap_us,
+        [F.min("start").alias("start"), F.max("last").alias("last"), *[F.sum(c).alias(c) for c in sums],
+         *[F.min(c).alias(c) for c in smallest]],
+    )
+    return bursts.select(
+        *BURST_KEYS, "start", "last", "lines", F.try_divide("price_sum", "prices").alias("price"),
+        *[F.coalesce(c, F.lit(0.0)).alias(c) for c in ("quantity", "pnl")], *smallest,
     )
-    numbered = running_totals(starts, "_bpos", {out: F.col("_start")}, block_rows=block_rows)
-    return numbered.drop("_start", "_blk", "_bpos", "_t_us")
 
 
-def merge_bursts(
-    lines: DataFrame,
-    gap_ms: int = 30 * 60 * 1000,
-    partitions: int | None = None,
-    block_rows: int | None = None,
-) -> DataFrame:
+def merge_bursts(lines: DataFrame, gap_ms: int = 30 * 60 * 1000) -> DataFrame:
     """Merges follow-on fills of one (account, simulation, strategy, side) into bursts.
 
     Input is every raw line, with no repeat removal.  Lines without a time or
     with a null key are left out.  Per burst: earliest time, line count, mean of
     known prices, sum of known quantities (0 if none) and of known PnL (0 if none).
     """
-    if gap_ms <= 0:
-        raise ValueError("the burst gap must be positive")
-    timed = nan_as_null(parse_trade_times(lines, "_time"))
-    usable = timed.where(F.col("_time").isNotNull() & has_order_key()).select(*BURST_KEYS, "_time", "line_id", "price", "quantity", "pnl")
-    bursts = assign_bursts(
-        usable, BURST_KEYS, "_time", ["line_id"], gap_ms * 1000, "_burst", partitions, block_rows
+    timed = nan_as_null(parse_trade_times(lines, "time"))
+    return merge_fills(usable_fills(timed), gap_ms).select(
+        *BURST_KEYS, F.col("start").alias("start_time"), "lines", "price", "quantity", "pnl"
     )
-    return bursts.groupBy(*BURST_KEYS, "_burst").agg(
-        F.min("_time").alias("start_time"),
-        F.count(F.lit(1)).alias("lines"),
-        F.avg("price").alias("price"),
-        F.coalesce(F.sum("quantity"), F.lit(0.0)).alias("quantity"),
-        F.coalesce(F.sum("pnl"), F.lit(0.0)).alias("pnl"),
-    ).drop("_burst")
 
 
 def has_order_key() -> F.Column:
@@ -157,55 +142,29 @@ def has_order_key() -> F.Column:
     return cond
 
 
-def clean_trade_lines(
-    lines: DataFrame,
-    gap_ms: int = DEFAULT_BURST_GAP_MS,
-    partitions: int | None = None,
-    block_rows: int | None = None,
-    also: Sequence[F.Column] = (),
-) -> DataFrame:
-    """Deduplicated, parsed lines that can join a burst, each with its burst number.
+def usable_fills(timed: DataFrame) -> DataFrame:
+    """Lines that can join a burst: those with a ``time`` and all burst keys."""
+    return timed.where(F.col("time").isNotNull() & has_order_key())
 
-    Columns: keep_line_id, the eight trade fields, copies, the aggregates over
-    repeats given in ``also``, ``time`` (UTC) and ``burst``.  Lines with null
-    time or a null order key are not included.
-    """
-    if gap_ms <= 0:
-        raise ValueError("the burst gap must be positive")
-    deduped = dedup_exact_lines(nan_as_null(lines), *also)
-    timed = parse_trade_times(deduped, "time")
-    usable = timed.where(F.col("time").isNotNull() & has_order_key())
-    return assign_bursts(
-        usable, BURST_KEYS, "time", ["keep_line_id"], gap_ms * 1000, "burst", partitions, block_rows
-    )
 
+def clean_bursts(lines: DataFrame, gap_ms: int = DEFAULT_BURST_GAP_MS, smallest: Sequence[str] = ()) -> DataFrame:
+    """Bursts of the raw lines without exact repeats (see ``merge_fills``).
+
+    ``smallest`` names further columns of the lines whose smallest value over a
+    burst's lines, repeats included, is kept.
+    """
+    deduped = dedup_exact_lines(nan_as_null(lines), *[F.min(c).alias(c) for c in smallest])
+    return merge_fills(usable_fills(parse_trade_times(deduped, "time")), gap_ms, smallest)
 
-def bursts_to_trades(burst_lines: DataFrame, **also: F.Column) -> DataFrame:
-    """One trade per burst: earliest time, mean known price, summed quantity and PnL.
 
-    Further aggregates over a burst's lines may be given by name.
+def bursts_to_trades(bursts: DataFrame, *also: str) -> DataFrame:
+    """One trade per burst at its earliest time, with any further burst columns named.
 
     Bursts without a known price are kept here with a null price; use
     ``complete_trades`` to drop them.
     """
-    return burst_lines.groupBy(*BURST_KEYS, "burst").agg(
-        F.min("time").alias("timestamp"),
-        F.avg("price").alias("price"),
-        F.coalesce(F.sum("quantity"), F.lit(0.0)).alias("quantity"),
-        F.coalesce(F.sum("pnl"), F.lit(0.0)).alias("pnl"),
-        *[value.alias(name) for name, value in also.items()],
-    ).select(
-        "timestamp",
-        "direction",
-        "price",
-        "quantity",
-        "pnl",
-        "strategy_permutation",
-        "simulation_id",
-        "account",
-        F.lit("UTC").alias("timezone"),
-        *also,
-    )
+    trades = bursts.withColumn("timestamp", F.col("start")).withColumn("timezone", F.lit("UTC"))
+    return trades.select(*CLEAN_TRADE_COLUMNS, *also)
 
 
 def complete_trades(trades: DataFrame) -> DataFrame:
@@ -215,13 +174,7 @@ def complete_trades(trades: DataFrame) -> DataFrame:
     )
 
 
-def clean_trades(
-    lines: DataFrame,
-    gap_ms: int = DEFAULT_BURST_GAP_MS,
-    account: str | None = None,
-    partitions: int | None = None,
-    block_rows: int | None = None,
-) -> DataFrame:
+def clean_trades(lines: DataFrame, gap_ms: int = DEFAULT_BURST_GAP_MS, account: str | None = None) -> DataFrame:
     """Raw trade lines to one clean UTC row per burst, without repeats or incomplete trades.
 
     ``account`` keeps only that account's trades.  Repeats and bursts never span
@@ -229,44 +182,39 @@ def clean_trades(
     """
     if account is not None:
         lines = lines.where(F.col("account") == F.lit(account))
-    return complete_trades(bursts_to_trades(clean_trade_lines(lines, gap_ms, partitions, block_rows)))
+    return complete_trades(bursts_to_trades(clean_bursts(lines, gap_ms)))
 
 
-def rejected_lines(
-    lines: DataFrame,
-    gap_ms: int = DEFAULT_BURST_GAP_MS,
-    partitions: int | None = None,
-    block_rows: int | None = None,
-) -> DataFrame:
+def rejected_lines(lines: DataFrame, gap_ms: int = DEFAULT_BURST_GAP_MS) -> DataFrame:
     """Every line cleaning removes: ``line_id``, the eight trade fields, ``reason`` and ``burst``.
 
     Reasons in order: ``duplicate`` (exact repeats), ``null_time``, ``null_key``
     (a null account, simulation, strategy or side) and ``no_price`` (the lines of
-    bursts without a known price).  ``burst`` numbers the burst of a
-    ``no_price`` line and is null for the other reasons.
+    bursts without a known price).  ``burst`` is the smallest line id in the burst
+    of a ``no_price`` line and is null for the other reasons.
     """
     prepared = nan_as_null(lines)
     deduped = dedup_exact_lines(prepared)
-    timed = parse_trade_times(deduped, "time")
-    kept_ids = deduped.select(F.col("keep_line_id").alias("line_id"))
+    timed = parse_trade_times(deduped, "time").withColumnRenamed("keep_line_id", "line_id")
     no_burst = F.lit(None).cast("long").alias("burst")
-
-    def removed(rows: DataFrame, line_id: str, reason: str, burst: F.Column = no_burst) -> DataFrame:
-        return rows.select(F.col(line_id).alias("line_id"), *TRADE_FIELDS, F.lit(reason).alias("reason"), burst)
-
-    dup_lines = removed(prepared.join(kept_ids, "line_id", "left_anti"), "line_id", "duplicate")
-    null_time = removed(timed.where(F.col("time").isNull()), "keep_line_id", "null_time")
-    null_key = removed(timed.where(F.col("time").isNotNull() & ~has_order_key()), "keep_line_id", "null_key")
-    usable = timed.where(F.col("time").isNotNull() & has_order_key())
-    bursts = assign_bursts(
-        usable, BURST_KEYS, "time", ["keep_line_id"], gap_ms * 1000, "burst", partitions, block_rows
-    )
-    priced = bursts.groupBy("burst").agg(F.count("price").alias("_priced"))
-    no_price_bursts = priced.where(F.col("_priced") == 0).select("burst")
-    no_price_lines = removed(
-        bursts.join(no_price_bursts, "burst", "left_semi"), "keep_line_id", "no_price", F.col("burst")
+    columns = ["line_id", *TRADE_FIELDS]
+
+    repeats = prepared.join(timed.select("line_id"), "line_id", "left_anti")
+    repeats = repeats.select(*columns, F.lit("duplicate").alias("reason"), no_burst)
+    reason = F.when(F.col("time").isNull(), "null_time").otherwise("null_key").alias("reason")
+    unusable = timed.where(F.col("time").isNull() | ~has_order_key()).select(*columns, reason, no_burst)
+
+    # Lines of a burst without a price have none themselves, so only such lines look for their burst, hour by hour.
+    bursts = merge_fills(usable_fills(timed), gap_ms, ["line_id"]).where(F.col("price").isNull())
+    first, last = (F.floor(F.unix_micros(c) / F.lit(SLOT_MICROS)) for c in ("start", "last"))
+    bursts = bursts.select(
+        *BURST_KEYS, "start", "last", F.col("line_id").alias("burst"), F.explode(F.sequence(first, last)).alias("_slot")
     )
-    return dup_lines.unionByName(null_time).unionByName(null_key).unionByName(no_price_lines)
+    unpriced = usable_fills(timed).where(F.col("price").isNull())
+    unpriced = unpriced.withColumn("_slot", F.floor(F.unix_micros("time") / F.lit(SLOT_MICROS)))
+    unpriced = unpriced.join(bursts, [*BURST_KEYS, "_slot"]).where(F.col("time").between(F.col("start"), F.col("last")))
+    unpriced = unpriced.select(*columns, F.lit("no_price").alias("reason"), "burst")
+    return repeats.unionByName(unusable).unionByName(unpriced)
 
 
 # Reject reasons in the order cleaning applies them.
@@ -294,18 +242,13 @@ def reject_counts(rejected: DataFrame) -> DataFrame:
     )
 
 
-def cleaning_rejects(
-    lines: DataFrame,
-    gap_ms: int = DEFAULT_BURST_GAP_MS,
-    partitions: int | None = None,
-    block_rows: int | None = None,
-) -> tuple[DataFrame, DataFrame]:
+def cleaning_rejects(lines: DataFrame, gap_ms: int = DEFAULT_BURST_GAP_MS) -> tuple[DataFrame, DataFrame]:
     """What cleaning removes: (counts per reason, rejected lines with their reason and burst).
 
     The counts are computed from the rejected lines; a job that keeps the lines
     should write them once and count the written table (see ``reject_counts``).
     """
-    rejected = rejected_lines(lines, gap_ms, partitions, block_rows)
+    rejected = rejected_lines(lines, gap_ms)
     return reject_counts(rejected), rejected
 
 

@@ -122,11 +122,8 @@ def clean_trades_job(spark: SparkSession, data_dir: str) -> DataFrame:
     prepared = cleaning.nan_as_null(lines)
     deduped = cleaning.dedup_exact_lines(prepared)
     deduped = deduped.observe(deduped_obs, cleaning.removed_copies(deduped).alias("removed"))
-    timed = cleaning.parse_trade_times(deduped, "time")
-    usable = timed.where(F.col("time").isNotNull() & cleaning.has_order_key())
-    bursts = cleaning.assign_bursts(
-        usable, cleaning.BURST_KEYS, "time", ["keep_line_id"], cleaning.DEFAULT_BURST_GAP_MS * 1000
-    )
+    fills = cleaning.usable_fills(cleaning.parse_trade_times(deduped, "time"))
+    bursts = cleaning.merge_fills(fills, cleaning.DEFAULT_BURST_GAP_MS)
     all_trades = cleaning.bursts_to_trades(bursts).observe(
         burst_obs,
         F.count(F.lit(1)).alias("bursts"),
@@ -181,23 +178,20 @@ UNION ALL SELECT 'no_price', (SELECT count(*) FROM bursts WHERE price IS NULL)
 """
 
 
-def burst_size_profile(burst_lines: DataFrame) -> DataFrame:
+def burst_size_profile(bursts: DataFrame) -> DataFrame:
     """Per account: bursts, fills per burst (mean and max) and the longest burst in seconds."""
-    per_burst = burst_lines.groupBy("account", "burst").agg(
-        F.count(F.lit(1)).alias("fills"),
-        ((F.unix_micros(F.max("time")) - F.unix_micros(F.min("time"))) / F.lit(1e6)).alias("seconds"),
-    )
-    return per_burst.groupBy("account").agg(
+    seconds = (F.unix_micros("last") - F.unix_micros("start")) / F.lit(1e6)
+    return bursts.groupBy("account").agg(
         F.count(F.lit(1)).alias("bursts"),
-        F.avg("fills").alias("mean_fills"),
-        F.max("fills").cast("long").alias("max_fills"),
-        F.max("seconds").alias("max_seconds"),
+        F.avg("lines").alias("mean_fills"),
+        F.max("lines").alias("max_fills"),
+        F.max(seconds).alias("max_seconds"),
     )
 
 
 def burst_size_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many unique fills make up the 500 ms bursts of each account, to judge the burst gap."""
-    return burst_size_profile(cleaning.clean_trade_lines(read_trade_fills(spark, data_dir)))
+    return burst_size_profile(cleaning.clean_bursts(read_trade_fills(spark, data_dir)))
 
 
 BURST_SIZE_PROFILE_SQL = (

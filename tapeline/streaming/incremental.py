@@ -60,9 +60,9 @@ def incremental_trade_load(
     pending = [w for w in windows if not store.has_batch(batch_name(w, window_days))]
     if not pending:
         return []
-    fills = cleaning.clean_trade_lines(lines, gap_ms, also=[F.min("ingested_at").alias("arrived")])
-    trades = cleaning.complete_trades(cleaning.bursts_to_trades(fills, arrived=F.min("arrived")))
-    trades = trades.withColumn("window", arrival_window("arrived", window_days)).drop("arrived")
+    bursts = cleaning.clean_bursts(lines, gap_ms, ["ingested_at"])
+    trades = cleaning.complete_trades(cleaning.bursts_to_trades(bursts, "ingested_at"))
+    trades = trades.withColumn("window", arrival_window("ingested_at", window_days)).drop("ingested_at")
     path = write_table(trades.where(F.col("window").isin(pending)), "arrived-trades")
     for window in pending:
         name = batch_name(window, window_days)

@@ -44,15 +44,35 @@ def test_running_totals_carry_across_blocks(spark):
     assert {r["p"]: r["cum"] for r in got} == want
 
 
-def test_bursts_chain_and_exact_gap(spark):
-    # One key at 0, 500, 1000 and 1500.001 ms: bursts of 3 rows and 1 row.
-    rows = [(i, "a", "s", "st", "buy", ts(ms=m)) for i, m in enumerate([0, 500, 1000, 1500.001])]
-    df = spark.createDataFrame(
-        rows, "line_id long, account string, simulation_id string, strategy_permutation string, direction string, time timestamp"
-    )
-    got = cleaning.assign_bursts(df, cleaning.BURST_KEYS, "time", ["line_id"], 500_000, block_rows=2)
-    sizes = sorted(r["count"] for r in got.groupBy("burst").count().collect())
-    assert sizes == [1, 3]
+HOUR_MS = 3_600_000
+
+
+@pytest.mark.parametrize(
+    "times,want",
+    [
+        ([0, 500, 1000, 1500.001], [1, 3]),
+        # Over the edge of an hour, exactly the gap apart and just over it.
+        ([HOUR_MS - 400, HOUR_MS + 100, HOUR_MS + 600], [3]),
+        ([HOUR_MS - 400, HOUR_MS + 100.001], [1, 1]),
+        # Several bursts in one hour, of which only the last continues.
+        ([0, 5000, HOUR_MS - 900, HOUR_MS - 450, HOUR_MS, HOUR_MS + 9000], [1, 1, 1, 3]),
+    ],
+)
+def test_bursts_chain_and_exact_gap(spark, times, want):
+    rows = [("a", "s", "st", "buy", ts(ms=m), None, 1.0, None) for m in times]
+    schema = "account string, simulation_id string, strategy_permutation string, direction string, time timestamp"
+    fills = spark.createDataFrame(rows, f"{schema}, price double, quantity double, pnl double")
+    got = cleaning.merge_fills(fills, 500).collect()
+    assert sorted(r["lines"] for r in got) == want
+    assert all(r["price"] is None and r["quantity"] == r["lines"] and r["pnl"] == 0 for r in got)
+
+
+def test_a_burst_can_outlast_an_hour(spark):
+    rows = [("a", "s", "st", "buy", ts(minutes=20 * n), 2.0, 1.0, 1.0) for n in range(10)]
+    schema = "account string, simulation_id string, strategy_permutation string, direction string, time timestamp"
+    fills = spark.createDataFrame(rows, f"{schema}, price double, quantity double, pnl double")
+    (got,) = cleaning.merge_fills(fills, 20 * 60 * 1000).collect()
+    assert (got["start"], got["last"], got["lines"], got["price"]) == (ts(), ts(minutes=180), 10, 2.0)
 
 
 def _fill_lines(spark, rows):
