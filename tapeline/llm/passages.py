@@ -8,6 +8,7 @@ from functools import cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +26,7 @@ SENTENCE_END = re.compile(
 LONG_SENTENCE = 200
 WORD = re.compile(r"\S+\s*")
 FILTER_BITS = 1 << 27
+SPAN_COLUMNS = {"span": pa.int64(), "doc": pa.int64(), "copy": pa.int64(), "first": pa.int32(), "last": pa.int32()}
 BASE = 0x9E3779B97F4A7C15
 
 
@@ -88,11 +90,12 @@ def sentence_spans(text: str, sentences: int, words: int) -> tuple[np.ndarray, n
 
 
 def _spans_of(sentences: int, words: int, wanted: np.ndarray | None = None):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, len(batch), 500):
-                part = batch.iloc[start : start + 500]
-                found = [sentence_spans(text, sentences, words) for text in part["text"]]
+            # Small slices, so that only a few texts exist as Python strings at a time.
+            for start in range(0, batch.num_rows, 500):
+                part = batch.slice(start, 500)
+                found = [sentence_spans(text, sentences, words) for text in part["text"].to_pylist()]
                 sizes = [len(spans) for spans, _, _ in found]
                 span, first, last = (np.concatenate(c) for c in zip(*found))
                 doc, copy = np.repeat(part["doc"].to_numpy(), sizes), np.repeat(part["copy"].to_numpy(), sizes)
@@ -101,7 +104,8 @@ def _spans_of(sentences: int, words: int, wanted: np.ndarray | None = None):
                     bit = span & (FILTER_BITS - 1)
                     keep = (wanted[bit >> 3] >> (bit & 7)) & 1 == 1
                     out = {name: values[keep] for name, values in out.items()}
-                yield pd.DataFrame(out)
+                columns = [pa.array(out[name], kind) for name, kind in SPAN_COLUMNS.items()]
+                yield pa.RecordBatch.from_arrays(columns, list(SPAN_COLUMNS))
 
     return run
 
@@ -145,14 +149,14 @@ def remove_repeated_passages(documents: DataFrame, sentences: int = 2, words: in
     schema = "span long, doc long, copy long, first int, last int"
     place = F.struct("doc", "copy", "first", "last")
 
-    seen = texts.mapInPandas(_spans_of(sentences, words), schema)
+    seen = texts.mapInArrow(_spans_of(sentences, words), schema)
     # A row that repeats both id and text repeats its places too, so two different places make a repeat.
     tally = seen.groupBy("span").agg(F.min(place).alias("origin"), F.max(place).alias("other"))
     repeated_path = write_table(tally.where("origin <> other").select("span", "origin"), "repeated-spans")
     repeated = spark.read.parquet(repeated_path)
     wanted = span_filter(repeated)
 
-    again = texts.mapInPandas(_spans_of(sentences, words, wanted), schema)
+    again = texts.mapInArrow(_spans_of(sentences, words, wanted), schema)
     extra = again.join(repeated, "span").where(place != F.col("origin"))
     cuts = extra.groupBy("doc", "copy").agg(F.array_distinct(F.flatten(F.collect_set(F.sequence("first", "last")))).alias("numbers"))
     cuts = spark.read.parquet(write_table(cuts, "repeated-passages"))

@@ -11,6 +11,7 @@ from itertools import chain
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -218,13 +219,15 @@ def encode_and_decode(documents: DataFrame, tokenizer_path: str, part_chars: int
     id_type = rows.schema["doc_id"].dataType.simpleString()
     result = f"doc_id {id_type}, token_ids binary, decoded string"
 
-    def whole(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = shared_encoder(tokenizer_path)
         for batch in batches:
-            for start in range(0, len(batch), 256):
-                part = batch.iloc[start : start + 256]
-                packed = encoder.encode(part["text"].tolist())
-                yield pd.DataFrame({"doc_id": part["doc_id"], "token_ids": packed, "decoded": encoder.decode(packed)})
+            # Small slices, so that only a few texts exist as Python strings at a time.
+            for start in range(0, batch.num_rows, 256):
+                part = batch.slice(start, 256)
+                packed = encoder.encode(part["text"].to_pylist())
+                columns = [part["doc_id"], pa.array(packed, pa.binary()), pa.array(encoder.decode(packed), pa.string())]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "token_ids", "decoded"])
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -249,7 +252,7 @@ def encode_and_decode(documents: DataFrame, tokenizer_path: str, part_chars: int
         decoded = tokenizer.decode(ids.tolist(), skip_special_tokens=False)
         return pd.DataFrame({"doc_id": pieces["doc_id"].iloc[:1], "token_ids": [ids.astype("<u4").tobytes()], "decoded": [decoded]})
 
-    short = rows.where(F.length("text") <= part_chars).mapInPandas(whole, result)
+    short = rows.where(F.length("text") <= part_chars).mapInArrow(whole, result)
     # A random name keeps rows apart that repeat an id; it travels with the parts from one shuffle on.
     long = rows.where(F.length("text") > part_chars).withColumn("copy", F.expr("uuid()"))
     pieces = long.mapInPandas(cut, f"doc_id {id_type}, copy string, start long, piece string")
