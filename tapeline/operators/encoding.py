@@ -90,20 +90,14 @@ def feature_target_split(table: DataFrame, label: str = "pnl", deny: Sequence[st
     return cols, table.withColumn("label", F.col(label).cast("double"))
 
 
-def fit_levels(df: DataFrame, columns: Sequence[str], max_levels: int = 1000) -> dict[str, list[str]]:
-    """Sorted distinct non-null levels of each column; fails beyond ``max_levels`` per column.
+def fit_levels(df: DataFrame, columns: Sequence[str]) -> dict[str, list[str]]:
+    """Sorted distinct non-null levels of each column, found in one pass.
 
-    The vocabulary is the only thing collected, and its size is checked before
-    it is used to build columns.
+    They are collected because each becomes a column of its own; for
+    vocabularies too large for that, ``align_folds`` gives rows instead.
     """
-    out = {}
-    for c in columns:
-        levels = df.where(F.col(c).isNotNull()).select(c).distinct()
-        n = levels.count()
-        if n > max_levels:
-            raise ValueError(f"column {c} has {n} levels, more than {max_levels}")
-        out[c] = sorted(str(r[0]) for r in levels.collect())
-    return out
+    found = df.agg(*[F.sort_array(F.collect_set(F.col(c).cast("string"))).alias(c) for c in columns]).first()
+    return {c: found[c] for c in columns}
 
 
 def indicator_names(column: str, levels: Sequence[str]) -> list[str]:
@@ -146,3 +140,36 @@ def align_features(df: DataFrame, fitted_columns: Sequence[str] | None, keep: Se
         *keep,
         *[(F.col(f"`{c}`").cast("double") if c in present else F.lit(0.0)).alias(c) for c in fitted_columns],
     )
+
+
+def align_folds(folded: DataFrame, numeric: Sequence[str], categoricals: Sequence[str]) -> DataFrame:
+    """Test rows of every fold with exactly the features fitted on the fold's training rows, one row per feature.
+
+    Fitted features are the ``numeric`` columns and then one indicator per level
+    of the training rows, sorted, without the first level of each column.  Test
+    rows are encoded with their own levels, so the first of those is all zeros;
+    a level that training lacks has no feature.  Returns ``fold``, ``id``,
+    ``feature_index``, ``feature`` and ``value``.  All folds are fitted in one
+    pass, whatever their number.
+    """
+    train, test = (folded.where(F.col("role") == role) for role in ("train", "test"))
+    levels = F.array(*[
+        F.struct(F.lit(i).alias("place"), F.col(c).cast("string").alias("level"), F.lit(c).alias("column"))
+        for i, c in enumerate(categoricals)
+    ])
+    seen = train.select("fold", F.inline(levels)).distinct()
+    known = F.when(F.col("level").isNotNull(), F.struct("place", "level", "column"))
+    fitted = seen.groupBy("fold").agg(F.sort_array(F.collect_list(known)).alias("all"))
+    fitted = fitted.select("fold", F.expr("filter(all, (x, i) -> i > 0 and all[i - 1].place = x.place)").alias("fitted"))
+    firsts = test.groupBy("fold").agg(*[F.min(c).alias(f"_first_{c}") for c in categoricals])
+
+    own = F.array(*[F.when(F.col(c) != F.col(f"_first_{c}"), F.col(c).cast("string")) for c in categoricals])
+    numbers = F.array(*[
+        F.struct(F.lit(i).alias("feature_index"), F.lit(c).alias("feature"), F.col(c).cast("double").alias("value"))
+        for i, c in enumerate(numeric)
+    ])
+    indicators = F.transform("fitted", lambda x, i: F.struct(
+        (i + len(numeric)).alias("feature_index"), F.concat_ws("_", x["column"], x["level"]).alias("feature"),
+        F.coalesce((x["level"] == F.get(own, x["place"])).cast("double"), F.lit(0.0)).alias("value"),
+    ))
+    return test.join(fitted, "fold").join(firsts, "fold").select("fold", "id", F.inline(F.concat(numbers, indicators)))

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tapeline.operators import asof, cleaning, evaluation, features, folds, metrics, ordered
-from tapeline.operators.encoding import align_features, indicator_names, one_hot
+from tapeline.operators.encoding import align_features, align_folds, fit_levels, indicator_names, one_hot
 from tapeline.sources.store import StoredTable
 from tapeline.sources.tables import TRADE_STORE_SCHEMA, read_trade_csv
 from tapeline.streaming.incremental import incremental_trade_load
@@ -321,6 +321,33 @@ def test_one_hot_and_align(spark):
         align_features(enc, [])
 
 
+def test_one_hot_takes_many_levels(spark):
+    df = spark.range(1500).select("id", F.format_string("v%04d", "id").alias("c"))
+    levels = fit_levels(df, ["c"])
+    assert len(levels["c"]) == 1500
+    (row,) = one_hot(df.where("id = 1499"), levels).collect()
+    assert row["c_v1499"] == 1 and sum(row[2:]) == 1 and len(row) == 1501
+
+
+def test_folds_align_to_training_levels(spark):
+    rows = [
+        (0, "train", 1, 1.0, "a"), (0, "train", 2, 1.0, "b"), (0, "train", 3, 1.0, "d"), (0, "train", 4, 1.0, None),
+        (0, "test", 5, 2.0, "b"), (0, "test", 6, None, "c"), (0, "test", 7, 4.0, "d"),
+        (1, "train", 5, 2.0, None), (1, "test", 6, 3.0, "c"),
+    ]
+    df = spark.createDataFrame(rows, "fold int, role string, id long, price double, side string")
+    got = {}
+    for r in align_folds(df, ["price"], ["side"]).orderBy("fold", "id", "feature_index").collect():
+        got.setdefault((r["fold"], r["id"]), []).append((r["feature"], r["value"]))
+    # Level b is the first of the test rows and so has no indicator there; c is unknown to training.
+    assert got == {
+        (0, 5): [("price", 2.0), ("side_b", 0.0), ("side_d", 0.0)],
+        (0, 6): [("price", None), ("side_b", 0.0), ("side_d", 0.0)],
+        (0, 7): [("price", 4.0), ("side_b", 0.0), ("side_d", 1.0)],
+        (1, 6): [("price", 3.0)],
+    }
+
+
 def test_best_strategy_per_slot(spark):
     # In one slot, strategy a predicts 10 and -10 and b predicts 4: a, or b by mean.
     df = spark.createDataFrame(
