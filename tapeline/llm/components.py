@@ -55,7 +55,9 @@ def connected_components(links: DataFrame) -> DataFrame:
         drop_table(spark, large)
         down = spark.read.parquet(path)
         # Done once each id has one link, to an id that has none.
-        if down.join(down.select(F.col("a").alias("b")), "b", "left_semi").isEmpty():
+        ends = down.select(F.col("a").alias("id"), F.lit(1).alias("up")).unionByName(down.select(F.col("b").alias("id"), F.lit(0).alias("up")))
+        ends = ends.groupBy("id").agg(F.sum("up").alias("links"), F.min("up").alias("least"))
+        if ends.where("links > 1 or links = 1 and least = 0").isEmpty():
             break
     roots = down.select(F.col("b").alias("id"), F.col("b").alias("component_id")).distinct()
     return down.select(F.col("a").alias("id"), F.col("b").alias("component_id")).unionByName(roots)

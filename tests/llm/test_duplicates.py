@@ -60,6 +60,20 @@ def test_components_of_chains_stars_and_loops(spark):
     assert got == {i: 1 for i in range(1, 31)} | {i: 100 for i in range(100, 140)}
 
 
+def test_components_of_trees_and_chains_with_ids_in_any_order(spark):
+    # The chain also stands alone, as longer ones beside it would keep the search going.
+    chain = [(2, 3), (3, 4), (4, 5), (5, 1)]
+    draw, links, n = random.Random(11), list(chain), 6
+    for size in [5] * 30 + [9] * 30 + [40] * 5:
+        ids = draw.sample(range(n, n + size), size)
+        straight = draw.random() < 0.5
+        links += [(ids[i], ids[i - 1 if straight else draw.randrange(i)]) for i in range(1, size)]
+        n += size
+    for some, end in ((chain, 6), (links, n)):
+        rows = connected_components(spark.createDataFrame(some, "a long, b long")).collect()
+        assert sorted(map(tuple, rows)) == list(enumerate(_components(end, some)))[1:]
+
+
 def test_passages_stay_only_where_they_stand_first(make_documents):
     draw = random.Random(2)
     passage = "Tall ships left the quiet harbour at dawn, heavy with salt. Nobody on the pier waved, for the news had come late. By noon the fog took the last sail. "
