@@ -1,4 +1,4 @@
-"""Benchmark passages inside documents, found by SimHash windows and confirmed exactly."""
+"""Benchmark passages inside documents, found by their rarest shingles and confirmed exactly."""
 
 from __future__ import annotations
 
@@ -9,14 +9,13 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapeline.session import write_table
 
 WORD = re.compile(r"\w+")
 SHINGLE = 5
-RADIUS = 12
 FILTER_BITS = 1 << 27
 
 
@@ -29,15 +28,6 @@ def shingle_hashes(text: str | None) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh64_intdigest, map(b" ".join, runs)), dtype=np.uint64)
 
 
-def window_prints(hashes: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
-    """SimHash of the ``size`` shingles from each start, from running sums of their bits."""
-    bits = np.unpackbits(hashes.astype("<u8").view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
-    total = np.zeros((len(hashes) + 1, 64), dtype=np.int32)
-    np.cumsum(bits, axis=0, out=total[1:])
-    set_bits = 2 * (total[starts + size] - total[starts]) > size
-    return np.packbits(set_bits, axis=1, bitorder="little").view("<i8").ravel()
-
-
 def weighted_overlap(a: np.ndarray, b: np.ndarray) -> float:
     """Shared over joint shingles of two runs, a repeated shingle counting each time."""
     left, right = Counter(a.tolist()), Counter(b.tolist())
@@ -45,113 +35,142 @@ def weighted_overlap(a: np.ndarray, b: np.ndarray) -> float:
     return (left & right).total() / joint if joint else 0.0
 
 
+def least_shared(size: int, similarity: float) -> int:
+    """The fewest shingles that two runs of ``size`` share if their weighted similarity reaches ``similarity``."""
+    return next((n for n in range(1, size) if n / (2 * size - n) >= similarity), size)
+
+
+def closest_window(hashes: np.ndarray, item: np.ndarray) -> tuple[int, float]:
+    """Start and weighted similarity of the window most like the item, the first of equal ones."""
+    size, spare, shared, best, start = len(item), Counter(item.tolist()), 0, -1, 0
+    values = hashes.tolist()
+    for at, value in enumerate(values):
+        if at >= size and (gone := values[at - size]) in spare:
+            spare[gone] += 1
+            shared -= spare[gone] > 0
+        if value in spare:
+            shared += spare[value] > 0
+            spare[value] -= 1
+        if at >= size - 1 and shared > best:
+            best, start = shared, at - size + 1
+    return start, best / (2 * size - best)
+
+
 def _filter_place(hashes: np.ndarray, size: int | np.ndarray) -> np.ndarray:
-    """Bit of a shingle in the filter, once for any item (size 0) and once for items of one size."""
-    mixed = (hashes ^ (np.uint64(0x9E3779B97F4A7C15) * np.asarray(size, dtype=np.uint64))) * np.uint64(0xD6E8FEB86659FD93)
+    """Bit of a shingle in the filter, once for any item (size 0), once for items of one size, once for their keys (-size)."""
+    salt = np.asarray(size, dtype=np.int64).astype(np.uint64)
+    mixed = (hashes ^ (np.uint64(0x9E3779B97F4A7C15) * salt)) * np.uint64(0xD6E8FEB86659FD93)
     return (mixed >> np.uint64(37)).astype(np.int64)
 
 
-def _describe_items(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _hash_items(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         hashes = [shingle_hashes(t) for t in batch["text"]]
-        prints = [int(window_prints(h, np.zeros(1, np.int64), len(h))[0]) if len(h) else 0 for h in hashes]
-        places = [np.concatenate([_filter_place(h, 0), _filter_place(h, len(h))]).tolist() for h in hashes]
         yield pd.DataFrame(
-            {"item_id": batch["item_id"], "size": [len(h) for h in hashes], "item_print": prints,
-             "item_hashes": [h.tobytes() for h in hashes], "places": places}
+            {"item_id": batch["item_id"], "size": [len(h) for h in hashes], "item_hashes": [h.tobytes() for h in hashes],
+             "shingles": [h.view(np.int64).tolist() for h in hashes]}
         )
 
 
-def _windows(sizes: list[int], known: np.ndarray, similarity: float):
+def _filter_places(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        hashes, size = batch["shingle"].to_numpy(np.int64).view(np.uint64), batch["size"].to_numpy(np.int64)
+        keys = batch["is_key"].to_numpy(bool)
+        places = [_filter_place(hashes, 0), _filter_place(hashes, size), _filter_place(hashes[keys], -size[keys])]
+        yield pd.DataFrame({"p": np.unique(np.concatenate(places))})
+
+
+def _passages(least: dict[int, int], known: np.ndarray):
     def hits(hashes: np.ndarray, size: int) -> np.ndarray:
         place = _filter_place(hashes, size)
         return (known[place >> 3] >> (place & 7)) & 1
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        fewest = min(least.values(), default=1)
         for batch in batches:
             found = []
-            for doc, copy, text in zip(batch["doc_id"], batch["copy"], batch["text"]):
+            for doc, text in zip(batch["doc_id"], batch["text"]):
                 hashes = shingle_hashes(text)
-                if not len(hashes) or hits(hashes, 0).sum() < similarity * sizes[0]:
+                if not len(hashes) or hits(hashes, 0).sum() < fewest:
                     continue
-                for size in sizes:
+                for size, needed in least.items():
                     if size > len(hashes):
-                        break
+                        continue
                     total = np.concatenate([[0], np.cumsum(hits(hashes, size), dtype=np.int64)])
-                    starts = np.flatnonzero(total[size:] - total[:-size] >= similarity * size)
+                    starts = np.flatnonzero(total[size:] - total[:-size] >= needed)
                     if not len(starts):
                         continue
-                    low, high = int(starts[0]), int(starts[-1]) + size
-                    prints = window_prints(hashes[low:high], starts - low, size)
-                    found += [(doc, copy, s, size, p, hashes[s : s + size].tobytes()) for s, p in zip(starts.tolist(), prints.tolist())]
-            yield pd.DataFrame(found, columns=["doc_id", "copy", "start", "size", "print", "hashes"])
+                    # Neighbouring windows form one passage.
+                    for near in np.split(starts, np.flatnonzero(np.diff(starts) > 1) + 1):
+                        part = hashes[near[0] : near[-1] + size]
+                        keys = np.unique(part[hits(part, -size) == 1]).view(np.int64)
+                        if len(keys):
+                            found.append((doc, int(near[0]), size, part.tobytes(), keys.tolist()))
+            yield pd.DataFrame(found, columns=["doc_id", "start", "size", "hashes", "keys"])
 
     return run
 
 
-def _hamming_blocks(column: str, radius: int) -> F.Column:
-    """The 64 bits of a fingerprint in ``radius + 1`` numbered blocks, of which any radius leaves one equal."""
-    edges = [round(i * 64 / (radius + 1)) for i in range(radius + 2)]
-    return F.array(*[
-        F.struct(F.lit(i).alias("block"), F.shiftrightunsigned(column, lo).bitwiseAND(F.lit((1 << (hi - lo)) - 1)).alias("bits"))
-        for i, (lo, hi) in enumerate(zip(edges, edges[1:]))
-    ])
-
-
-def find_contamination(documents: DataFrame, benchmark: DataFrame, similarity: float = 0.8, radius: int = RADIUS) -> DataFrame:
+def find_contamination(documents: DataFrame, benchmark: DataFrame, similarity: float = 0.8) -> DataFrame:
     """Benchmark items found in documents: ``doc_id``, ``item_id``, ``start_word``, ``words``, ``similarity``.
 
     One row per document and item, for the most similar window (the first of
-    equal ones).  A window has as many five-word shingles as the item.  Windows
-    whose SimHash is within ``radius`` bits of the item's share at least one of
-    ``radius + 1`` bit blocks with it and so meet it in an equi-join; they count
-    if their weighted shingle similarity reaches ``similarity``.  Null and empty
+    equal ones).  A window has as many five-word shingles as the item, and
+    counts if their weighted similarity reaches ``similarity``.  Null and empty
     texts on either side match nothing.  Items that repeat count once per
     ``item_id``.
 
-    A window can reach the similarity only if that share of its shingles occurs
-    in items of its size.  A bitmap of fixed size (16 MB) tests this first, so
-    only windows near a benchmark passage are fingerprinted.
+    The similarity leaves only so many of an item's shingles without a partner.
+    One more than that, the item's rarest, are its keys: every window that
+    counts holds at least one of them and so meets the item in an equi-join.
+    Nothing within the similarity is missed.  A bitmap of fixed size (16 MB)
+    first leaves out windows with too few shingles of items of their size.
     """
     spark = documents.sparkSession
     id_type = benchmark.schema["item_id"].dataType.simpleString()
     items = benchmark.select("item_id", "text").mapInPandas(
-        _describe_items, f"item_id {id_type}, size int, item_print long, item_hashes binary, places array<long>"
+        _hash_items, f"item_id {id_type}, size int, item_hashes binary, shingles array<long>"
     )
-    items = spark.read.parquet(write_table(items.where("size > 0"), "benchmark-items"))
+    items = items.where("size > 0").dropDuplicates(["item_id", "item_hashes"]).withColumn("item", F.xxhash64("item_id", "item_hashes"))
+    items = spark.read.parquet(write_table(items, "benchmark-items"))
+    least = {r["size"]: least_shared(r["size"], similarity) for r in items.select("size").distinct().collect()}
+    shingles = items.select("item", "size", F.explode("shingles").alias("shingle"))
+    common = shingles.groupBy("size", "shingle").agg(F.count("*").alias("uses"))
+    rank = F.row_number().over(Window.partitionBy("item").orderBy("uses", "shingle"))
+    spare = F.udf(lambda size: size - least[size] + 1, "int")("size")
+    ranked = shingles.join(common, ["size", "shingle"]).withColumn("is_key", rank <= spare)
+    ranked = ranked.groupBy("item", "size", "shingle").agg(F.max("is_key").alias("is_key"))
+    ranked = spark.read.parquet(write_table(ranked, "benchmark-shingles"))
+
     known = np.zeros(FILTER_BITS >> 3, dtype=np.uint8)
-    place = items.select(F.explode("places").alias("p")).select((F.col("p") + 1).alias("p"))
+    place = ranked.select("size", "shingle", "is_key").mapInPandas(_filter_places, "p long").select((F.col("p") + 1).alias("p"))
     place = place.select((F.bitmap_bucket_number("p") - 1).alias("bucket"), F.bitmap_bit_position("p").alias("at"))
     for row in place.groupBy("bucket").agg(F.bitmap_construct_agg("at").alias("bits")).toLocalIterator():
         known[row["bucket"] * 4096 : (row["bucket"] + 1) * 4096] = np.frombuffer(row["bits"], dtype=np.uint8)
-    sizes = sorted(r["size"] for r in items.select("size").distinct().collect()) or [1 << 31]
 
     doc_type = documents.schema["doc_id"].dataType.simpleString()
-    texts = documents.where("text is not null").select("doc_id", F.xxhash64("text").alias("copy"), "text")
-    windows = texts.mapInPandas(
-        _windows(sizes, known, similarity), f"doc_id {doc_type}, copy long, start int, size int, print long, hashes binary"
+    passages = documents.where("text is not null").select("doc_id", "text").mapInPandas(
+        _passages(least, known), f"doc_id {doc_type}, start int, size int, hashes binary, keys array<long>"
     )
-    windows = spark.read.parquet(write_table(windows, "benchmark-windows"))
-
-    window_blocks = windows.select("doc_id", "copy", "start", "size", "print", F.inline(_hamming_blocks("print", radius)))
-    item_blocks = items.select("item_id", "size", "item_print", F.inline(_hamming_blocks("item_print", radius)))
-    near = F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= radius
-    pairs = window_blocks.join(item_blocks, ["size", "block", "bits"]).where(near)
-    pairs = pairs.select("doc_id", "copy", "start", "size", "item_id").distinct()
+    # Equal passages are compared once.
+    passages = passages.withColumn("passage", F.sha2("hashes", 256))
+    passages = spark.read.parquet(write_table(passages, "benchmark-passages"))
+    distinct = passages.groupBy("size", "passage").agg(F.first("hashes").alias("hashes"), F.first("keys").alias("keys"))
+    keys = ranked.where("is_key").select("item", "size", F.col("shingle").alias("key"))
+    pairs = distinct.select("size", "passage", F.explode("keys").alias("key")).join(keys, ["size", "key"])
+    pairs = pairs.select("size", "passage", "item").distinct()
+
+    def compare(hashes: pd.Series, item: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame(
+            [closest_window(np.frombuffer(a, "u8"), np.frombuffer(b, "u8")) for a, b in zip(hashes, item)], columns=["at", "similarity"]
+        )
 
-    overlap = F.pandas_udf(
-        lambda a, b: pd.Series([weighted_overlap(np.frombuffer(x, "u8"), np.frombuffer(y, "u8")) for x, y in zip(a, b)], dtype="float64"),
-        "double",
-    )
-    same = windows.alias("w").join(
-        pairs.alias("p"),
-        F.col("w.doc_id").eqNullSafe(F.col("p.doc_id")) & (F.col("w.copy") == F.col("p.copy"))
-        & (F.col("w.start") == F.col("p.start")) & (F.col("w.size") == F.col("p.size")),
-    )
-    checked = same.select("w.*", "p.item_id").join(items.select("item_id", "size", "item_hashes"), ["item_id", "size"])
-    checked = checked.withColumn("similarity", overlap("hashes", "item_hashes")).where(F.col("similarity") >= similarity)
-    best = F.max(F.struct("similarity", (-F.col("start")).alias("before"), "size")).alias("best")
-    return checked.groupBy("doc_id", "item_id").agg(best).select(
+    compare.__annotations__ = {"hashes": pd.Series, "item": pd.Series, "return": pd.DataFrame}
+    both = pairs.join(distinct.select("size", "passage", "hashes"), ["size", "passage"]).join(items.select("item", "item_id", "item_hashes"), "item")
+    found = both.select("size", "passage", "item_id", F.pandas_udf(compare, "at int, similarity double")("hashes", "item_hashes").alias("w"))
+    found = found.where(F.col("w.similarity") >= similarity)
+    best = F.max(F.struct("w.similarity", (-F.col("start") - F.col("w.at")).alias("before"), "size")).alias("best")
+    return passages.select("doc_id", "start", "size", "passage").join(found, ["size", "passage"]).groupBy("doc_id", "item_id").agg(best).select(
         "doc_id", "item_id", (-F.col("best.before")).alias("start_word"),
         (F.col("best.size") + SHINGLE - 1).alias("words"), F.col("best.similarity").alias("similarity"),
     )

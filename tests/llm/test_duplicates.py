@@ -98,6 +98,11 @@ def test_benchmark_leaks_match_brute_force(spark, make_documents):
         words[-1] = "changed"
         texts.append(_prose(draw, 9) + " " + " ".join(words))
         texts.append(" ".join(words[: len(words) // 2]))
+    for item in items[3:5]:
+        for at in range(5, len(item.split()) - 5):
+            words = item.split()
+            words[at] = "changed"
+            texts.append(_prose(draw, 5) + " " + " ".join(words) + " " + _prose(draw, 5))
     texts += [None, "", items[0]]
     benchmark = spark.createDataFrame([*enumerate(items), (90, None), (91, ""), (0, items[0])], "item_id long, text string")
     found = find_contamination(make_documents(list(enumerate(texts)) + [(None, items[1])]), benchmark)
