@@ -46,7 +46,7 @@ def sentence_bounds(text: str) -> list[tuple[int, int]]:
 
 
 def _parts_of_sentence(text: str, start: int, end: int) -> Iterator[tuple[int, int]]:
-    if end - start > LONG_SENTENCE:
+    if end - start > LONG_SENTENCE and len(" ".join(text[start:end].split())) > LONG_SENTENCE:
         for word in WORD.finditer(text, start, end):
             if word.end() < end and xxhash.xxh32_intdigest(word[0].rstrip()) % 8 == 0:
                 yield start, word.end()
@@ -68,13 +68,14 @@ def sentence_spans(text: str, sentences: int, words: int) -> tuple[np.ndarray, n
     ``words`` words is taken forwards, and likewise backwards, so each sentence
     of a long enough repeated stretch lies in a run that is inside the stretch.
     A run's hash is a polynomial in its sentences' hashes, read off running sums.
+    White space of any kind and length separates words and counts as one space.
     """
-    parts = [text[a:b] for a, b in sentence_bounds(text)]
+    parts = [text[a:b].split() for a, b in sentence_bounds(text)]
     count = len(parts)
     if count < sentences:
         return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.int64)
     total = np.zeros(count + 1, dtype=np.int64)
-    np.cumsum([p.count(" ") + 1 for p in parts], out=total[1:])
+    np.cumsum([len(p) for p in parts], out=total[1:])
     place = np.arange(count)
     last = np.maximum(np.searchsorted(total, total[:-1] + words) - 1, place + sentences - 1)
     start = np.minimum(np.searchsorted(total, total[1:] - words, side="right") - 1, place - sentences + 1)
@@ -83,7 +84,7 @@ def sentence_spans(text: str, sentences: int, words: int) -> tuple[np.ndarray, n
     first, last = runs // count, runs % count
     size = 1 << count.bit_length()
     sums = np.zeros(count + 1, dtype=np.uint64)
-    np.cumsum(np.fromiter(map(xxhash.xxh64_intdigest, parts), np.uint64, count) * _powers(BASE, size)[:count], out=sums[1:])
+    np.cumsum(np.fromiter(map(xxhash.xxh64_intdigest, map(" ".join, parts)), np.uint64, count) * _powers(BASE, size)[:count], out=sums[1:])
     spans = (sums[last + 1] - sums[first]) * _powers(pow(BASE, -1, 1 << 64), size)[first]
     spans ^= spans >> np.uint64(31)
     return spans.view(np.int64), first, last

@@ -88,6 +88,17 @@ def test_passages_stay_only_where_they_stand_first(make_documents):
     assert remove_repeated_passages(make_documents([])).count() == 0
 
 
+def test_passages_match_whatever_space_separates_their_words(make_documents):
+    draw = random.Random(3)
+    table = "\n".join("\t".join(f"cell{row}x{i}" for i in range(9)) for row in range(7))
+    prose = "Tall ships left the quiet harbour at dawn heavy with salt and rope. Nobody on the pier waved for the news had come very late. "
+    long = " ".join(f"{_prose(draw, 1).strip('.,')}{i}" for i in range(26)) + " end. " + " ".join(f"item{i}" for i in range(30)) + ". "
+    respaced = [prose.replace(" ", "  "), prose.replace(" the ", "\tthe\u00a0"), long.replace(" ", " \t ")]
+    rows = [(1, table), (2, "Before it.\n" + table), (3, prose), (4, respaced[0]), (5, respaced[1]), (6, long), (7, respaced[2])]
+    out = {r["doc_id"]: r["text"] for r in remove_repeated_passages(make_documents(rows)).collect()}
+    assert out == {1: table, 2: "Before it.", 3: prose, 4: "", 5: "", 6: long, 7: ""}
+
+
 def test_benchmark_leaks_match_brute_force(spark, make_documents):
     draw = random.Random(4)
     items = [_prose(draw, n) for n in (14, 20, 20, 37, 59, 3)]
