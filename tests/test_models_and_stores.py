@@ -51,6 +51,14 @@ def test_each_fold_learns_only_from_its_own_rows(spark):
     assert means[0] == pytest.approx(2, abs=0.5) and means[1] == pytest.approx(102, abs=0.5)
 
 
+def test_grid_search_scores_every_test_row(spark):
+    rows = [(0, "train" if i < 80 else "test", float(i % 13), float(i % 13 + i * i % 7)) for i in range(600)]
+    df = spark.createDataFrame(rows, "split int, role string, x double, label double")
+    points = [model.GbtParams(trees=5, depth=2)]
+    bounded, full = (model.grid_search(df, ["x"], points, max_rows=n).first()["mean_mse"] for n in (100, 1000))
+    assert abs(bounded - full) < 1e-9
+
+
 def test_grid_search_shares_fits_across_tree_counts(spark):
     rows = [(i, i // 4, "train" if i % 4 else "test", float(i % 7), float(i % 3)) for i in range(240)]
     df = spark.createDataFrame(rows, "id long, split int, role string, x double, label double")
