@@ -7,7 +7,21 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapeline.llm import contamination, passages, quality, shards, simhash, tokens, toxicity, urls, vectors, warc
+from tapeline.llm import (
+    contamination,
+    neighbours,
+    passages,
+    periodic,
+    quality,
+    ranking,
+    shards,
+    simhash,
+    tokens,
+    toxicity,
+    urls,
+    vectors,
+    warc,
+)
 from tapeline.llm.training import id_remainder
 from tapeline.session import new_run_dir
 
@@ -102,3 +116,36 @@ def document_shards_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_documents_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate group of every document."""
     return simhash.near_duplicates(table(spark, data_dir, "documents"))
+
+
+def nearest_vectors_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 10 nearest other embeddings of every hundredth one."""
+    embeddings = table(spark, data_dir, "embeddings")
+    return neighbours.nearest_vectors(embeddings, embeddings.where("vec_id % 100 = 0"))
+
+
+def periodic_run_report(documents: DataFrame) -> DataFrame:
+    """Periodic runs of every document: their number, the one with most repetitions, and digests of all runs and of the text without them."""
+    found = periodic.periodic_runs(documents)
+
+    # The first of equally repetitive runs; products compare the ratios exactly.
+    def better(best, run):
+        return F.when(best.isNull() | (run.length * best.period > best.length * run.period), run).otherwise(best)
+
+    listed = F.transform("runs", lambda run: F.concat(F.concat_ws(",", run.start, run.length, run.period), F.lit("\n")))
+    nothing = F.lit(None).cast("struct<start: bigint, length: bigint, period: bigint>")
+    return found.select("*", F.aggregate("runs", nothing, better).alias("top")).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "top.start",
+        "top.length",
+        "top.period",
+        F.expr("1000 * top.length div top.period").alias("exponent_milli"),
+        F.sha2(F.array_join(listed, "").cast("binary"), 256).alias("runs_sha256"),
+        F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"),
+    )
+
+
+def ranked_documents_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 documents that best match each benchmark item."""
+    return ranking.rank_documents(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
