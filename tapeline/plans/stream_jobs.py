@@ -1,9 +1,10 @@
 """Streaming jobs over the trade log and the calendar feed of a data folder.
 
-Each job streams the folder's table files with ``trigger(availableNow=True)``,
-so it processes what has arrived and stops; run again with the same output
-folder it resumes from its checkpoints.  The registered jobs start in a new
-folder each time and close the drained input, so they return final results.
+Each job streams what the table holds, in order of arrival where that matters,
+with ``trigger(availableNow=True)``, so it processes what has arrived and
+stops; run again with the same output folder it resumes from its checkpoints.
+Started in a new folder, as the jobs here do, and with the open bursts of the
+drained input added, it gives final results.
 """
 
 from __future__ import annotations
@@ -14,33 +15,38 @@ from pyspark.sql import functions as F
 from tapeline.operators import calendar as cal_ops
 from tapeline.plans.calendar_jobs import calendar_store
 from tapeline.plans.load_jobs import NEW_TRADE_COLUMNS, trade_store
-from tapeline.plans.sqlparts import CLEAN_TRADES, INSERTED_FEED
+from tapeline.plans.sqlparts import CLEAN_BURSTS, CLEAN_TRADES, INSERTED_FEED
 from tapeline.plans.trade_jobs import write_table
 from tapeline.session import new_run_dir
 from tapeline.sources.tables import (
-    CALENDAR_FEED_SCHEMA,
     TRADE_FILLS_SCHEMA,
+    read_calendar_feed,
     read_trade_fills,
     read_trade_store,
 )
 from tapeline.streaming import incremental, loads, trades
-from tapeline.streaming.sources import BatchLog, table_stream
+from tapeline.streaming.sources import SLICE_ROWS, BatchLog, arrival_slices, table_stream
 
 TRADE_FILES = "trade_fills"
-FEED_FILES = "calendar_feed"
 
 
 def fill_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return table_stream(spark, data_dir, TRADE_FILES, TRADE_FILLS_SCHEMA)
 
 
-def cleaned_stream_result(spark: SparkSession, data_dir: str, out: str) -> tuple[DataFrame, DataFrame]:
-    """Runs the cleaning stream into ``out``; returns (emitted bursts, bursts closed at the end)."""
-    trades.run_clean_trade_stream(spark, fill_stream(spark, data_dir), out)
-    emitted = trades.emitted_bursts(spark, out)
-    closing = trades.open_bursts(read_trade_fills(spark, data_dir), emitted)
-    closed = write_table(closing, f"{out}/closed")
-    return emitted, closed
+def clean_fill_stream(spark: SparkSession, data_dir: str, out: str, slice_rows: int = SLICE_ROWS) -> None:
+    """Runs the cleaning stream over the trade log, in order of arrival, into ``out``."""
+    for lines in arrival_slices(read_trade_fills(spark, data_dir), "ingested_at", f"{out}/arrivals", slice_rows):
+        trades.run_clean_trade_stream(spark, lines, out)
+
+
+def cleaned_stream_result(
+    spark: SparkSession, data_dir: str, out: str, slice_rows: int = SLICE_ROWS
+) -> tuple[DataFrame, DataFrame]:
+    """Runs the cleaning stream into ``out``; returns (emitted bursts, bursts open at the end)."""
+    clean_fill_stream(spark, data_dir, out, slice_rows)
+    closed = write_table(trades.open_bursts(spark, out).drop("last_fill"), f"{out}/closed")
+    return trades.emitted_bursts(spark, out), closed
 
 
 def stream_clean_trades_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,12 +55,28 @@ def stream_clean_trades_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return emitted.unionByName(closed)
 
 
+def stream_open_bursts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bursts that the cleaning stream still holds open at the end of the trade log."""
+    out = new_run_dir(spark, "stream_open_bursts")
+    clean_fill_stream(spark, data_dir, out)
+    return trades.open_bursts(spark, out)
+
+
 _ON_TIME_FILLS = """
 (SELECT * FROM trade_fills WHERE timestamp IS NOT NULL
    AND epoch_us(ingested_at) - epoch_us(CASE WHEN regexp_matches(timestamp, '(Z|[+-]\\d\\d:\\d\\d)$')
         THEN CAST(timestamp AS TIMESTAMPTZ) ELSE CAST(timestamp || '+00:00' AS TIMESTAMPTZ) END) <= 86400000000)
 """
 STREAM_CLEAN_TRADES_SQL = CLEAN_TRADES.replace("FROM trade_fills", "FROM " + _ON_TIME_FILLS + " tf")
+_STREAMED_BURSTS = (
+    CLEAN_BURSTS.replace("{gap_us}", "500000")
+    .replace("FROM trade_fills", "FROM " + _ON_TIME_FILLS + " tf")
+    .replace("'UTC' AS timezone", "'UTC' AS timezone, max(t) AS last_fill")
+)
+STREAM_OPEN_BURSTS_SQL = f"""
+SELECT * FROM ({_STREAMED_BURSTS}) WHERE price IS NOT NULL
+  AND epoch_us(last_fill) >= (SELECT max(epoch_us(last_fill)) FROM ({_STREAMED_BURSTS})) - 86400500000
+"""
 
 
 def stream_daily_pnl_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,12 +114,12 @@ GROUP BY account, hour_start
 """
 
 
-def stream_calendar_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_calendar_ingest_job(spark: SparkSession, data_dir: str, slice_rows: int = SLICE_ROWS) -> DataFrame:
     """Calendar feed ingested continuously into the store, first release per time and name winning."""
     out = new_run_dir(spark, "stream_calendar_ingest")
     store = calendar_store(spark, data_dir, f"{out}/calendar_store")
-    feed = table_stream(spark, data_dir, FEED_FILES, CALENDAR_FEED_SCHEMA)
-    loads.run_calendar_stream(feed, store, f"{out}/_checkpoints/calendar")
+    for feed in arrival_slices(read_calendar_feed(spark, data_dir), "fetched_at", f"{out}/arrivals", slice_rows):
+        loads.run_calendar_stream(feed, store, f"{out}/_checkpoints/calendar")
     appended = BatchLog(spark, store.batches_dir).read(store.schema)
     return appended.select(*cal_ops.EVENT_COLUMNS)
 

@@ -3,12 +3,18 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tapeline.sources.store import _hadoop_fs, committed_batches, path_exists
 
+# Rows that are streamed at once, and the files they are spread over.
+SLICE_ROWS = 50_000_000
+SLICE_FILES = 8
+
 
 def table_stream(
     spark: SparkSession, folder: str, name: str, schema: T.StructType, files_per_trigger: int = 64
@@ -28,6 +34,41 @@ def table_stream(
     return reader.option("pathGlobFilter", f"{name}*.parquet").parquet(folder)
 
 
+def arrival_slices(table: DataFrame, arrived: str, folder: str, slice_rows: int = SLICE_ROWS) -> Iterator[DataFrame]:
+    """Streams a stored table in order of its ``arrived`` column, however its rows lie in files.
+
+    The table is written once in slices of arrival time below ``folder``.  Each
+    step lands the next slice and gives the stream of all slices landed so far.
+    Run a query on it until it has caught up, with the same checkpoint every
+    time, before taking the next step: a micro-batch then never holds rows that
+    arrived before those of an earlier one.  Rows that arrived at one instant
+    share a slice.  Called again on the same folder after a stop, it goes on
+    where it was; the first stream then holds the slices landed before.
+    """
+    spark = table.sparkSession
+    staging, landed = f"{folder}/staged", f"{folder}/landed"
+    if not committed_batches(spark, staging):
+        slices = max(1, -(-table.count() // slice_rows))
+        if slices > 1:
+            table = table.repartitionByRange(slices * SLICE_FILES, F.col(arrived))
+            # Whole instants only: a slice is a range of partitions, and a partition holds a range of times.
+            number = F.floor(F.spark_partition_id() / SLICE_FILES)
+        else:
+            number = F.lit(0)
+        table.withColumn("slice", number).write.partitionBy("slice").parquet(f"{staging}/{uuid.uuid4().hex}")
+    fs, target, jvm = _hadoop_fs(spark, landed)
+    fs.mkdirs(target)
+    reader = spark.readStream.schema(table.schema).option("recursiveFileLookup", True)
+    waiting = [s.getPath() for s in fs.listStatus(jvm.org.apache.hadoop.fs.Path(committed_batches(spark, staging)[0])) if s.isDirectory()]
+    waiting.sort(key=lambda path: int(path.getName().split("=")[1]))
+    if fs.listStatus(target) or not waiting:
+        yield reader.parquet(landed)
+    for path in waiting:
+        if not fs.rename(path, jvm.org.apache.hadoop.fs.Path(target, path.getName().replace("=", "-"))):
+            raise OSError(f"could not land {path}")
+        yield reader.parquet(landed)
+
+
 class BatchLog:
     """Per-micro-batch outputs written at most once per batch id.
 

@@ -7,9 +7,9 @@ are merged with session windows.  In append mode a burst is written once,
 when the watermark has passed its end and it can no longer grow.  Lines more
 than the lateness behind their fill time go to a side table instead.
 
-Spark does not flush open sessions when a finite input ends, so a drained
-input is closed explicitly: the bursts still open are the clean bursts of the
-on-time lines that the stream has not emitted.
+Spark does not flush open sessions when a finite input ends.  The bursts still
+open are read from the stream's saved state, which stays as it is, so the
+stream can go on when more lines arrive.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 
 from tapeline.functions.times import MICROS_PER_HOUR
 from tapeline.operators import cleaning
+from tapeline.sources.store import path_exists
 from tapeline.sources.tables import BURST_KEYS, TRADE_FIELDS
 
 DEFAULT_LATENESS_US = 24 * MICROS_PER_HOUR
@@ -56,37 +57,54 @@ def too_late(lines: DataFrame, lateness_us: int = DEFAULT_LATENESS_US) -> DataFr
     return lines.where(F.col("time").isNotNull() & lateness(lateness_us))
 
 
+# What the stream keeps of an open burst, in the order of its state.
+OPEN_BURST_STATE = (
+    "struct<account: string, simulation_id: string, strategy_permutation: string, direction: string, "
+    "session: struct<start: timestamp, end: timestamp>, timestamp: timestamp, last_fill: timestamp, "
+    "price_sum: double, prices: bigint, quantity: double, pnl: double>"
+)
+
+
 def burst_stream(
     lines: DataFrame, gap_ms: int = cleaning.DEFAULT_BURST_GAP_MS, lateness_us: int = DEFAULT_LATENESS_US
 ) -> DataFrame:
-    """Closed clean bursts of a stream of raw lines (append mode)."""
-    timed = on_time(timed_lines(lines), lateness_us)
+    """Closed clean bursts of a stream of raw lines (append mode), with the time of their ``last_fill``.
+
+    The watermark follows only lines that can join a burst.
+    """
+    timed = on_time(timed_lines(lines), lateness_us).where(cleaning.has_order_key())
     watermarked = timed.withWatermark("time", f"{lateness_us // 1_000_000} seconds")
     unique = watermarked.dropDuplicatesWithinWatermark(TRADE_FIELDS)
-    keyed = unique.where(cleaning.has_order_key())
-    bursts = keyed.groupBy(*BURST_KEYS, F.session_window("time", f"{gap_ms} milliseconds")).agg(
+    # Kept in line with OPEN_BURST_STATE.
+    bursts = unique.groupBy(*BURST_KEYS, F.session_window("time", f"{gap_ms} milliseconds")).agg(
         F.min("time").alias("timestamp"),
+        F.max("time").alias("last_fill"),
         F.avg("price").alias("price"),
-        F.coalesce(F.sum("quantity"), F.lit(0.0)).alias("quantity"),
-        F.coalesce(F.sum("pnl"), F.lit(0.0)).alias("pnl"),
-    )
-    return bursts.where(F.col("price").isNotNull()).select(
-        *[c for c in cleaning.CLEAN_TRADE_COLUMNS if c != "timezone"], F.lit("UTC").alias("timezone")
+        F.sum("quantity").alias("quantity"),
+        F.sum("pnl").alias("pnl"),
     )
+    return _as_trades(bursts)
 
 
-def open_bursts(
-    drained_lines: DataFrame,
-    emitted: DataFrame,
-    gap_ms: int = cleaning.DEFAULT_BURST_GAP_MS,
-    lateness_us: int = DEFAULT_LATENESS_US,
-) -> DataFrame:
-    """Bursts of a drained input that the stream has not emitted yet (still open in its state)."""
-    timed = on_time(timed_lines(drained_lines.drop("time") if "time" in drained_lines.columns else drained_lines), lateness_us)
-    raw = timed.drop("time")
-    everything = cleaning.clean_trades(raw, gap_ms)
-    keys = [*BURST_KEYS, "timestamp"]
-    return everything.join(emitted.select(*keys), keys, "left_anti").select(*cleaning.CLEAN_TRADE_COLUMNS)
+def _as_trades(bursts: DataFrame) -> DataFrame:
+    known = {c: F.coalesce(c, F.lit(0.0)) for c in ("quantity", "pnl")}
+    priced = bursts.where(F.col("price").isNotNull()).withColumns(known | {"timezone": F.lit("UTC")})
+    return priced.select(*cleaning.CLEAN_TRADE_COLUMNS, "last_fill")
+
+
+def open_bursts(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Bursts that the stream into ``out_dir`` holds open, as they would be if closed now, with their ``last_fill``.
+
+    They are read from the state that the stream saved with its last batch.
+    """
+    checkpoint = f"{out_dir}/_checkpoints/bursts"
+    if not path_exists(spark, f"{checkpoint}/state"):
+        return spark.createDataFrame([], T.StructType([*CLEAN_TRADE_SCHEMA, T.StructField("last_fill", T.TimestampType())]))
+    operators = spark.read.format("state-metadata").load(checkpoint)
+    sessions = operators.where("operatorName like 'sessionWindow%'").first()["operatorId"]
+    state = spark.read.format("statestore").option("operatorId", sessions).load(checkpoint)
+    bursts = state.select(F.col("value").cast(OPEN_BURST_STATE).alias("burst")).select("burst.*")
+    return _as_trades(bursts.withColumn("price", F.try_divide("price_sum", "prices")))
 
 
 def run_clean_trade_stream(

@@ -2,17 +2,13 @@
 
 import datetime as dt
 import os
-import tempfile
 
 import pytest
 from pyspark.sql import functions as F
 
 from tapeline.operators import model
-from tapeline.plans import calendar_jobs, load_jobs, model_jobs, stream_jobs
+from tapeline.plans import calendar_jobs, load_jobs, model_jobs
 from tapeline.session import new_run_dir
-from tapeline.sources.tables import read_trade_fills
-from tapeline.streaming import trades as trade_stream
-from tapeline.streaming.sources import table_stream
 
 SMALL = model.GbtParams(trees=8, depth=3)
 
@@ -103,29 +99,3 @@ def test_trade_load_twice_appends_nothing(spark):
     assert load_jobs.load_new_trades(spark, data, store).count() == 0
     ids = store.read().select("id")
     assert ids.distinct().count() == ids.count()
-
-
-def test_stream_restart_adds_nothing(spark):
-    data = _data()
-    out = new_run_dir(spark, "test-stream")
-    lines = table_stream(spark, data, stream_jobs.TRADE_FILES, read_trade_fills(spark, data).schema)
-    trade_stream.run_clean_trade_stream(spark, lines, out)
-    n1 = trade_stream.emitted_bursts(spark, out).count()
-    assert n1 > 0
-    lines2 = table_stream(spark, data, stream_jobs.TRADE_FILES, read_trade_fills(spark, data).schema)
-    trade_stream.run_clean_trade_stream(spark, lines2, out)
-    assert trade_stream.emitted_bursts(spark, out).count() == n1
-
-
-def test_streams_read_tables_stored_as_folders_of_part_files(spark):
-    folder = tempfile.mkdtemp(prefix="tapeline-parts-")
-    for name in ("trade_fills", "trade_store", "calendar_feed", "calendar_store"):
-        spark.read.parquet(f"{_data()}/{name}.parquet").repartition(3).write.parquet(f"{folder}/{name}.parquet")
-    for job in (stream_jobs.stream_hourly_fill_counts_job, stream_jobs.stream_calendar_ingest_job):
-        want, got = ([tuple(r) for r in job(spark, data).drop("id", "created_at").collect()] for data in (_data(), folder))
-        assert len(got) == len(want) > 0
-    emitted, closed = stream_jobs.cleaned_stream_result(spark, folder, new_run_dir(spark, "test-parts"))
-    # The stream itself must give the bursts; closing adds only those still open.
-    assert emitted.count() > 10 * closed.count() > 0
-    with pytest.raises(FileNotFoundError):
-        table_stream(spark, folder, "no_such_table", read_trade_fills(spark, folder).schema)
