@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tapeline.functions.times import MICROS_PER_HOUR
 from tapeline.session import materialize
-from tapeline.operators.ordered import auto_block_rows, block_window, positions, with_neighbors
+from tapeline.operators.ordered import auto_block_rows, block_window, positions, running_greatest, with_neighbors
 
 # Interval tables up to this many rows are broadcast to the left side.
 BROADCAST_INTERVAL_ROWS = 2_000_000
@@ -126,3 +126,28 @@ def asof_backward(
     if next_time_out:
         cols.append(F.timestamp_micros(F.col("_end_us")).alias(next_time_out))
     return joined.select(*cols)
+
+
+def asof_as_known(
+    left: DataFrame, records: DataFrame, left_time: str, event_time: str, known_time: str, record_id: str, fields: dict[str, str]
+) -> DataFrame:
+    """Left rows with the latest record that had both happened and become known by then.
+
+    A record counts from the later of its ``event_time`` and ``known_time``.
+    Of those that count at a left row's time, the one with the greatest
+    (event time, known time, ``record_id``) is attached; ``fields`` maps output
+    names to its columns, null without such a record.  So records that become
+    known later never change a row.  Records without either time never count.
+
+    Ordered by the time from which they count, a running maximum gives the best
+    record of each moment; the left rows then meet these moments as in
+    ``asof_backward``.
+    """
+    counts_from = F.greatest(event_time, known_time)
+    payload = F.struct(*dict.fromkeys([event_time, known_time, record_id, *fields.values()]))
+    usable = records.where(F.col(event_time).isNotNull() & F.col(known_time).isNotNull())
+    moments = usable.groupBy(counts_from.alias("_from")).agg(F.max(payload).alias("_newest"))
+    ranked, n = positions(moments, ["_from"], "_p")
+    best = running_greatest(ranked, "_p", "_newest", "_best", auto_block_rows(left.sparkSession, n))
+    joined = asof_backward(left, best, left_time, "_from", "_p", {"_best": "_best"})
+    return joined.select(*left.columns, *[F.col(f"_best.{source}").alias(name) for name, source in fields.items()])

@@ -242,6 +242,18 @@ def running_sum_with_peak(
     )
 
 
+def running_greatest(df: DataFrame, position: str, value: str, out: str, block_rows: int | None = None) -> DataFrame:
+    """Adds the greatest ``value`` up to and including each row, in position order; structs compare field by field."""
+    staged = _blocked(df, position, block_rows or _rows_of(df, position))
+    local = Window.partitionBy("_blk").orderBy(position).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # One row per block.
+    tops = staged.groupBy("_blk").agg(F.max(value).alias("_top"))
+    earlier = Window.orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    carry = tops.select("_blk", F.max("_top").over(earlier).alias("_before"))
+    joined = staged.withColumn("_here", F.max(value).over(local)).join(carry, "_blk")
+    return joined.withColumn(out, F.greatest("_here", "_before")).drop("_here", "_before", "_blk")
+
+
 def count_in_lookback(
     df: DataFrame,
     group: Sequence[str],

@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapeline.operators import features
-from tapeline.plans.sqlparts import MATCHED_TRADES
-from tapeline.sources.tables import read_calendar_store, read_trade_store
+from tapeline.operators import calendar, features
+from tapeline.operators.asof import asof_as_known
+from tapeline.plans.sqlparts import MATCHED_TRADES, NORMALIZED_FEED
+from tapeline.plans.trade_jobs import write_table
+from tapeline.session import new_run_dir
+from tapeline.sources.tables import read_calendar_feed, read_calendar_store, read_trade_store
 
 
 def stored_trades_with_events(spark: SparkSession, data_dir: str, next_release: str | None = None) -> DataFrame:
@@ -30,6 +33,30 @@ SELECT id, timestamp, macro_timestamp, event_name, country, forecast, actual, pr
 """
 
 
+KNOWN_EVENT_FIELDS = {
+    "macro_timestamp": "timestamp",
+    **{c: c for c in ("record_id", "fetched_at", "event_name", "country", "forecast", "actual", "previous")},
+}
+
+
+def point_in_time_enrich_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stored trade with the latest release as the feed had it at that moment; later fetches and revisions don't count."""
+    records = calendar.normalize_calendar_feed(read_calendar_feed(spark, data_dir), keep_fetch_order=True)
+    trades = read_trade_store(spark, data_dir).select("id", "timestamp")
+    known = asof_as_known(trades, records, "timestamp", "timestamp", "fetched_at", "record_id", KNOWN_EVENT_FIELDS)
+    surprise = known.withColumn("macro_surprise", F.col("actual") - F.col("forecast"))
+    return write_table(surprise, new_run_dir(spark, "point_in_time_enrich"))
+
+
+POINT_IN_TIME_ENRICH_SQL = f"""
+WITH n AS ({NORMALIZED_FEED})
+SELECT t.id, t.timestamp, n.timestamp AS macro_timestamp, n.record_id, n.fetched_at, n.event_name, n.country,
+       n.forecast, n.actual, n.previous, n.actual - n.forecast AS macro_surprise
+FROM trade_store t LEFT JOIN n ON n.timestamp <= t.timestamp AND n.fetched_at <= t.timestamp
+QUALIFY row_number() OVER (PARTITION BY t.id ORDER BY n.timestamp DESC, n.fetched_at DESC, n.record_id DESC) = 1
+"""
+
+
 def leakage_audit_job(spark: SparkSession, data_dir: str, strict: bool = True) -> DataFrame:
     """Trades, matched, unmatched and leaking matches; strict mode fails on any leak."""
     enriched = stored_trades_with_events(spark, data_dir)

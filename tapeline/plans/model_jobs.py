@@ -110,9 +110,11 @@ def walk_forward_backtest(
         raise ValueError("a fold would train on a row of its test window")
     chosen = {f: tuned if f == 0 or reuse_tuned else params for f in range(plan.folds)}
     models = model.train_models(train, cols, chosen, "fold")
+    if missing := set(range(plan.folds)) - set(models):
+        raise ValueError(f"no labelled training rows in folds {sorted(missing)}")
     saved = [(f, bytearray(m.to_bytes())) for f, m in sorted(models.items())]
     spark.createDataFrame(saved, "fold int, model binary").write.parquet(f"{run_dir}/models")
-    union = model.predict(models, test.where(F.col("fold").isin(list(models))), key="fold")
+    union = model.predict(models, test, key="fold")
     predictions = write_table(evaluation.prediction_table(union), f"{run_dir}/prediction_table")
     summary = evaluation.fold_summary(evaluation.fold_metric_suite(predictions))
     summary.write.parquet(f"{run_dir}/fold_metrics")

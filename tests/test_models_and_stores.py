@@ -47,6 +47,15 @@ def test_each_fold_learns_only_from_its_own_rows(spark):
     assert means[0] == pytest.approx(2, abs=0.5) and means[1] == pytest.approx(102, abs=0.5)
 
 
+def test_a_small_fold_keeps_all_its_rows_beside_a_huge_one(spark):
+    rows = [(0, float(i), float(i % 7)) for i in range(20_000)] + [(1, float(i), 50.0 + i) for i in range(20)]
+    df = spark.createDataFrame(rows, "fold int, x double, label double")
+    kept = {r["fold"]: r["count"] for r in model.labelled_sample(df, ["x"], ["fold"], 1_000).groupBy("fold").count().collect()}
+    assert kept[1] == 20 and 800 < kept[0] < 1_200
+    models = model.train_models(df, ["x"], {0: SMALL, 1: SMALL}, "fold", 1_000)
+    assert model.predict(models, df, key="fold").where("fold = 1 and predicted_pnl > 30").count() == 20
+
+
 def test_grid_search_scores_every_test_row(spark):
     rows = [(0, "train" if i < 80 else "test", float(i % 13), float(i % 13 + i * i % 7)) for i in range(600)]
     df = spark.createDataFrame(rows, "split int, role string, x double, label double")

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import math
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -458,3 +459,25 @@ def test_grouped_rolling_restarts_per_group_with_or_without_broadcast(spark, mon
             frame = [p for _, p in seq[max(0, k - 5):k]]
             want = sum(frame) / len(frame) if frame else None
             assert got[i]["rolling_avg_pnl_5"] == (pytest.approx(want) if frame else None)
+
+
+def test_records_count_only_once_they_are_known(spark):
+    draw = random.Random(3)
+    start = dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc)
+
+    def at():
+        return start + dt.timedelta(minutes=draw.randrange(3_000))
+
+    records = [(i, at(), at(), float(i)) for i in range(300)] + [(900, None, at(), 0.0), (901, at(), None, 0.0)]
+    trades = [(i, at() - dt.timedelta(minutes=5)) for i in range(400)]
+    frame = spark.createDataFrame(records, "record_id long, released timestamp, fetched timestamp, value double")
+    left = spark.createDataFrame(trades, "id long, timestamp timestamp")
+    fields = {"record": "record_id", "reading": "value"}
+    got = {r["id"]: r["record"] for r in asof.asof_as_known(left, frame, "timestamp", "released", "fetched", "record_id", fields).collect()}
+    for i, time in trades:
+        known = [r for r in records if r[1] and r[2] and r[1] <= time and r[2] <= time]
+        assert got[i] == (max(known, key=lambda r: (r[1], r[2], r[0]))[0] if known else None)
+    # Whatever is fetched after a moment leaves the rows before it as they are.
+    cut = start + dt.timedelta(minutes=1_500)
+    early = asof.asof_as_known(left, frame.where(F.col("fetched") <= F.lit(cut)), "timestamp", "released", "fetched", "record_id", fields)
+    assert all(r["record"] == got[r["id"]] for r in early.where(F.col("timestamp") <= F.lit(cut)).collect())
