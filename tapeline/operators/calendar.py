@@ -218,3 +218,24 @@ def revision_audit(normalized: DataFrame, stored: DataFrame) -> DataFrame:
         "stored_actual",
         F.when(F.col("_stored"), ~F.col("stored_actual").eqNullSafe(final_actual)).alias("stale"),
     )
+
+
+READINGS = ["forecast", "actual", "previous"]
+
+
+def revised_readings(events: DataFrame, normalized: DataFrame) -> DataFrame:
+    """``events`` with each reading replaced by the latest fetched one of its release, and whether that ``changed`` any.
+
+    A release's fetches are the rows of ``normalized`` with equal time, name and
+    country, a null country being the empty text.  Per reading, the last fetch
+    in (fetched_at, record_id) order that has one counts; without any, the event
+    keeps its own.
+    """
+    fetch = F.struct("fetched_at", "record_id")
+    latest = normalized.groupBy("timestamp", "event_name", F.coalesce("country", F.lit("")).alias("_country")).agg(
+        *[F.max_by(c, F.when(F.col(c).isNotNull(), fetch)).alias(f"_{c}") for c in READINGS]
+    )
+    joined = events.withColumn("_country", F.coalesce("country", F.lit(""))).join(latest, ["timestamp", "event_name", "_country"], "left")
+    new = {c: F.coalesce(f"_{c}", c) for c in READINGS}
+    changed = ~F.forall(F.array(*[new[c].eqNullSafe(F.col(c)) for c in READINGS]), lambda same: same)
+    return joined.select(*[new.get(c, F.col(c)).alias(c) for c in events.columns], changed.alias("changed"))

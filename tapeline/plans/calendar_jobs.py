@@ -7,6 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tapeline.functions.times import utc_date
 from tapeline.operators import calendar
 from tapeline.plans.sqlparts import (
     CLEAN_STORE,
@@ -25,6 +26,7 @@ from tapeline.sources.tables import (
     read_calendar_store,
     table_path,
 )
+from tapeline.sources.versions import VersionedTable
 
 log = logging.getLogger(__name__)
 
@@ -197,3 +199,57 @@ JOIN ordered f ON f.rn_first = 1 AND f.timestamp = a.timestamp AND f.event_name
 JOIN ordered l ON l.rn_last = 1 AND l.timestamp = a.timestamp AND l.event_name = a.event_name AND l.country = a.country
 LEFT JOIN st ON st.timestamp = a.timestamp AND st.event_name = a.event_name
 """
+
+
+def versioned_calendar_store(spark: SparkSession, data_dir: str, root: str) -> VersionedTable:
+    """The calendar store of a data folder as a table whose rows can change, by month of release."""
+    month = F.substring(utc_date("timestamp").cast("string"), 1, 7)
+    return VersionedTable(spark, CALENDAR_STORE_SCHEMA, table_path(data_dir, "calendar_store"), root, month)
+
+
+def revise_calendar_store(feed: DataFrame, store: VersionedTable) -> DataFrame:
+    """Inserts the feed's new releases and gives every stored one its latest fetched readings, in one change.
+
+    Returns the new and changed events with their ``change``, written once.
+    Run again, it finds nothing.
+    """
+    normalized = calendar.normalize_calendar_feed(feed, keep_fetch_order=True)
+    stored = store.read()
+    top = stored.agg(F.max("id")).first()[0] or 0
+    new = calendar.with_new_ids(calendar.calendar_insert_candidates(normalized, stored), top, ["fetched_at", "record_id"])
+    new = new.withColumn("created_at", F.current_timestamp()).select(*store.schema.names, F.lit("inserted").alias("change"))
+    events = stored.withColumn("change", F.lit("revised")).unionByName(new)
+    revised = calendar.revised_readings(events, normalized).where("changed or change = 'inserted'").drop("changed")
+    revised = write_table(revised, new_run_dir(store.spark, "revised-events"))
+    store.change(revised.where("change = 'revised'"), revised.drop("change"), ["id"])
+    return revised
+
+
+def revise_calendar_store_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New and revised events of the calendar store after an update from the feed."""
+    store = versioned_calendar_store(spark, data_dir, new_run_dir(spark, "revise_calendar_store"))
+    revised = revise_calendar_store(read_calendar_feed(spark, data_dir), store)
+    country = F.coalesce("country", F.lit("")).alias("country")
+    return revised.select("timestamp", "event_name", country, *calendar.READINGS, "change")
+
+
+REVISED_STORE = f"""
+WITH latest AS (
+  SELECT timestamp, event_name, country,
+         last(forecast ORDER BY fetched_at, record_id) FILTER (WHERE forecast IS NOT NULL) AS f,
+         last(actual ORDER BY fetched_at, record_id) FILTER (WHERE actual IS NOT NULL) AS a,
+         last(previous ORDER BY fetched_at, record_id) FILTER (WHERE previous IS NOT NULL) AS p
+  FROM ({NORMALIZED_FEED}) GROUP BY ALL),
+events AS (
+  SELECT id, timestamp, event_name, coalesce(country, '') AS country, forecast, actual, previous, importance, timezone
+  FROM ({REFRESHED_STORE}))
+SELECT e.id, e.timestamp, e.event_name, e.country, coalesce(f, e.forecast) AS forecast, coalesce(a, e.actual) AS actual,
+       coalesce(p, e.previous) AS previous, e.importance, e.timezone,
+       CASE WHEN e.id NOT IN (SELECT id FROM calendar_store) THEN 'inserted'
+            WHEN coalesce(f, e.forecast) IS DISTINCT FROM e.forecast OR coalesce(a, e.actual) IS DISTINCT FROM e.actual
+              OR coalesce(p, e.previous) IS DISTINCT FROM e.previous THEN 'revised' END AS change
+FROM events e LEFT JOIN latest l ON l.timestamp = e.timestamp AND l.event_name = e.event_name AND l.country = e.country
+"""
+REVISE_CALENDAR_STORE_SQL = f"""
+SELECT timestamp, event_name, country, forecast, actual, previous, change FROM ({REVISED_STORE}) WHERE change IS NOT NULL
+"""

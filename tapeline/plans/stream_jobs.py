@@ -12,18 +12,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tapeline.functions.times import utc_date
 from tapeline.operators import calendar as cal_ops
+from tapeline.operators import cleaning
 from tapeline.plans.calendar_jobs import calendar_store
 from tapeline.plans.load_jobs import NEW_TRADE_COLUMNS, trade_store
 from tapeline.plans.sqlparts import CLEAN_BURSTS, CLEAN_TRADES, INSERTED_FEED
 from tapeline.plans.trade_jobs import write_table
 from tapeline.session import new_run_dir
 from tapeline.sources.tables import (
+    BURST_KEYS,
     TRADE_FILLS_SCHEMA,
     read_calendar_feed,
     read_trade_fills,
     read_trade_store,
 )
+from tapeline.sources.versions import VersionedTable
 from tapeline.streaming import incremental, loads, trades
 from tapeline.streaming.sources import SLICE_ROWS, BatchLog, arrival_slices, table_stream
 
@@ -159,3 +163,47 @@ def incremental_trade_load_job(spark: SparkSession, data_dir: str, window_days:
     incremental.incremental_trade_load(read_trade_fills(spark, data_dir), store, held, window_days)
     appended = BatchLog(spark, store.batches_dir).read(store.schema)
     return appended.select("id", *NEW_TRADE_COLUMNS, "created_at")
+
+
+def correct_late_trades(lines: DataFrame, table: VersionedTable) -> DataFrame:
+    """Brings the stream's clean trades in line with all lines, late ones included, in one change of ``table``.
+
+    Returns the rows removed and added.  Bursts and repeats never span orders,
+    so only orders (account, simulation, strategy, side) with a late line are
+    cleaned again.
+    """
+    late = trades.too_late(trades.timed_lines(lines)).select(*BURST_KEYS).distinct()
+    right = cleaning.clean_trades(lines.join(late, BURST_KEYS, "left_semi"))
+    held = table.read().join(late, BURST_KEYS, "left_semi")
+    keys = [*BURST_KEYS, "timestamp"]
+    whole = F.struct(*cleaning.CLEAN_TRADE_COLUMNS)
+    pairs = held.select(*keys, whole.alias("old")).join(right.select(*keys, whole.alias("new")), keys, "full")
+    # Sums may differ in their last digits with the order of their terms.
+    close = [F.abs(F.col(f"old.{c}") - F.col(f"new.{c}")) <= 1e-9 * F.greatest(F.lit(1.0), F.abs(f"new.{c}")) for c in ("price", "quantity", "pnl")]
+    same = F.coalesce(close[0] & close[1] & close[2], F.lit(False))
+    sides = F.array(*[F.struct(F.lit(change).alias("change"), F.col(side).alias("trade")) for change, side in (("remove", "old"), ("add", "new"))])
+    changes = pairs.where(~same).select(F.inline(sides)).where("trade is not null").select("change", "trade.*")
+    changes = write_table(changes, new_run_dir(lines.sparkSession, "late-corrections"))
+    table.change(changes.where("change = 'remove'"), changes.where("change = 'add'"), keys)
+    return changes
+
+
+def streamed_trades(spark: SparkSession, data_dir: str, out: str) -> VersionedTable:
+    """The clean trades of the trade-log stream as a table whose rows can change, by UTC day."""
+    emitted, closed = cleaned_stream_result(spark, data_dir, out)
+    write_table(emitted.unionByName(closed), f"{out}/clean")
+    return VersionedTable(spark, trades.CLEAN_TRADE_SCHEMA, f"{out}/clean", f"{out}/corrections", utc_date("timestamp"))
+
+
+def correct_late_trades_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean trades that the stream got wrong or lacks because lines came over a day late, and the right ones."""
+    table = streamed_trades(spark, data_dir, new_run_dir(spark, "correct_late_trades"))
+    return correct_late_trades(read_trade_fills(spark, data_dir), table)
+
+
+_ROUNDED = "timestamp, direction, strategy_permutation, simulation_id, account, round(price, 6), round(quantity, 6), round(pnl, 6)"
+CORRECT_LATE_TRADES_SQL = f"""
+WITH s AS (SELECT *, row({_ROUNDED}) AS r FROM ({STREAM_CLEAN_TRADES_SQL})), c AS (SELECT *, row({_ROUNDED}) AS r FROM ({CLEAN_TRADES}))
+SELECT 'remove' AS change, * EXCLUDE (r) FROM s WHERE r NOT IN (SELECT r FROM c)
+UNION ALL SELECT 'add' AS change, * EXCLUDE (r) FROM c WHERE r NOT IN (SELECT r FROM s)
+"""
