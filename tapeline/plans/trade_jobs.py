@@ -11,7 +11,7 @@ from tapeline.functions.times import utc_date
 from tapeline.operators import cleaning
 from tapeline.plans.sqlparts import CLEAN_BURSTS, CLEAN_TRADES, no_nan, parse_time
 from tapeline.session import new_run_dir
-from tapeline.sources.tables import read_trade_fills
+from tapeline.sources.tables import read_trade_csv, read_trade_fills
 
 log = logging.getLogger(__name__)
 
@@ -111,12 +111,11 @@ FROM bb GROUP BY account, simulation_id, strategy_permutation, direction, burst
 """
 
 
-def clean_trades_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean trade table, written partitioned by UTC date and read back.
+def write_clean_trades(lines: DataFrame) -> DataFrame:
+    """The clean trades of raw lines, written partitioned by UTC date and read back.
 
     Logs the exact repeats removed and the bursts dropped for lack of a price.
     """
-    lines = read_trade_fills(spark, data_dir)
     deduped_obs = Observation("clean_trades_repeats")
     burst_obs = Observation("clean_trades_bursts")
     prepared = cleaning.nan_as_null(lines)
@@ -130,7 +129,7 @@ def clean_trades_job(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if(F.col("price").isNull()).alias("no_price"),
     )
     trades = cleaning.complete_trades(all_trades).withColumn("date", utc_date("timestamp"))
-    out = write_table(trades, new_run_dir(spark, "clean_trades"), ["date"])
+    out = write_table(trades, new_run_dir(lines.sparkSession, "clean_trades"), ["date"])
     log.info(
         "clean trades: %s repeats removed, %s bursts without price dropped",
         deduped_obs.get.get("removed"),
@@ -139,6 +138,16 @@ def clean_trades_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select(*cleaning.CLEAN_TRADE_COLUMNS)
 
 
+def clean_trades_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean trade table of a data folder's log."""
+    return write_clean_trades(read_trade_fills(spark, data_dir))
+
+
+def clean_trade_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The clean trade table of CSV logs, which need neither line numbers nor arrival times."""
+    return write_clean_trades(read_trade_csv(spark, path))
+
+
 CLEAN_TRADES_SQL = CLEAN_TRADES
 
 

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tapeline.sources.csv_text import read_csv_text
+
 # The eight fields of a trade line, in log order.
 TRADE_FIELDS = [
     "timestamp",
@@ -128,37 +130,31 @@ def read_calendar_store(spark: SparkSession, root: str) -> DataFrame:
     return conform(spark.read.parquet(table_path(root, "calendar_store")), CALENDAR_STORE_SCHEMA)
 
 
-# Text that pandas-style CSV writers use for a missing value.
-CSV_NULL_WORDS = ["", "NA", "N/A", "NaN", "nan", "null", "NULL", "None", "<NA>", "#N/A", "n/a", "-NaN", "-nan"]
+# What CSV writers put for a missing value, beside an empty field.
+CSV_NULL_WORDS = [
+    "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN", "<NA>", "N/A", "NA",
+    "NULL", "NaN", "None", "n/a", "nan", "null",
+]
 
 
 def read_trade_csv(spark: SparkSession, path: str) -> DataFrame:
     """Trade lines from CSV files with a header.
 
-    Everything is read as text and bound by header name, so column order is
-    free and extra columns are ignored; the eight trade fields are required.
-    Usual null words become null before numbers are cast.  Lines of files
-    without a ``line_id`` are numbered, so that they can be cleaned like others.
+    Columns are bound by header name, so their order is free and extra columns
+    are ignored; the eight trade fields are required.  Fields that are exactly
+    a null word, quoted or not, become null; other text stays as written (see
+    ``read_csv_text``).  Lines of files without a ``line_id`` are numbered, so
+    that they can be cleaned like others.
     """
-    raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
+    raw = read_csv_text(spark, path)
     missing = [c for c in TRADE_FIELDS if c not in raw.columns]
     if missing:
         raise ValueError(f"trade file {path} lacks required columns: {missing}")
-    cleaned = raw.select(
-        *[
-            F.when(~F.col(f"`{c}`").isin(CSV_NULL_WORDS), F.col(f"`{c}`")).alias(c)
-            for c in raw.columns
-        ]
-    )
+    kept = [c for c in [*TRADE_FIELDS, "line_id"] if c in raw.columns]
+    known = raw.select(*[F.when(~F.col(c).isin(CSV_NULL_WORDS), F.col(c)).alias(c) for c in kept])
+    line_id = F.col("line_id").cast("long") if "line_id" in kept else F.monotonically_increasing_id().alias("line_id")
     numeric = {"price", "quantity", "pnl"}
-    out = cleaned.select(
-        *[
-            (F.col(c).try_cast("double") if c in numeric else F.col(c)).alias(c)
-            for c in TRADE_FIELDS
-        ],
-        F.col("line_id").cast("long") if "line_id" in cleaned.columns else F.monotonically_increasing_id().alias("line_id"),
-    )
-    return out
+    return known.select(*[F.col(c).try_cast("double").alias(c) if c in numeric else F.col(c) for c in TRADE_FIELDS], line_id)
 
 
 def read_calendar_feed_json(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
