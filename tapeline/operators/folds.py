@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapeline.functions.times import MICROS_PER_DAY
@@ -138,31 +138,32 @@ def time_series_split(
     return placed.select("*", F.col("_e.split").alias("split"), F.col("_e.role").alias("role")).drop("_e")
 
 
-def standardize_by_fold(
-    folded: DataFrame, columns: list[str], by: list[str] | None = None, min_distinct: int = 2
-) -> DataFrame:
+def scaling_statistics(train: DataFrame, columns: list[str], keys: list[str]) -> DataFrame:
+    """Mean and population deviation of each column per group: ``_mean_<column>``, ``_sd_<column>``.
+
+    The deviation is null for a column with at most two distinct values, which
+    is not scaled.  That is so if no value lies strictly between its least and
+    its greatest, which needs no set of all values.
+    """
+    ends = train.groupBy(*keys).agg(*[f(c).alias(f"_{n}_{c}") for c in columns for n, f in (("min", F.min), ("max", F.max))])
+    between = [F.bool_or((F.col(c) > F.col(f"_min_{c}")) & (F.col(c) < F.col(f"_max_{c}"))).alias(f"_more_{c}") for c in columns]
+    sums = [f(c).alias(f"_{n}_{c}") for c in columns for n, f in (("mean", F.avg), ("sd", F.stddev_pop))]
+    stats = train.join(ends, keys).groupBy(*keys).agg(*between, *sums)
+    return stats.select(*keys, *[e for c in columns for e in (f"_mean_{c}", F.when(F.col(f"_more_{c}"), F.col(f"_sd_{c}")).alias(f"_sd_{c}"))])
+
+
+def scaled(column: str) -> Column:
+    """The column's z-score by the joined ``scaling_statistics``, or its value where it is not scaled."""
+    z_score = (F.col(column) - F.col(f"_mean_{column}")) / F.col(f"_sd_{column}")
+    return F.when(F.col(f"_sd_{column}") > 0, z_score).otherwise(F.col(column)).alias(f"{column}_scaled")
+
+
+def standardize_by_fold(folded: DataFrame, columns: list[str], by: list[str] | None = None) -> DataFrame:
     """Z-scores ``columns`` with statistics of each fold's training rows.
 
-    A column is scaled when its training rows hold more than ``min_distinct``
-    distinct values and a positive population deviation; otherwise it passes
-    unchanged.  Nulls stay null.  The statistics table has one row per fold.
+    A column is scaled when its training rows hold more than two distinct
+    values; otherwise it passes unchanged.  Nulls stay null.
     """
     keys = by if by is not None else ["fold"]
-    train = folded.where(F.col("role") == "train")
-    aggs = []
-    for c in columns:
-        aggs += [
-            F.avg(c).alias(f"_mean_{c}"),
-            F.stddev_pop(c).alias(f"_sd_{c}"),
-            F.count_distinct(c).alias(f"_nd_{c}"),
-        ]
-    stats = train.groupBy(*keys).agg(*aggs)
-    joined = folded.join(F.broadcast(stats), keys, "left")
-    out = joined
-    for c in columns:
-        scale = (F.col(f"_nd_{c}") > min_distinct) & (F.col(f"_sd_{c}") > 0)
-        out = out.withColumn(
-            f"{c}_scaled",
-            F.when(scale, (F.col(c) - F.col(f"_mean_{c}")) / F.col(f"_sd_{c}")).otherwise(F.col(c)),
-        )
-    return out.drop(*[f"_{s}_{c}" for c in columns for s in ("mean", "sd", "nd")])
+    stats = scaling_statistics(folded.where(F.col("role") == "train"), columns, keys)
+    return folded.join(stats, keys, "left").select(*[folded[c] for c in folded.columns], *[scaled(c) for c in columns])

@@ -8,15 +8,21 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapeline.operators import encoding, evaluation, model
+from tapeline.operators import cleaning, encoding, evaluation, model
 from tapeline.operators import folds as fold_ops
+from tapeline.operators.calendar import with_new_ids
 from tapeline.operators.features import attach_latest_event
+from tapeline.operators.ordered import group_rank
+from tapeline.plans.load_jobs import NEW_TRADE_COLUMNS, new_trades
 from tapeline.plans.trade_jobs import write_table
 from tapeline.session import new_run_dir
-from tapeline.sources.tables import read_calendar_store, read_trade_store
+from tapeline.sources.tables import BURST_KEYS, read_calendar_store, read_trade_fills, read_trade_store
 
 log = logging.getLogger(__name__)
 
+# Columns whose scaling is saved with a model.
+SCALED = ["price", "quantity"]
+
 
 def model_name(data_dir: str) -> str:
     """The registry name of the PnL model trained on a data folder."""
@@ -33,11 +39,17 @@ def stored_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.checkpoint(eager=True)
 
 
-def train_pnl_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fits and saves the default model on all stored trades; returns in-sample predictions."""
+def feature_state(enriched: DataFrame) -> dict[str, DataFrame]:
+    """What new trades need to get the same features: the code of each event name, and how prices and quantities are scaled."""
+    scaling = fold_ops.scaling_statistics(enriched.withColumn("all", F.lit(True)), SCALED, ["all"])
+    return {"event_codes": group_rank(enriched, "event_name", "event_type_code"), "scaling": scaling}
+
+
+def train_pnl_model_job(spark: SparkSession, data_dir: str, params: model.GbtParams = model.GbtParams()) -> DataFrame:
+    """Fits the default model on all stored trades and saves it with its feature state; returns in-sample predictions."""
     cols, labelled = encoding.feature_target_split(stored_feature_table(spark, data_dir))
-    fitted = model.train_model(labelled, cols, model.GbtParams())
-    path = model.save_model(fitted, spark, model_name(data_dir))
+    fitted = model.train_model(labelled, cols, params)
+    path = model.save_model(fitted, spark, model_name(data_dir), feature_state(stored_trades_enriched(spark, data_dir)))
     log.info("saved PnL model at %s", path)
     return model.predict(fitted, labelled).select(
         "id", F.col("pnl").alias("actual_pnl"), "predicted_pnl"
@@ -63,6 +75,39 @@ def batch_score_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.join(strategies, "id").select("id", "timestamp", "strategy_permutation", "predicted_pnl")
 
 
+def score_new_trades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scores the log's trades that the store lacks with the saved model and feature state of this data, without fitting.
+
+    Rolling and activity features look back on stored and new trades alike;
+    event codes and scaling are the saved ones, whatever the new trades hold.
+    An unknown or missing event has code -1.  A missing model is an error.
+    """
+    fitted, path = model.load_model(spark, model_name(data_dir))
+    stored = read_trade_store(spark, data_dir)
+    fresh = new_trades(cleaning.clean_trades(read_trade_fills(spark, data_dir)), stored)
+    fresh = with_new_ids(fresh, stored.agg(F.max("id")).first()[0] or 0, ["timestamp", *BURST_KEYS])
+    columns = ["id", *NEW_TRADE_COLUMNS]
+    timeline = stored.select(*columns, F.lit(False).alias("is_new")).unionByName(fresh.select(*columns, F.lit(True).alias("is_new")))
+    enriched = attach_latest_event(timeline, read_calendar_store(spark, data_dir))
+    table = encoding.feature_matrix(enriched, id_col="id", keep=["is_new", *BURST_KEYS, "event_name"]).where("is_new")
+    table = table.drop("event_type_code").join(spark.read.parquet(f"{path}/event_codes"), "event_name", "left")
+    table = table.withColumn("event_type_code", F.coalesce("event_type_code", F.lit(-1)).cast("int"))
+    # One row for all trades.
+    table = table.withColumn("all", F.lit(True)).join(F.broadcast(spark.read.parquet(f"{path}/scaling")), "all", "left")
+    scored = model.predict(fitted, table)
+    return scored.select(
+        "timestamp", "account", "simulation_id", "strategy_permutation", "direction", "event_type_code",
+        *[fold_ops.scaled(c) for c in SCALED], "predicted_pnl",
+    )
+
+
+def score_new_trades_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scores trades not stored yet with the saved model of this data (trained first if none is saved)."""
+    if model.latest_model_path(spark, model_name(data_dir)) is None:
+        train_pnl_model_job(spark, data_dir)
+    return score_new_trades(spark, data_dir)
+
+
 def tuning_splits(table: DataFrame) -> DataFrame:
     """Three expanding row-count splits of a labelled feature table."""
     return fold_ops.time_series_split(table, ["timestamp", "id"])

@@ -3,12 +3,16 @@
 import datetime as dt
 import os
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from tapeline.operators import model
-from tapeline.plans import calendar_jobs, load_jobs, model_jobs
+from tapeline.operators.boosting import fit_trees
+from tapeline.plans import calendar_jobs, feature_jobs, load_jobs, model_jobs
 from tapeline.session import new_run_dir
+from tests.compare import duckdb_frame
 
 SMALL = model.GbtParams(trees=8, depth=3)
 
@@ -47,21 +51,58 @@ def test_each_fold_learns_only_from_its_own_rows(spark):
     assert means[0] == pytest.approx(2, abs=0.5) and means[1] == pytest.approx(102, abs=0.5)
 
 
-def test_a_small_fold_keeps_all_its_rows_beside_a_huge_one(spark):
-    rows = [(0, float(i), float(i % 7)) for i in range(20_000)] + [(1, float(i), 50.0 + i) for i in range(20)]
-    df = spark.createDataFrame(rows, "fold int, x double, label double")
-    kept = {r["fold"]: r["count"] for r in model.labelled_sample(df, ["x"], ["fold"], 1_000).groupBy("fold").count().collect()}
-    assert kept[1] == 20 and 800 < kept[0] < 1_200
-    models = model.train_models(df, ["x"], {0: SMALL, 1: SMALL}, "fold", 1_000)
+def test_all_rows_are_trained_on_in_shards(spark):
+    rows = [(i, 0, float(i % 50), float(i % 7)) for i in range(20_000)] + [(i, 1, float(i), 50.0 + i) for i in range(20)]
+    df = spark.createDataFrame(rows, "id long, fold int, x double, label double")
+    sizes = {(r["fold"], r["shard"]): r["count"] for r in model.in_shards(df, ["x"], ["fold"], 4_100).groupBy("fold", "shard").count().collect()}
+    assert sizes[1, 0] == 20 and len(sizes) == 6 and sum(sizes.values()) == 20_020 and max(sizes.values()) < 4_500
+    models = model.train_models(df, ["x"], {0: SMALL, 1: SMALL}, "fold", 4_100)
     assert model.predict(models, df, key="fold").where("fold = 1 and predicted_pnl > 30").count() == 20
+    whole = model.train_models(df, ["x"], {0: SMALL, 1: SMALL}, "fold")
+    x = np.arange(50.0)[:, None]
+    assert np.abs(models[0].trees.margins(x) - whole[0].trees.margins(x)).max() < 0.3
+    assert (models[1].trees.margins(x) == whole[1].trees.margins(x)).all()
+
+
+def test_the_mean_of_fits_holds_for_their_first_trees_too():
+    draw = np.random.default_rng(1)
+    fits = [fit_trees(x := draw.normal(size=(300, 3)), x[:, 0] + draw.normal(size=300), trees=6, depth=2) for _ in range(3)]
+    x = draw.normal(size=(40, 3))
+    for trees in (1, 4, 6):
+        want = np.mean([f.margins(x, trees) for f in fits], axis=0)
+        assert model.mean_of_fits(fits).margins(x, 3 * trees) == pytest.approx(want)
+
+
+def test_new_trades_are_scored_with_the_saved_state(spark):
+    data = _data()
+    with pytest.raises(FileNotFoundError):
+        model_jobs.score_new_trades(spark, data + "/")
+    model_jobs.train_pnl_model_job(spark, data, SMALL)
+    scored = model_jobs.score_new_trades(spark, data).toPandas()
+    keys = ["account", "simulation_id", "strategy_permutation", "direction", "timestamp"]
+    again = model_jobs.score_new_trades(spark, data).toPandas()
+    pd.testing.assert_frame_equal(*[f.sort_values(keys).reset_index(drop=True) for f in (scored, again)])
+    assert np.isfinite(scored["predicted_pnl"]).all()
+    want = duckdb_frame(f"""
+        WITH n AS ({load_jobs.LOAD_NEW_TRADES_SQL}), seen AS ({feature_jobs.ASOF_LATEST_EVENT_SQL}),
+        codes AS (SELECT event_name, row_number() OVER (ORDER BY event_name) - 1 AS code FROM (SELECT DISTINCT event_name FROM seen WHERE event_name IS NOT NULL)),
+        e AS (SELECT * FROM calendar_store QUALIFY row_number() OVER (PARTITION BY timestamp ORDER BY id DESC) = 1)
+        SELECT n.account, n.simulation_id, n.strategy_permutation, n.direction, epoch_us(n.timestamp) AS us, coalesce(code, -1) AS code,
+               (n.price - (SELECT avg(price) FROM trade_store)) / (SELECT stddev_pop(price) FROM trade_store) AS price
+        FROM n ASOF LEFT JOIN e ON n.timestamp >= e.timestamp LEFT JOIN codes USING (event_name)""", data)
+    scored["us"] = scored["timestamp"].astype("datetime64[us]").astype("int64")
+    both = scored.merge(want, on=["account", "simulation_id", "strategy_permutation", "direction"], how="outer")
+    both = both[(both["us_x"] - both["us_y"]) % 3_600_000_000 == 0].drop_duplicates(["account", "simulation_id", "strategy_permutation", "direction", "us_y"])
+    assert len(both) == len(scored) == len(want) > 0
+    assert (both["event_type_code"] == both["code"]).all() and np.allclose(both["price_scaled"], both["price"])
 
 
 def test_grid_search_scores_every_test_row(spark):
     rows = [(0, "train" if i < 80 else "test", float(i % 13), float(i % 13 + i * i % 7)) for i in range(600)]
     df = spark.createDataFrame(rows, "split int, role string, x double, label double")
     points = [model.GbtParams(trees=5, depth=2)]
-    bounded, full = (model.grid_search(df, ["x"], points, max_rows=n).first()["mean_mse"] for n in (100, 1000))
-    assert abs(bounded - full) < 1e-9
+    sharded, full = (model.grid_search(df, ["x"], points, shard_rows=n).first()["mean_mse"] for n in (100, 1000))
+    assert abs(sharded - full) < 0.5
 
 
 def test_grid_search_shares_fits_across_tree_counts(spark):
