@@ -91,9 +91,8 @@ def toxicity_scores_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Documents that repeat passages of others or of themselves, with the text that is left of them."""
-    documents = table(spark, data_dir, "documents").select("doc_id", "text")
-    return passages.remove_repeated_passages(documents).where("cut_sentences > 0")
+    """Every document with the text that is left once passages seen before are cut, and how many sentences went."""
+    return passages.remove_repeated_passages(table(spark, data_dir, "documents").select("doc_id", "text"))
 
 
 def url_verdicts_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,8 +26,9 @@ SENTENCE_END = re.compile(
 LONG_SENTENCE = 200
 WORD = re.compile(r"\S+\s*")
 FILTER_BITS = 1 << 27
-SPAN_COLUMNS = {"span": pa.int64(), "doc": pa.int64(), "copy": pa.int64(), "first": pa.int32(), "last": pa.int32()}
-BASE = 0x9E3779B97F4A7C15
+SPAN_COLUMNS = {"span": pa.int64(), "check": pa.int64(), "doc": pa.int64(), "copy": pa.int64(), "first": pa.int32(), "last": pa.int32()}
+# Bases of the two hashes of a span, which are equal only for equal spans in a corpus of any size.
+BASES = 0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F
 
 
 def sentence_bounds(text: str) -> list[tuple[int, int]]:
@@ -61,8 +62,8 @@ def _powers(base: int, count: int) -> np.ndarray:
     return np.cumprod(factors)
 
 
-def sentence_spans(text: str, sentences: int, words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hash, first and last sentence of each run of several consecutive sentences.
+def sentence_spans(text: str, sentences: int, words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Two hashes, first and last sentence of each run of several consecutive sentences.
 
     From each sentence the shortest run of at least ``sentences`` sentences and
     ``words`` words is taken forwards, and likewise backwards, so each sentence
@@ -73,7 +74,7 @@ def sentence_spans(text: str, sentences: int, words: int) -> tuple[np.ndarray, n
     parts = [text[a:b].split() for a, b in sentence_bounds(text)]
     count = len(parts)
     if count < sentences:
-        return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.int64)
+        return (np.empty(0, np.int64),) * 4
     total = np.zeros(count + 1, dtype=np.int64)
     np.cumsum([len(p) for p in parts], out=total[1:])
     place = np.arange(count)
@@ -83,11 +84,16 @@ def sentence_spans(text: str, sentences: int, words: int) -> tuple[np.ndarray, n
     runs = np.unique(np.concatenate([place[ahead] * count + last[ahead], start[behind] * count + place[behind]]))
     first, last = runs // count, runs % count
     size = 1 << count.bit_length()
-    sums = np.zeros(count + 1, dtype=np.uint64)
-    np.cumsum(np.fromiter(map(xxhash.xxh64_intdigest, map(" ".join, parts)), np.uint64, count) * _powers(BASE, size)[:count], out=sums[1:])
-    spans = (sums[last + 1] - sums[first]) * _powers(pow(BASE, -1, 1 << 64), size)[first]
-    spans ^= spans >> np.uint64(31)
-    return spans.view(np.int64), first, last
+    hashes = np.fromiter(map(xxhash.xxh64_intdigest, map(" ".join, parts)), np.uint64, count)
+    spans = []
+    for base in BASES:
+        sums = np.zeros(count + 1, dtype=np.uint64)
+        np.cumsum(hashes * _powers(base, size)[:count], out=sums[1:])
+        span = (sums[last + 1] - sums[first]) * _powers(pow(base, -1, 1 << 64), size)[first]
+        spans.append((span ^ (span >> np.uint64(31))).view(np.int64))
+        # The second hash starts from other values, so that both seldom fail together.
+        hashes = (hashes ^ (hashes >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
+    return *spans, first, last
 
 
 def _spans_of(sentences: int, words: int, wanted: np.ndarray | None = None):
@@ -97,10 +103,10 @@ def _spans_of(sentences: int, words: int, wanted: np.ndarray | None = None):
             for start in range(0, batch.num_rows, 500):
                 part = batch.slice(start, 500)
                 found = [sentence_spans(text, sentences, words) for text in part["text"].to_pylist()]
-                sizes = [len(spans) for spans, _, _ in found]
-                span, first, last = (np.concatenate(c) for c in zip(*found))
+                sizes = [len(spans) for spans, *_ in found]
+                span, check, first, last = (np.concatenate(c) for c in zip(*found))
                 doc, copy = np.repeat(part["doc"].to_numpy(), sizes), np.repeat(part["copy"].to_numpy(), sizes)
-                out = {"span": span, "doc": doc, "copy": copy, "first": first, "last": last}
+                out = {"span": span, "check": check, "doc": doc, "copy": copy, "first": first, "last": last}
                 if wanted is not None:
                     bit = span & (FILTER_BITS - 1)
                     keep = (wanted[bit >> 3] >> (bit & 7)) & 1 == 1
@@ -130,8 +136,8 @@ def without_sentences(text: str, numbers: np.ndarray) -> str:
     return "".join(text[starts[i] : starts[i + 1]] for i in np.flatnonzero(~gone)).rstrip()
 
 
-def remove_repeated_passages(documents: DataFrame, sentences: int = 2, words: int = 24) -> DataFrame:
-    """``documents`` with repeated passages cut from ``text``, and the number of cut sentences in ``cut_sentences``.
+def remove_repeated_passages(documents: DataFrame, sentences: int = 2, words: int = 24, count: str = "cut_sentences") -> DataFrame:
+    """``documents`` with repeated passages cut from ``text``, and the number of cut sentences in a column named ``count``.
 
     Every run of several consecutive sentences with enough words is hashed and
     matched over the whole corpus.  The run in the smallest ``doc_id``, and
@@ -143,22 +149,21 @@ def remove_repeated_passages(documents: DataFrame, sentences: int = 2, words: in
     sends on just the spans whose bit is set in a bitmap of the repeated ones.
     """
     spark = documents.sparkSession
-    added = [c for c in ("cut_sentences",) if c in documents.columns]
-    documents = documents.drop(*added)
+    documents = documents.drop(count)
     doc = F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1)).alias("doc")
     texts = documents.where("text is not null").select(doc, F.xxhash64("text").alias("copy"), "text")
-    schema = "span long, doc long, copy long, first int, last int"
+    schema = "span long, check long, doc long, copy long, first int, last int"
     place = F.struct("doc", "copy", "first", "last")
 
     seen = texts.mapInArrow(_spans_of(sentences, words), schema)
     # A row that repeats both id and text repeats its places too, so two different places make a repeat.
-    tally = seen.groupBy("span").agg(F.min(place).alias("origin"), F.max(place).alias("other"))
-    repeated_path = write_table(tally.where("origin <> other").select("span", "origin"), "repeated-spans")
+    tally = seen.groupBy("span", "check").agg(F.min(place).alias("origin"), F.max(place).alias("other"))
+    repeated_path = write_table(tally.where("origin <> other").select("span", "check", "origin"), "repeated-spans")
     repeated = spark.read.parquet(repeated_path)
     wanted = span_filter(repeated)
 
     again = texts.mapInArrow(_spans_of(sentences, words, wanted), schema)
-    extra = again.join(repeated, "span").where(place != F.col("origin"))
+    extra = again.join(repeated, ["span", "check"]).where(place != F.col("origin"))
     cuts = extra.groupBy("doc", "copy").agg(F.array_distinct(F.flatten(F.collect_set(F.sequence("first", "last")))).alias("numbers"))
     cuts = spark.read.parquet(write_table(cuts, "repeated-passages"))
     drop_table(spark, repeated_path)
@@ -172,5 +177,5 @@ def remove_repeated_passages(documents: DataFrame, sentences: int = 2, words: in
     joined = documents.join(cuts, (doc == F.col("__doc")) & (F.xxhash64("text") == F.col("__copy")), "left")
     return joined.select(
         *[cut("text", "__numbers").alias("text") if c == "text" else F.col(f"`{c}`") for c in documents.columns],
-        F.coalesce(F.size("__numbers"), F.lit(0)).alias("cut_sentences"),
+        F.coalesce(F.size("__numbers"), F.lit(0)).alias(count),
     )

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tapeline.llm.training import labelled_sample
-from tapeline.operators.boosting import BoostedTrees, fit_trees
+from tapeline.llm.trees import TreeClassifier, fit_classifier
 
 UPPER = b"ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 DIGITS = b"0123456789"
@@ -76,20 +76,25 @@ def statistics_matrix(texts: pd.Series) -> np.ndarray:
     return np.array([document_statistics(t) for t in texts], dtype=np.float64).reshape(-1, len(STATISTICS))
 
 
-def fit_quality_model(documents: DataFrame, labels: DataFrame, usable: Column, max_rows: int = 20_000) -> BoostedTrees:
+def fit_quality_model(documents: DataFrame, labels: DataFrame, usable: Column, max_rows: int = 20_000) -> TreeClassifier:
     """Fit on about ``max_rows`` labelled rows for which ``usable`` (a condition on ``doc_id``) holds.
 
     Statistics are computed on the executors; only they and the labels reach
-    the driver.
+    the driver.  Null and empty texts count like others.  A repeated id takes
+    its largest label; without any labelled row every text gets an even score.
     """
     sample = labelled_sample(documents, labels, "quality", usable, max_rows)
     measured = F.pandas_udf(lambda texts: pd.Series(list(statistics_matrix(texts))), T.ArrayType(T.DoubleType()))
     rows = sample.select("doc_id", "label", measured("text").alias("x")).toArrow().sort_by("doc_id")
     x = np.array(rows["x"].to_pylist(), dtype=np.float64).reshape(-1, len(STATISTICS))
-    return fit_trees(x, rows["label"].to_numpy(), objective="logistic", trees=80, depth=4, rate=0.15, bins=64)
+    return fit_classifier(x, rows["label"].to_numpy(), trees=80, depth=4, rate=0.15)
 
 
-def score_quality(documents: DataFrame, model: BoostedTrees) -> DataFrame:
-    """``documents`` with a ``quality_score`` from 0 to 1; null and empty texts get a score too."""
-    score = F.pandas_udf(lambda texts: pd.Series(model.probabilities(statistics_matrix(texts))), T.DoubleType())
-    return documents.withColumn("quality_score", score("text"))
+def quality_score(model: TreeClassifier) -> Column:
+    """Score from 0 to 1 of the ``text`` column; null and empty texts get one too."""
+    return F.pandas_udf(lambda texts: pd.Series(model.probabilities(statistics_matrix(texts))), T.DoubleType())("text")
+
+
+def score_quality(documents: DataFrame, model: TreeClassifier) -> DataFrame:
+    """``documents`` with their ``quality_score``, in place of a column of that name; one row for each, equal texts alike."""
+    return documents.withColumn("quality_score", quality_score(model))

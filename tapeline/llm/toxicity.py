@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tapeline.llm.training import labelled_sample
-from tapeline.operators.boosting import BoostedTrees, fit_trees
+from tapeline.llm.trees import TreeClassifier, fit_classifier
 
 WORD = re.compile(r"[^\W_]+(?:[^\w\s][^\W_]+)*")
 LETTERS = re.compile(r"[^\W\d_]+")
@@ -123,7 +123,7 @@ def toxicity_features(text: str | None, lexicon: dict[str, float]) -> list[float
 @dataclass(frozen=True)
 class ToxicityModel:
     lexicon: dict[str, float]
-    trees: BoostedTrees
+    trees: TreeClassifier
     steps: np.ndarray
     levels: np.ndarray
 
@@ -153,6 +153,7 @@ def fit_toxicity_model(documents: DataFrame, labels: DataFrame, usable: Column,
 
     One half of the sample gives the lexicon, most of the other half the trees,
     and the rest the calibration, so no step is judged on rows it has seen.
+    A repeated id takes its largest label; without labelled rows all scores are 0.
     """
     sample = labelled_sample(documents, labels, "toxic", usable, max_rows)
     lexicon = learn_lexicon(sample.where("part < 50"))
@@ -161,11 +162,14 @@ def fit_toxicity_model(documents: DataFrame, labels: DataFrame, usable: Column,
     rows = sample.where("part >= 50").select("doc_id", "label", "part", measured("text").alias("x")).toArrow().sort_by("doc_id")
     x = np.array(rows["x"].to_pylist(), dtype=np.float64).reshape(-1, len(FEATURES))
     y, part = rows["label"].to_numpy(), rows["part"].to_numpy()
-    trees = fit_trees(x[part < 85], y[part < 85], objective="logistic", trees=60, depth=3, rate=0.15)
+    trees = fit_classifier(x[part < 85], y[part < 85], trees=60, depth=3, rate=0.15)
     return ToxicityModel(lexicon, trees, *isotonic_steps(trees.margins(x[part >= 85]), y[part >= 85]))
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
-    """``documents`` with a ``toxicity_score`` from 0 to 1; null and empty texts get a score too."""
+    """``documents`` with a ``toxicity_score`` from 0 to 1, in place of a column of that name.
+
+    Null and empty texts get a score too, and equal texts equal ones.
+    """
     score = F.pandas_udf(lambda texts: pd.Series(model.scores(texts)), T.DoubleType())
     return documents.withColumn("toxicity_score", score("text"))

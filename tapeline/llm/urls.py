@@ -28,8 +28,10 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     The longest rule wins; of equally long ones the longer host, then ``block``.
     A url that no rule fits (null and malformed ones too) gets ``default``.
 
+    Each page gives one row, repeated ones too.
+
     Each distinct host and path becomes one expression per host suffix and
-    path prefix, the latter only in lengths that rules have.  Expressions meet
+    path prefix, both only in lengths that rules have.  Expressions meet
     rules on a short hash prefix and count only if the full digests agree.
     """
     rule = F.concat("rule_host", "rule_path")
@@ -37,14 +39,16 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     known = rules.where("rule_host is not null and rule_path is not null").select(
         rule.alias("rule"), F.length("rule_host").alias("host_length"), F.col("verdict").alias("rule_verdict"),
         digest.alias("rule_digest"), F.substring(digest, 1, HASH_PREFIX).alias("short"), F.length("rule_path").alias("path_length"),
+        F.size(F.split("rule_host", r"\.")).alias("labels"),
     )
-    lengths = [r["path_length"] for r in known.select("path_length").distinct().collect()]
+    # As many numbers as rules have different lengths.
+    sizes = known.agg(F.collect_set("path_length").alias("paths"), F.collect_set("labels").alias("hosts")).first()
 
     read = pages.select("page_id", url_host("url").alias("host"), url_path("url").alias("path"))
     labels = F.split("host", r"\.")
-    suffixes = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
+    suffixes = F.array_compact(F.array(*[F.when(F.size(labels) >= n, F.array_join(F.slice(labels, -n, n), ".")) for n in sizes["hosts"]]))
     prefixes = F.filter(
-        F.array(*[F.when(F.length("path") >= n, F.substring("path", 1, n)) for n in lengths] or [F.lit(None).cast("string")]),
+        F.array(*[F.when(F.length("path") >= n, F.substring("path", 1, n)) for n in sizes["paths"]] or [F.lit(None).cast("string")]),
         lambda p: p.isNotNull(),
     )
     places = read.select("host", "path").where("host <> ''").distinct()

@@ -6,6 +6,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from tapeline.llm import quality, toxicity
+from tapeline.llm.trees import fit_classifier
 
 # Made-up insults stand in for real ones.
 INSULTS = ["grobnik", "zulpar", "vemtosh"]
@@ -66,3 +67,18 @@ def test_isotonic_steps_do_not_fall():
     steps, levels = toxicity.isotonic_steps(x, (x + np.random.default_rng(1).normal(size=200) > 0).astype(int))
     assert (np.diff(steps) >= 0).all() and (np.diff(levels) >= 0).all()
     assert toxicity.isotonic_steps(np.ones(4), np.array([0, 1, 1, 0]))[1].tolist() == [0.5, 0.5]
+
+
+def test_trees_walked_at_once_give_what_each_tree_gives():
+    draw = np.random.default_rng(2)
+    x = draw.normal(size=(500, 4)).round(1)
+    model = fit_classifier(x, (x[:, 0] * x[:, 2] > 0).astype(int), trees=20, depth=3, rate=0.3)
+    for row, got in zip(x[:60], model.margins(x[:60])):
+        want = model.base
+        for measure, limit, leaf in zip(*(a.reshape(20, -1) for a in (model.measure, model.limit, model.leaf))):
+            node = 0
+            while node < len(measure):
+                node = 2 * node + 1 + int(row[measure[node]] > limit[node])
+            want += leaf[node - len(measure)]
+        assert abs(want - got) < 1e-9
+    assert np.mean((model.probabilities(x) > 0.5) == (x[:, 0] * x[:, 2] > 0)) > 0.95

@@ -7,7 +7,7 @@ import numpy as np
 from tapeline.llm import simhash
 from tapeline.llm.components import connected_components
 from tapeline.llm.contamination import find_contamination, shingle_hashes, weighted_overlap
-from tapeline.llm.passages import remove_repeated_passages
+from tapeline.llm.passages import remove_repeated_passages, sentence_bounds
 from tapeline.llm.vectors import near_duplicate_vectors
 
 
@@ -88,6 +88,45 @@ def test_passages_stay_only_where_they_stand_first(make_documents):
     assert remove_repeated_passages(make_documents([])).count() == 0
 
 
+def _without_repeats(rows, sentences=2, words=24):
+    """The sentences left of each text once those in any run seen before, read by id and place, are cut."""
+    parts = {i: [" ".join(text[a:b].split()) for a, b in sentence_bounds(text)] for i, text in rows}
+    runs = {}
+    for i, split in sorted(parts.items()):
+        size = [len(part.split()) for part in split]
+
+        def enough(first, end):
+            return end - first >= sentences and sum(size[first:end]) >= words
+
+        for first in range(len(split)):
+            for end in range(first + sentences, len(split) + 1):
+                if enough(first, end):
+                    # Longer runs from here hold this one; shorter ones from a later sentence are found there.
+                    runs.setdefault(tuple(split[first:end]), []).append((i, first, end - 1))
+                    break
+        for end in range(len(split), 0, -1):
+            first = next((f for f in range(end - sentences, -1, -1) if enough(f, end)), None)
+            if first is not None and (i, first, end - 1) not in runs.get(tuple(split[first:end]), []):
+                runs.setdefault(tuple(split[first:end]), []).append((i, first, end - 1))
+    cut = {(i, n) for places in runs.values() for i, first, last in sorted(places)[1:] for n in range(first, last + 1)}
+    return {i: [s for n, s in enumerate(split) if (i, n) not in cut] for i, split in parts.items()}
+
+
+def test_repeated_passages_match_brute_force(make_documents):
+    draw = random.Random(6)
+    pool = [_prose(draw, draw.randint(3, 15)).strip(".,") + draw.choice([". ", "! ", "\n"]) for _ in range(60)]
+    rows = []
+    for i in range(120):
+        text = [draw.choice(pool) if draw.random() < 0.2 else _prose(draw, 9).strip(".,") + ". " for _ in range(draw.randint(1, 25))]
+        at = draw.randrange(50)
+        rows.append((i, "".join(text + pool[at : at + draw.randint(0, 8)])))
+    rows.append((500, "".join(pool) * 3))
+    got = {r["doc_id"]: r["text"] for r in remove_repeated_passages(make_documents(rows)).collect()}
+    want = _without_repeats(rows)
+    assert {i: " ".join(text.split()) for i, text in got.items()} == {i: " ".join(left) for i, left in want.items()}
+    assert sum(len(got[i]) < len(text.rstrip()) for i, text in rows) > 30
+
+
 def test_passages_match_whatever_space_separates_their_words(make_documents):
     draw = random.Random(3)
     table = "\n".join("\t".join(f"cell{row}x{i}" for i in range(9)) for row in range(7))

@@ -3,6 +3,8 @@
 import base64
 import gzip
 import hashlib
+import random
+import re
 
 from pyspark.sql import functions as F
 
@@ -69,6 +71,20 @@ def test_longest_rule_wins(spark):
     assert judge_urls(pages.where("false"), spark.createDataFrame(rules, RULES_SCHEMA)).count() == 0
 
 
+def test_verdicts_match_brute_force(spark):
+    draw = random.Random(4)
+    names, paths = ["a", "b", "co", "x.y"], ["/", "/p", "/p/q", "/r"]
+    rules = [(".".join(draw.choices(names, k=draw.randint(1, 3))), draw.choice(paths), draw.choice(["allow", "block"])) for _ in range(25)]
+    urls = ["s://" + ".".join(draw.choices(names, k=draw.randint(1, 5))) + draw.choice(["", "?/p", *paths]) + draw.choice(["", "q", "/q#p"]) for _ in range(300)]
+    urls.append("s://" + "a." * 20_000 + "b/p")
+    pages = spark.createDataFrame([*enumerate(urls)], "page_id long, url string")
+    got = {r["page_id"]: (r["rule"], r["verdict"]) for r in judge_urls(pages, spark.createDataFrame(rules, RULES_SCHEMA)).collect()}
+    for i, url in enumerate(urls):
+        host, path = re.fullmatch("s://([^/?#]*)([^?#]*).*", url).groups()
+        fits = [(len(h + p), len(h), v, h + p) for h, p, v in rules if ("." + host).endswith("." + h) and path.startswith(p)]
+        assert got[i] == ((max(fits)[3], max(fits)[2]) if fits else (None, "allow"))
+
+
 def test_shards_are_even_gapless_and_steady(spark, make_documents):
     documents = make_documents([(i, "é" * (i % 5)) for i in range(4000)] + [(None, None), (7, "x"), (7, "x")])
     placed = assign_shards(documents, regular_tree(16), regular_tree(17))
