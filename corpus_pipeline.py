@@ -28,7 +28,7 @@ def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality classifier scores below 0.5."""
     model = quality.fit_quality_model(docs, table(spark, sf_dir, "labels"), F.lit(True))
-    return quality.score_quality(docs, model).where("quality_score >= 0.5").drop("quality_score")
+    return docs.where(quality.quality_score(model) >= 0.5)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,15 +39,15 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages seen in earlier documents; a document of which nothing is left goes."""
-    cut = passages.remove_repeated_passages(docs)
-    cut = cut.where("cut_sentences = 0 or text <> ''")
+    cut = passages.remove_repeated_passages(docs, count="__cut")
+    cut = cut.where("__cut = 0 or text <> ''")
     if "n_chars" in docs.columns:
-        cut = cut.withColumn("n_chars", F.when(F.col("cut_sentences") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars")))
+        cut = cut.withColumn("n_chars", F.when(F.col("__cut") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars")))
     return cut.select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that contain a benchmark item."""
+    """Drop documents that contain a benchmark item; documents without an id cannot be named and stay."""
     return without_ids(docs, contamination.find_contamination(docs, table(spark, sf_dir, "benchmark")))
 
 
