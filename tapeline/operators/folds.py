@@ -17,7 +17,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapeline.functions.times import MICROS_PER_DAY
+from tapeline.functions.times import MICROS_PER_DAY, MICROS_PER_HOUR
+from tapeline.operators import features
 from tapeline.operators.ordered import positions
 
 
@@ -167,3 +168,34 @@ def standardize_by_fold(folded: DataFrame, columns: list[str], by: list[str] | N
     keys = by if by is not None else ["fold"]
     stats = scaling_statistics(folded.where(F.col("role") == "train"), columns, keys)
     return folded.join(stats, keys, "left").select(*[folded[c] for c in folded.columns], *[scaled(c) for c in columns])
+
+
+def _activity(trades: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    rolled = features.add_timeline_features(trades, by=by)
+    return features.add_strategy_frequency(features.add_trade_frequency(rolled, by=by), by=by)
+
+
+def warm_start_features(trades: DataFrame, train_days: float = 30, test_days: float = 7) -> DataFrame:
+    """Rolling PnL and activity features of each fold's test trades, with windows that reach into its training trades.
+
+    ``trades`` has ``id``, ``timestamp``, ``pnl`` and ``strategy_permutation``.
+    Trades outside a fold's two windows don't count in it.  Both windows join
+    without a gap, so a feature differs from that of the whole timeline only if
+    it looks back past the start of the training window.  Features are
+    therefore computed once for all folds, and again only for the few folds
+    with hardly any training trades.
+    """
+    folded = walk_forward_folds(trades, train_days=train_days, test_days=test_days)
+    hour = F.floor(F.unix_micros("timestamp") / F.lit(MICROS_PER_HOUR))
+    train = folded.where(F.col("role") == "train").groupBy("fold").agg(
+        F.count(F.lit(1)).alias("rows"), F.min(hour).alias("first"), F.max(hour).alias("last")
+    )
+    # Too few trades for the longest window, none after the first clock hour, or less than a day of them.
+    thin = (F.col("rows") < max(features.ROLLING_WINDOWS)) | (F.col("first") == F.col("last")) | F.lit(train_days < 1)
+    thin_folds = [r["fold"] for r in train.where(thin).select("fold").collect()]
+    again = F.col("fold").isin(thin_folds)
+    test = folded.where((F.col("role") == "test") & ~again).select("fold", "id")
+    usual = test.join(_activity(trades), "id")
+    if not thin_folds:
+        return usual
+    return usual.unionByName(_activity(folded.where(again), ("fold",)).where(F.col("role") == "test").drop("role"), allowMissingColumns=True)

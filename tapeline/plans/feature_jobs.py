@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapeline.operators import calendar, features
+from tapeline.operators import calendar, features, folds
 from tapeline.operators.asof import asof_as_known
-from tapeline.plans.sqlparts import MATCHED_TRADES, NORMALIZED_FEED
+from tapeline.plans.sqlparts import MATCHED_TRADES, NORMALIZED_FEED, fold_rows
 from tapeline.plans.trade_jobs import write_table
 from tapeline.session import new_run_dir
 from tapeline.sources.tables import read_calendar_feed, read_calendar_store, read_trade_store
@@ -231,3 +231,31 @@ n AS (SELECT event_name, row_number() OVER (ORDER BY event_name) - 1 AS code
       FROM (SELECT DISTINCT event_name FROM m WHERE event_name IS NOT NULL))
 SELECT m.id, coalesce(n.code, -1) AS event_type_code FROM m LEFT JOIN n USING (event_name)
 """
+
+
+WARM_START_COLUMNS = [
+    *[f"rolling_{name}_{w}" for w in features.ROLLING_WINDOWS for name in ("avg_pnl", "volatility", "win_rate")],
+    "trade_frequency", "hourly_trade_count", "strategy_frequency",
+]
+
+
+def warm_start_test_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rolling and activity features of every fold's test trades, looking back into its training trades."""
+    trades = read_trade_store(spark, data_dir).select("id", "timestamp", "pnl", "strategy_permutation")
+    return folds.warm_start_features(trades).select("fold", "id", *WARM_START_COLUMNS)
+
+
+def _of_fold(sql: str) -> str:
+    """A statement over ``trade_store`` as one over the trades of each fold."""
+    by_fold = sql.replace("PARTITION BY ", "PARTITION BY fold, ").replace("(ORDER BY", "(PARTITION BY fold ORDER BY")
+    return by_fold.replace("SELECT id,", "SELECT fold, id,").replace("FROM trade_store", "FROM f")
+
+
+WARM_START_TEST_FEATURES_SQL = f"""
+WITH f AS (SELECT r.fold, r.role, t.* FROM ({fold_rows()}) r JOIN trade_store t USING (id))
+SELECT fold, id, {", ".join(WARM_START_COLUMNS)}
+FROM (SELECT fold, id FROM f WHERE role = 'test')
+JOIN ({_of_fold(ROLLING_PNL_FEATURES_SQL)}) USING (fold, id) JOIN ({_of_fold(TRADE_FREQUENCY_SQL)}) USING (fold, id)
+JOIN ({_of_fold(HOURLY_TRADE_COUNT_SQL)}) USING (fold, id)
+JOIN ({_of_fold(STRATEGY_FREQUENCY_SQL)}) USING (fold, id)
+"""

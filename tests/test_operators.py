@@ -481,3 +481,15 @@ def test_records_count_only_once_they_are_known(spark):
     cut = start + dt.timedelta(minutes=1_500)
     early = asof.asof_as_known(left, frame.where(F.col("fetched") <= F.lit(cut)), "timestamp", "released", "fetched", "record_id", fields)
     assert all(r["record"] == got[r["id"]] for r in early.where(F.col("timestamp") <= F.lit(cut)).collect())
+
+
+def test_warm_start_features_do_not_reach_past_a_folds_start(spark):
+    draw = random.Random(9)
+    rows = [(i, ts(minutes=draw.choice([60, 400]) * draw.randrange(100) + draw.randrange(3)), float(draw.randrange(-3, 4)), draw.choice("ab")) for i in range(300)]
+    trades = trades_df(spark, rows)
+    columns = ["fold", "id", "rolling_avg_pnl_20", "rolling_win_rate_20", "trade_frequency", "hourly_trade_count", "strategy_frequency"]
+    for days in (2, 0.2):
+        got = folds.warm_start_features(trades, days, 1).select(columns).collect()
+        whole = folds._activity(folds.walk_forward_folds(trades, train_days=days, test_days=1), ("fold",))
+        want = whole.where("role = 'test'").select(columns).collect()
+        assert len(want) > 50 and sorted(map(str, got)) == sorted(map(str, want))
