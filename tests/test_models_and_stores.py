@@ -1,6 +1,5 @@
 """Model mechanics with small settings, store appends and stream restarts."""
 
-import datetime as dt
 import os
 
 import numpy as np
