@@ -1,6 +1,7 @@
 """Feature and model jobs without a statement of their result: values checked another way."""
 
 import os
+import uuid
 
 import numpy as np
 import pandas as pd
@@ -38,7 +39,8 @@ def test_the_clean_trades_matrix_has_one_row_per_trade_and_a_split_label(spark):
 
 
 def test_saved_models_score_and_rank_features(spark, monkeypatch):
-    monkeypatch.setattr(model_jobs, "model_name", lambda data_dir: "test-scoring")
+    name = f"test-{uuid.uuid4().hex}"
+    monkeypatch.setattr(model_jobs, "model_name", lambda data_dir: name)
     trained = model_jobs.train_pnl_model_job(spark, _data(), model.GbtParams(trees=10, depth=3)).toPandas().set_index("id").sort_index()
     scored = model_jobs.batch_score_job(spark, _data()).toPandas().set_index("id").sort_index()
     assert np.allclose(trained["predicted_pnl"], scored["predicted_pnl"]) and np.isfinite(scored["predicted_pnl"]).all()

@@ -1,6 +1,7 @@
 """Model mechanics with small settings, store appends and stream restarts."""
 
 import os
+import uuid
 
 import numpy as np
 import pandas as pd
@@ -72,10 +73,11 @@ def test_the_mean_of_fits_holds_for_their_first_trees_too():
         assert model.mean_of_fits(fits).margins(x, 3 * trees) == pytest.approx(want)
 
 
-def test_new_trades_are_scored_with_the_saved_state(spark):
-    data = _data()
+def test_new_trades_are_scored_with_the_saved_state(spark, monkeypatch):
+    data, name = _data(), f"test-{uuid.uuid4().hex}"
+    monkeypatch.setattr(model_jobs, "model_name", lambda data_dir: name)
     with pytest.raises(FileNotFoundError):
-        model_jobs.score_new_trades(spark, data + "/")
+        model_jobs.score_new_trades(spark, data)
     model_jobs.train_pnl_model_job(spark, data, SMALL)
     scored = model_jobs.score_new_trades(spark, data).toPandas()
     keys = ["account", "simulation_id", "strategy_permutation", "direction", "timestamp"]
