@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tapeline.functions.times import DAY_NAMES, day_name, utc_hour
 from tapeline.operators import metrics
 from tapeline.operators.ordered import auto_block_rows, positions, running_totals
+from tapeline.session import materialize
 
 FOLD_METRICS = [
     "rmse",
@@ -70,16 +71,17 @@ def prediction_table(
     )
 
 
-def fold_metric_suite(table: DataFrame, by: str = "Fold") -> DataFrame:
+def fold_metric_suite(table: DataFrame, by: str = "Fold", decimals: int | None = None) -> DataFrame:
     """The eight metrics per fold of a prediction table; ``fold`` is the number as text.
 
     Regression metrics compare actual and predicted PnL; the trading metrics
     use actual PnL only (daily Sharpe and Sortino, drawdown in time order, win
-    rate and profit factor), as the fold report defines them.
+    rate and profit factor), as the fold report defines them.  ``decimals``
+    rounds the running sums of the drawdown.
     """
     reg = metrics.regression_metrics(table, "Actual_PnL", "Predicted_PnL", [by])
     ratios = metrics.daily_ratios(table, [by], "Timestamp", "Actual_PnL").select(by, "sharpe_ratio", "sortino_ratio")
-    dd = metrics.max_drawdown(table, [by], ["Timestamp", "id"], "Actual_PnL")
+    dd = metrics.max_drawdown(table, [by], ["Timestamp", "id"], "Actual_PnL", decimals=decimals)
     trading = table.groupBy(by).agg(
         metrics.win_rate_expr("Actual_PnL").alias("win_rate"),
         metrics.profit_factor_from(
@@ -92,6 +94,8 @@ def fold_metric_suite(table: DataFrame, by: str = "Fold") -> DataFrame:
 
 def fold_summary(suite: DataFrame) -> DataFrame:
     """Fold rows plus an unweighted MEAN row and a sample-deviation STD row, with the fold count."""
+    # One row per fold, read four times below.
+    suite = materialize(suite, "fold-metrics")
     n = suite.count()
     mean = suite.agg(*[F.avg(m).alias(m) for m in FOLD_METRICS]).select(F.lit("MEAN").alias("fold"), *FOLD_METRICS)
     std = suite.agg(*[F.stddev_samp(m).alias(m) for m in FOLD_METRICS]).select(F.lit("STD").alias("fold"), *FOLD_METRICS)

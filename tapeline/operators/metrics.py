@@ -103,6 +103,7 @@ def max_drawdown(
     pnl: str = "pnl",
     block_rows: int | None = None,
     absolute: bool = False,
+    decimals: int | None = None,
 ) -> DataFrame:
     """Minimum of (cum - peak) / peak per group, in ``order``.
 
@@ -110,11 +111,14 @@ def max_drawdown(
     cumulative value; a zero peak divides by 1.  A negative peak flips the sign,
     so an all-loss series gives 0, as defined.  ``absolute`` gives the
     minimum of cum - peak instead.  A group spanning many blocks carries its
-    running sum and peak from block to block.
+    running sum and peak from block to block.  With ``decimals`` running sums
+    are rounded, so that a sum back at zero counts as zero.
     """
     ranked, n = positions(df.select(*by, *order, pnl), [*by, *order], "_dpos")
     block_rows = block_rows or auto_block_rows(df.sparkSession, n)
     scanned = running_sum_with_peak(ranked, "_dpos", F.col(pnl), "_cum", "_peak", by, block_rows)
+    if decimals is not None:
+        scanned = scanned.withColumns({c: F.round(c, decimals) for c in ("_cum", "_peak")})
     if absolute:
         dd = F.col("_cum") - F.col("_peak")
     else:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapeline.operators import calendar, features, folds
+from tapeline.operators import calendar, encoding, features, folds, stability
 from tapeline.operators.asof import asof_as_known
 from tapeline.plans.sqlparts import MATCHED_TRADES, NORMALIZED_FEED, fold_rows
 from tapeline.plans.trade_jobs import write_table
@@ -259,3 +259,37 @@ JOIN ({_of_fold(ROLLING_PNL_FEATURES_SQL)}) USING (fold, id) JOIN ({_of_fold(TRA
 JOIN ({_of_fold(HOURLY_TRADE_COUNT_SQL)}) USING (fold, id)
 JOIN ({_of_fold(STRATEGY_FREQUENCY_SQL)}) USING (fold, id)
 """
+
+
+def feature_drift_by_fold_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each model feature's distribution moved between a fold's training and test window; fails when no fold exists."""
+    table = encoding.feature_matrix(stored_trades_with_events(spark, data_dir), id_col="id")
+    table = write_table(table, f"{new_run_dir(spark, 'feature_drift_by_fold')}/features")
+    return stability.drift_by_fold(folds.walk_forward_folds(table), encoding.FEATURE_COLUMNS)
+
+
+FEATURE_DRIFT_BY_FOLD_SQL = f"""
+WITH features AS (
+  SELECT m.id, price, quantity, forecast, actual, previous, hour, minute, weekday, month, week_number, is_weekend,
+         seconds_since_event AS time_since_last_macro_event, seconds_until_next AS time_until_next_macro_event, macro_surprise,
+         {", ".join(WARM_START_COLUMNS)}, event_type_code
+  FROM ({MATCHED_TRADES}) m JOIN ({TIME_FEATURES_SQL}) USING (id) JOIN ({TIME_SINCE_EVENT_SQL}) USING (id)
+  JOIN ({TIME_UNTIL_NEXT_EVENT_SQL}) USING (id) JOIN ({MACRO_SURPRISE_SQL}) USING (id)
+  JOIN ({ROLLING_PNL_FEATURES_SQL}) USING (id) JOIN ({TRADE_FREQUENCY_SQL}) USING (id)
+  JOIN ({HOURLY_TRADE_COUNT_SQL}) USING (id) JOIN ({STRATEGY_FREQUENCY_SQL}) USING (id) JOIN ({EVENT_TYPE_CODE_SQL}) USING (id)),
+numbers AS (SELECT id, CAST(COLUMNS(* EXCLUDE (id)) AS DOUBLE) FROM features),
+long AS (FROM numbers UNPIVOT INCLUDE NULLS (number FOR feature IN (COLUMNS(* EXCLUDE (id))))),
+placed AS (SELECT fold, role, feature, CASE WHEN NOT isnan(number) THEN round(number, 6) END AS value
+           FROM ({fold_rows()}) JOIN long USING (id)),
+counts AS (SELECT fold, feature, value, count(*) FILTER (role = 'train') AS train, count(*) FILTER (role = 'test') AS test
+           FROM placed GROUP BY ALL),
+shares AS (
+  SELECT fold, feature, sum(train) OVER upto / nullif(sum(train) OVER whole, 0) AS train_share,
+         sum(test) OVER upto / nullif(sum(test) OVER whole, 0) AS test_share
+  FROM counts WHERE value IS NOT NULL
+  WINDOW upto AS (PARTITION BY fold, feature ORDER BY value), whole AS (PARTITION BY fold, feature))
+SELECT fold, feature, coalesce(sum(train) FILTER (value IS NULL), 0) / sum(train) AS train_missing,
+       coalesce(sum(test) FILTER (value IS NULL), 0) / sum(test) AS test_missing, any_value(distance) AS distance
+FROM counts LEFT JOIN (SELECT fold, feature, max(abs(train_share - test_share)) AS distance FROM shares GROUP BY ALL)
+  USING (fold, feature) GROUP BY ALL
+"""

@@ -8,12 +8,12 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapeline.operators import cleaning, encoding, evaluation, model
+from tapeline.operators import cleaning, encoding, evaluation, model, stability
 from tapeline.operators import folds as fold_ops
 from tapeline.operators.calendar import with_new_ids
 from tapeline.operators.features import attach_latest_event
-from tapeline.operators.ordered import group_rank
-from tapeline.plans.load_jobs import NEW_TRADE_COLUMNS, new_trades
+from tapeline.operators.ordered import global_position, group_rank
+from tapeline.plans.load_jobs import NEW_TRADE_COLUMNS, enrich_trades, new_trades
 from tapeline.plans.trade_jobs import write_table
 from tapeline.session import new_run_dir
 from tapeline.sources.tables import BURST_KEYS, read_calendar_store, read_trade_fills, read_trade_store
@@ -119,9 +119,8 @@ def grid_search_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.grid_search(tuning_splits(labelled), cols, model.grid_points())
 
 
-def walk_forward_backtest(
-    spark: SparkSession,
-    data_dir: str,
+def fit_folds(
+    enriched: DataFrame,
     run_dir: str,
     train_days: float = 30,
     test_days: float = 7,
@@ -129,19 +128,19 @@ def walk_forward_backtest(
     reuse_tuned: bool = False,
     params: model.GbtParams = model.GbtParams(),
     grid: dict | None = None,
-) -> DataFrame:
-    """Per fold: features of each side built separately, a model trained on the
-    training side only, predictions for the test side; writes the prediction
-    table, the fold metrics with a MEAN row and each fold's model.
-
-    Fold 0 uses the grid-search winner over its own training rows; later folds
-    use the default settings (``reuse_tuned`` gives them the winner too).
+) -> tuple[dict[int, model.PnlModel], DataFrame]:
+    """A model per walk-forward fold, trained on the fold's training side only, and the test rows with their features.
+
+    ``enriched`` holds trades with an ``id`` and their attached events.  The
+    features of each side of each fold are built separately and written with
+    their label; each fold's model is written too.  Fold 0 uses the grid-search
+    winner over its own training rows; later folds use the default settings
+    (``reuse_tuned`` gives them the winner too).  Fails when no fold exists.
     """
-    enriched = stored_trades_enriched(spark, data_dir)
     plan = fold_ops.plan_folds(enriched, train_days=train_days, test_days=test_days)
     folded = fold_ops.assign_folds(enriched, plan)
-    table = encoding.feature_matrix(folded, id_col="id", by=["fold", "role"]).checkpoint(eager=True)
-    cols, labelled = encoding.feature_target_split(table)
+    cols, labelled = encoding.feature_target_split(encoding.feature_matrix(folded, id_col="id", by=["fold", "role"]))
+    labelled = write_table(labelled, f"{run_dir}/features")
     tuned = params
     if tune_first_fold:
         first_train = labelled.where((F.col("fold") == 0) & (F.col("role") == "train")).drop("fold", "role")
@@ -157,14 +156,68 @@ def walk_forward_backtest(
     models = model.train_models(train, cols, chosen, "fold")
     if missing := set(range(plan.folds)) - set(models):
         raise ValueError(f"no labelled training rows in folds {sorted(missing)}")
-    saved = [(f, bytearray(m.to_bytes())) for f, m in sorted(models.items())]
-    spark.createDataFrame(saved, "fold int, model binary").write.parquet(f"{run_dir}/models")
+    enriched.sparkSession.createDataFrame(
+        [(f, bytearray(m.to_bytes())) for f, m in sorted(models.items())], "fold int, model binary"
+    ).write.parquet(f"{run_dir}/models")
+    return models, test
+
+
+def backtest(enriched: DataFrame, run_dir: str, decimals: int | None = None, **settings) -> DataFrame:
+    """Predictions of each fold's model for its test trades; writes them and the fold metrics with a MEAN row.
+
+    ``settings`` are those of ``fit_folds``; ``decimals`` rounds the running
+    sums of the drawdown.
+    """
+    models, test = fit_folds(enriched, run_dir, **settings)
     union = model.predict(models, test, key="fold")
     predictions = write_table(evaluation.prediction_table(union), f"{run_dir}/prediction_table")
-    summary = evaluation.fold_summary(evaluation.fold_metric_suite(predictions))
+    summary = evaluation.fold_summary(evaluation.fold_metric_suite(predictions, decimals=decimals))
     summary.write.parquet(f"{run_dir}/fold_metrics")
     return predictions
 
 
+def walk_forward_backtest(spark: SparkSession, data_dir: str, run_dir: str, **settings) -> DataFrame:
+    """The walk-forward backtest of the stored trades (see ``backtest``)."""
+    return backtest(stored_trades_enriched(spark, data_dir), run_dir, **settings)
+
+
 def walk_forward_backtest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return walk_forward_backtest(spark, data_dir, new_run_dir(spark, "walk_forward_backtest"))
+
+
+def research_run(spark: SparkSession, data_dir: str, run_dir: str, **settings) -> DataFrame:
+    """The whole study, from the raw trade log and calendar feed to the metrics of each fold and their mean.
+
+    Under ``run_dir`` it leaves every stage as a table: clean trades, the
+    updated and the clean calendar, merged trades, features with their label,
+    models, predictions, fold metrics, the best strategy of each weekday and
+    hour, and the equity curves of all trades and of those the model picks.
+    """
+    merged = enrich_trades(spark, data_dir, run_dir)
+    trades = global_position(merged, ["timestamp", *BURST_KEYS], "id")
+    predictions = backtest(trades, run_dir, decimals=6, **settings)
+    slots = evaluation.best_strategy_per_slot(predictions, "Timestamp", "id", "Strategy", "Predicted_PnL")
+    write_table(slots, f"{run_dir}/best_strategies")
+    gated = evaluation.gate_signal(predictions, "Actual_PnL", "Predicted_PnL")
+    write_table(evaluation.equity_curve(gated, ["Timestamp", "id"], "Actual_PnL"), f"{run_dir}/equity_curves")
+    return spark.read.parquet(f"{run_dir}/fold_metrics").where("fold != 'STD'").drop("folds")
+
+
+def research_run_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return research_run(spark, data_dir, new_run_dir(spark, "research_run"))
+
+
+def feature_importance_by_fold(spark: SparkSession, data_dir: str, run_dir: str, **settings) -> DataFrame:
+    """What each feature adds to the predictions of each fold; writes its mean and spread over the folds as ``importances``."""
+    models, test = fit_folds(stored_trades_enriched(spark, data_dir), run_dir, **settings)
+    by_fold = write_table(stability.shuffled_importance(models, test), f"{run_dir}/importances_by_fold")
+    spread = by_fold.groupBy("feature").agg(
+        F.avg("importance").alias("mean_importance"), F.stddev_samp("importance").alias("sd_importance"),
+        F.min("importance").alias("min_importance"), F.max("importance").alias("max_importance"),
+    )
+    write_table(spread, f"{run_dir}/importances")
+    return by_fold
+
+
+def feature_importance_by_fold_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feature_importance_by_fold(spark, data_dir, new_run_dir(spark, "feature_importance_by_fold"))
