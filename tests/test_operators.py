@@ -226,6 +226,14 @@ def test_rolling_features(spark, block_rows):
     assert got[2]["rolling_volatility_5"] == pytest.approx(1.414214, abs=1e-6)
 
 
+def test_look_back_counts_equal_a_count_row_by_row(spark):
+    rows = [(i, ("a", "b", None)[i % 3], (i * 7919) % 600 - 300) for i in range(240)]
+    df = spark.createDataFrame(rows, "id long, g string, t long")
+    for span in (1, 50, 5000):
+        got = {r["id"]: r["n"] for r in ordered.count_in_lookback(df, ["g"], "t", ["id"], span, "n").collect()}
+        assert got == {i: sum(h == g and t - span <= u and (u, j) < (t, i) for j, h, u in rows) for i, g, t in rows}
+
+
 def test_trade_and_hourly_counts(spark):
     # Trades at 10:00, 10:00, 11:00 and 11:00:01 give 0, 1, 2, 1.
     df = trades_df(spark, [(1, ts(0), 1.0, "a"), (2, ts(0), 1.0, "b"), (3, ts(60), 1.0, "a"), (4, ts(60, 1000), 1.0, None)])
