@@ -11,8 +11,9 @@ from pyspark.sql import types as T
 
 from tapeline.sources.store import _hadoop_fs, committed_batches, path_exists
 
-# Rows that are streamed at once, and the files they are spread over.
-SLICE_ROWS = 50_000_000
+# Rows that are streamed at once, and the files they are spread over.  A stream holds a whole slice in its state,
+# which executors keep in memory.
+SLICE_ROWS = 4_000_000
 SLICE_FILES = 8
 
 
