@@ -49,8 +49,7 @@ def cleaned_stream_result(
 ) -> tuple[DataFrame, DataFrame]:
     """Runs the cleaning stream into ``out``; returns (emitted bursts, bursts open at the end)."""
     clean_fill_stream(spark, data_dir, out, slice_rows)
-    closed = write_table(trades.open_bursts(spark, out).drop("last_fill"), f"{out}/closed")
-    return trades.emitted_bursts(spark, out), closed
+    return trades.emitted_bursts(spark, out), trades.open_bursts(spark, out).drop("last_fill")
 
 
 def stream_clean_trades_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,8 +87,7 @@ def stream_daily_pnl_job(spark: SparkSession, data_dir: str) -> DataFrame:
     out = new_run_dir(spark, "stream_daily_pnl")
     _, closed = cleaned_stream_result(spark, data_dir, f"{out}/clean")
     log = BatchLog(spark, f"{out}/daily_deltas")
-    burst_files = spark.readStream.schema(trades.CLEAN_TRADE_SCHEMA).parquet(f"{out}/clean/bursts")
-    loads.run_daily_pnl_stream(burst_files, log, f"{out}/_checkpoints/daily")
+    loads.run_daily_pnl_stream(trades.emitted_burst_stream(spark, f"{out}/clean"), log, f"{out}/_checkpoints/daily")
     log.write(loads.daily_delta(closed), "close")
     return loads.total_daily_pnl(log)
 
@@ -140,8 +138,7 @@ def stream_load_new_trades_job(spark: SparkSession, data_dir: str) -> DataFrame:
     store = trade_store(spark, data_dir, f"{out}/trade_store")
     # The store as it was before the stream began.
     held = read_trade_store(spark, data_dir).select(*loads.TRADE_STORE_KEY).distinct()
-    burst_files = spark.readStream.schema(trades.CLEAN_TRADE_SCHEMA).parquet(f"{out}/clean/bursts")
-    loads.run_trade_load_stream(burst_files, store, held, f"{out}/_checkpoints/load")
+    loads.run_trade_load_stream(trades.emitted_burst_stream(spark, f"{out}/clean"), store, held, f"{out}/_checkpoints/load")
     loads.load_trades_batch(closed, store, held, "close")
     appended = BatchLog(spark, store.batches_dir).read(store.schema)
     return appended.select(*NEW_TRADE_COLUMNS)

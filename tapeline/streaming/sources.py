@@ -9,12 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tapeline.sources.store import _hadoop_fs, committed_batches, path_exists
+from tapeline.sources.store import _hadoop_fs, committed_batches, land, path_exists
 
-# Rows that are streamed at once, and the files they are spread over.  A stream holds a whole slice in its state,
-# which executors keep in memory.
-SLICE_ROWS = 4_000_000
-SLICE_FILES = 8
+# Rows that are streamed at once, and the files they are spread over.  Every slice costs a few Spark jobs of its own,
+# and a stop loses the work on one slice.
+SLICE_ROWS = 20_000_000
+SLICE_FILES = 32
 
 
 def table_stream(
@@ -65,8 +65,7 @@ def arrival_slices(table: DataFrame, arrived: str, folder: str, slice_rows: int
     if fs.listStatus(target) or not waiting:
         yield reader.parquet(landed)
     for path in waiting:
-        if not fs.rename(path, jvm.org.apache.hadoop.fs.Path(target, path.getName().replace("=", "-"))):
-            raise OSError(f"could not land {path}")
+        land(spark, path.toString(), f"{landed}/{path.getName().replace('=', '-')}")
         yield reader.parquet(landed)
 
 
