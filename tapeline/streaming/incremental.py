@@ -19,9 +19,10 @@ from pyspark.sql import functions as F
 
 from tapeline.functions.times import MICROS_PER_DAY
 from tapeline.operators import cleaning
+from tapeline.operators.calendar import with_new_ids
 from tapeline.session import drop_table, write_table
 from tapeline.sources.store import StoredTable
-from tapeline.streaming.loads import load_trades_batch
+from tapeline.streaming.loads import NEW_TRADE_ORDER, TRADE_STORE_KEY
 
 log = logging.getLogger(__name__)
 
@@ -63,11 +64,15 @@ def incremental_trade_load(
     bursts = cleaning.clean_bursts(lines, gap_ms, ["ingested_at"])
     trades = cleaning.complete_trades(cleaning.bursts_to_trades(bursts, "ingested_at"))
     trades = trades.withColumn("window", arrival_window("ingested_at", window_days)).drop("ingested_at")
-    path = write_table(trades.where(F.col("window").isin(pending)), "arrived-trades")
+    fresh = trades.where(F.col("window").isin(pending)).join(held_keys, TRADE_STORE_KEY, "left_anti")
+    # All windows get their ids in one pass, as if they were numbered one after another.
+    max_id = store.read().agg(F.max("id")).first()[0] or 0
+    numbered = with_new_ids(fresh, max_id, ["window", *NEW_TRADE_ORDER])
+    path = write_table(numbered.hint("rebalance", "window"), "arrived-trades", ["window"])
     for window in pending:
         name = batch_name(window, window_days)
-        arrived = lines.sparkSession.read.parquet(path).where(F.col("window") == window).drop("window")
-        load_trades_batch(arrived, store, held_keys, name)
+        arrived = lines.sparkSession.read.schema(numbered.schema).parquet(path).where(F.col("window") == window)
+        store.append(arrived.drop("window").withColumn("created_at", F.current_timestamp()), name)
         log.info("loaded arrival window %s", name)
     drop_table(lines.sparkSession, path)
     return [batch_name(w, window_days) for w in pending]

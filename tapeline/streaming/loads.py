@@ -30,6 +30,8 @@ HOURLY_SCHEMA = T.StructType(
     ]
 )
 TRADE_STORE_KEY = ["timestamp", "account", "simulation_id", "strategy_permutation"]
+# New trades are numbered in this order.
+NEW_TRADE_ORDER = [*TRADE_STORE_KEY, "direction"]
 
 
 def daily_delta(bursts: DataFrame) -> DataFrame:
@@ -120,9 +122,7 @@ def load_trades_batch(bursts: DataFrame, store: StoredTable, held_keys: DataFram
         return
     fresh = bursts.join(held_keys, TRADE_STORE_KEY, "left_anti")
     max_id = store.read().agg(F.max("id")).first()[0] or 0
-    rows = with_new_ids(
-        fresh, max_id, ["timestamp", "account", "simulation_id", "strategy_permutation", "direction"]
-    ).withColumn("created_at", F.current_timestamp())
+    rows = with_new_ids(fresh, max_id, NEW_TRADE_ORDER).withColumn("created_at", F.current_timestamp())
     store.append(rows, batch_name)
 
 

@@ -11,6 +11,7 @@ from tapeline.operators import asof, cleaning, evaluation, features, folds, metr
 from tapeline.operators.encoding import align_features, align_folds, fit_levels, indicator_names, one_hot
 from tapeline.sources.store import StoredTable
 from tapeline.sources.tables import TRADE_STORE_SCHEMA, read_trade_csv
+from tapeline.streaming import incremental
 from tapeline.streaming.incremental import incremental_trade_load
 from tapeline.streaming.loads import TRADE_STORE_KEY
 
@@ -154,6 +155,21 @@ def test_trades_split_over_arrival_windows_load_once(spark, tmp_path):
     assert store.read().select("id").distinct().count() == 4
 
 
+def test_all_arrival_windows_are_numbered_in_one_pass(spark, tmp_path, monkeypatch):
+    rows = [(i, f"2024-03-{day:02d} 10:00:00", "buy", 1.0, 1.0, 1.0, "s", "m", f"a{i % 2}", dt.datetime(2024, 3, day, 11)) for i, day in enumerate([1, 20, 10, 10])]
+    lines = spark.createDataFrame(
+        rows, "line_id long, timestamp string, direction string, price double, quantity double, pnl double, "
+        "strategy_permutation string, simulation_id string, account string, ingested_at timestamp",
+    )
+    store = StoredTable(spark, TRADE_STORE_SCHEMA, None, str(tmp_path / "batches"))
+    passes, number = [], incremental.with_new_ids
+    monkeypatch.setattr(incremental, "with_new_ids", lambda *given: passes.append(given) or number(*given))
+    assert len(incremental_trade_load(lines, store, store.read().select(*TRADE_STORE_KEY))) == 3
+    found = store.read().orderBy("id").select("id", F.day("timestamp"), "account").collect()
+    assert [tuple(r) for r in found] == [(1, 1, "a0"), (2, 10, "a0"), (3, 10, "a1"), (4, 20, "a1")]
+    assert len(passes) == 1
+
+
 def _events(spark, rows):
     return spark.createDataFrame(
         rows, "id long, timestamp timestamp, event_name string, country string, forecast double, actual double, "
