@@ -74,17 +74,15 @@ def shuffled_importance(models: dict[int, PnlModel], test: DataFrame, seed: int
     def errors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for fold, part in batch.groupby("fold"):
-                trees, label = models[int(fold)].trees, part["label"].to_numpy()
-                values, shuffled = feature_values(part, columns), feature_values(part, others)
-                error = (trees.margins(values) - label) ** 2
-                more = []
-                for i in range(len(columns)):
-                    changed = values.copy()
-                    changed[:, i] = shuffled[:, i]
-                    more.append(np.sum((trees.margins(changed) - label) ** 2 - error))
+                label = part["label"].to_numpy()
+                margin, changes = models[int(fold)].trees.swapped_margins(feature_values(part, columns), feature_values(part, others))
+                error = (margin - label) ** 2
+                more = [np.sum((margin + change - label) ** 2 - error) for change in changes]
                 yield pd.DataFrame({"fold": fold, "feature": columns, "error": error.sum(), "more": more, "rows": len(part)})
 
-    summed = ranked.join(given, "_p").drop("_p", "id").mapInPandas(errors, "fold int, feature string, error double, more double, rows long")
+    # Rows of one fold together, so that each batch walks the trees of few models.
+    pairs = ranked.join(given, "_p").drop("_p", "id").sortWithinPartitions("fold")
+    summed = pairs.mapInPandas(errors, "fold int, feature string, error double, more double, rows long")
     # Rounding keeps the order in which sums were added out of the result.
     mean = {name: F.round(F.sum(source) / F.sum("rows"), 9).alias(name) for name, source in (("test_mse", "error"), ("importance", "more"))}
     per_feature = summed.groupBy("fold", "feature").agg(*mean.values())
