@@ -150,3 +150,14 @@ def test_trade_load_twice_appends_nothing(spark):
     assert load_jobs.load_new_trades(spark, data, store).count() == 0
     ids = store.read().select("id")
     assert ids.distinct().count() == ids.count()
+
+
+def test_each_fit_of_the_grid_search_has_a_partition_of_its_own(spark):
+    sizes = {0: 300, 1: 900, 2: 500}
+    rows = [(split, shard, part) for split, size in sizes.items() for shard in range(-(-size // 400)) for part in range(4) for _ in range(3)]
+    copies = spark.createDataFrame(rows, "split int, shard int, part int")
+    spread = model.one_task_each(copies, sizes, 4, 400).withColumn("partition", F.spark_partition_id())
+    found = {(r["partition"], r["split"], r["shard"], r["part"]) for r in spread.collect()}
+    assert sorted(r[0] for r in found) == list(range(24))
+    # Shards of 300 rows, then of 250.
+    assert {r[1] for r in found if r[0] < 16} == {0, 1} and {r[1] for r in found if r[0] >= 16} == {2}
