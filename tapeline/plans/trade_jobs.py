@@ -116,13 +116,13 @@ def write_clean_trades(lines: DataFrame) -> DataFrame:
 
     Logs the exact repeats removed and the bursts dropped for lack of a price.
     """
-    deduped_obs = Observation("clean_trades_repeats")
+    repeats_obs = Observation("clean_trades_repeats")
     burst_obs = Observation("clean_trades_bursts")
-    prepared = cleaning.nan_as_null(lines)
-    deduped = cleaning.dedup_exact_lines(prepared)
-    deduped = deduped.observe(deduped_obs, cleaning.removed_copies(deduped).alias("removed"))
-    fills = cleaning.usable_fills(cleaning.parse_trade_times(deduped, "time"))
-    bursts = cleaning.merge_fills(fills, cleaning.DEFAULT_BURST_GAP_MS)
+    timed = cleaning.parse_trade_times(cleaning.nan_as_null(lines), "time")
+    # Lines without a time or key go along, so that their repeats are counted too.
+    bursts = cleaning.merge_fills(timed, cleaning.DEFAULT_BURST_GAP_MS, drop_repeats=True)
+    bursts = bursts.observe(repeats_obs, F.sum("repeats").alias("removed"))
+    bursts = bursts.where(F.col("start").isNotNull() & cleaning.has_order_key())
     all_trades = cleaning.bursts_to_trades(bursts).observe(
         burst_obs,
         F.count(F.lit(1)).alias("bursts"),
@@ -132,7 +132,7 @@ def write_clean_trades(lines: DataFrame) -> DataFrame:
     out = write_table(trades, new_run_dir(lines.sparkSession, "clean_trades"), ["date"])
     log.info(
         "clean trades: %s repeats removed, %s bursts without price dropped",
-        deduped_obs.get.get("removed"),
+        repeats_obs.get.get("removed"),
         burst_obs.get.get("no_price"),
     )
     return out.select(*cleaning.CLEAN_TRADE_COLUMNS)

@@ -83,7 +83,7 @@ def clean_arrivals(timed: DataFrame, before: str | None, out: str, gap_ms: int,
     if before:
         fills = fills.unionByName(held)
     watermark = (fills.agg(F.max(micros)).first()[0] or 0) - lateness_us
-    bursts = cleaning.merge_fills(cleaning.dedup_exact_lines(fills, F.min("time").alias("time")), gap_ms)
+    bursts = cleaning.merge_fills(fills, gap_ms, drop_repeats=True)
     bursts = bursts.withColumn("open", F.unix_micros("last") >= watermark - gap_ms * 1000).withColumnRenamed("last", "last_fill")
     trades = cleaning.bursts_to_trades(bursts, "last_fill", "open")
     trades.where(F.col("open") | F.col("price").isNotNull()).write.parquet(f"{out}/bursts")

@@ -120,6 +120,23 @@ def test_clean_trades_cases(spark):
     assert cleaning.clean_trades(lines, account="other").count() == 0
 
 
+def _slot_shuffles(df):
+    """How often the executed plan of ``df`` shuffles by slots of time, and how often it reads such a shuffle again."""
+    df.collect()
+    plan = df._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0].splitlines()
+    again = sum("ReusedExchange" in step for step in plan)
+    return sum("Exchange hashpartitioning" in step and "_slot" in step and "ReusedExchange" not in step for step in plan), again
+
+
+def test_one_shuffle_of_the_lines_serves_repeats_and_bursts(spark):
+    # One burst over the edge of an hour with a repeated line, and one inside an hour.
+    times = ["10:59:59.900", "10:59:59.900", "11:00:00.100", "12:30:00"]
+    lines = _fill_lines(spark, [(f"2024-01-15 {t}+00:00", "buy", 2.0, 1.0, 1.0, "s1", "sim", "acc") for t in times])
+    bursts = cleaning.clean_bursts(lines)
+    assert sorted((r["lines"], r["repeats"], r["quantity"]) for r in bursts.collect()) == [(1, 0, 1.0), (2, 1, 2.0)]
+    assert _slot_shuffles(bursts) == (1, 1)
+
+
 def test_trade_files_without_line_numbers_can_be_cleaned(spark, tmp_path):
     fill = "2024-01-15T10:00:00{}+00:00,buy,{},1,2,s1,sim,acc"
     lines = [fill.format("", 100), fill.format("", 100), fill.format(".400", 102), fill.format(".950", 90)]
