@@ -226,25 +226,27 @@ def rejected_lines(lines: DataFrame, gap_ms: int = DEFAULT_BURST_GAP_MS) -> Data
     bursts without a known price).  ``burst`` is the smallest line id in the burst
     of a ``no_price`` line and is null for the other reasons.
     """
-    prepared = nan_as_null(lines)
-    deduped = dedup_exact_lines(prepared)
-    timed = parse_trade_times(deduped, "time").withColumnRenamed("keep_line_id", "line_id")
+    timed = parse_trade_times(nan_as_null(lines), "time").select("line_id", *TRADE_FIELDS, "time")
+    usable = F.col("time").isNotNull() & has_order_key()
     no_burst = F.lit(None).cast("long").alias("burst")
     columns = ["line_id", *TRADE_FIELDS]
 
-    repeats = prepared.join(timed.select("line_id"), "line_id", "left_anti")
-    repeats = repeats.select(*columns, F.lit("duplicate").alias("reason"), no_burst)
+    def marked(some: DataFrame) -> DataFrame:
+        return in_slots(some).withColumn("_repeat", is_repeat("line_id"))
+
+    fills, others = timed.where(usable), marked(timed.where(~usable))
+    repeated = [some.where("_repeat").select(*own_columns(columns)) for some in (marked(fills), others)]
+    repeats = repeated[0].unionByName(repeated[1]).select(*columns, F.lit("duplicate").alias("reason"), no_burst)
     reason = F.when(F.col("time").isNull(), "null_time").otherwise("null_key").alias("reason")
-    unusable = timed.where(F.col("time").isNull() | ~has_order_key()).select(*columns, reason, no_burst)
+    unusable = others.where("not _repeat").select(*columns, reason, no_burst)
 
     # Lines of a burst without a price have none themselves, so only such lines look for their burst, hour by hour.
-    bursts = merge_fills(usable_fills(timed), gap_ms, ["line_id"]).where(F.col("price").isNull())
+    bursts = merge_fills(fills, gap_ms, ["line_id"], drop_repeats=True).where(F.col("price").isNull())
     first, last = (F.floor(F.unix_micros(c) / F.lit(SLOT_MICROS)) for c in ("start", "last"))
     bursts = bursts.select(
         *BURST_KEYS, "start", "last", F.col("line_id").alias("burst"), F.explode(F.sequence(first, last)).alias("_slot")
     )
-    unpriced = usable_fills(timed).where(F.col("price").isNull())
-    unpriced = unpriced.withColumn("_slot", F.floor(F.unix_micros("time") / F.lit(SLOT_MICROS)))
+    unpriced = marked(fills.where(F.col("price").isNull())).where("not _repeat")
     unpriced = unpriced.join(bursts, [*BURST_KEYS, "_slot"]).where(F.col("time").between(F.col("start"), F.col("last")))
     unpriced = unpriced.select(*columns, F.lit("no_price").alias("reason"), "burst")
     return repeats.unionByName(unusable).unionByName(unpriced)

@@ -137,6 +137,17 @@ def test_one_shuffle_of_the_lines_serves_repeats_and_bursts(spark):
     assert _slot_shuffles(bursts) == (1, 1)
 
 
+def test_rejected_lines_read_the_shuffle_of_the_bursts(spark):
+    rows = [("10:59:59.900", 2.0), ("10:59:59.900", 2.0), ("11:00:00.100", 2.0), ("12:30:00", None), ("12:30:00", None)]
+    lines = _fill_lines(spark, [(f"2024-01-15 {t}+00:00", "buy", price, 1.0, 1.0, "s1", "sim", "acc") for t, price in rows])
+    rejected = cleaning.rejected_lines(lines)
+    assert sorted((r["line_id"], r["reason"], r["burst"]) for r in rejected.collect()) == [
+        (1, "duplicate", None), (3, "no_price", 3), (4, "duplicate", None),
+    ]
+    # The repeats, the bursts and those near an hour's end share one shuffle.
+    assert _slot_shuffles(rejected)[1] == 2
+
+
 def test_trade_files_without_line_numbers_can_be_cleaned(spark, tmp_path):
     fill = "2024-01-15T10:00:00{}+00:00,buy,{},1,2,s1,sim,acc"
     lines = [fill.format("", 100), fill.format("", 100), fill.format(".400", 102), fill.format(".950", 90)]
